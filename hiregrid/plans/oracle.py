@@ -59,6 +59,8 @@ def _number(path: str) -> str:
 #   winners   first valid arrival of each posting_id across all runs
 #   stored    postings with UTC pulled_at
 #   status    every arrival labelled malformed / new / duplicate
+#   run_log   one run-log row per run
+#   pats, stored_hits, winner_hits   dictionary forms and their matches
 PRELUDE = f"""
 WITH manifest AS (
   SELECT * REPLACE (pulled_at AT TIME ZONE 'UTC' AS pulled_at, landed_at AT TIME ZONE 'UTC' AS landed_at),
@@ -134,6 +136,21 @@ status AS (
          ELSE 'duplicate' END AS status
   FROM flags f LEFT JOIN winners w
     ON f.run_id = w.run_id AND f.combo_idx = w.combo_idx AND f.page = w.page AND f.pos = w.pos
+),
+run_log AS (
+  SELECT r.run_id, r.run_timestamp, r.combos::BIGINT AS combinations_queried,
+    COALESCE(c.fetched, 0)::BIGINT AS postings_fetched, COALESCE(c.new, 0)::BIGINT AS new_inserts,
+    COALESCE(c.duplicate, 0)::BIGINT AS skipped_duplicates,
+    (COALESCE(c.malformed, 0) + r.failed)::BIGINT AS malformed_skipped,
+    r.calls::BIGINT AS actual_api_calls, r.warnings::BIGINT AS pagination_warnings,
+    r.failed::BIGINT AS failed_combinations
+  FROM (SELECT run_id, min(pulled_at) AS run_timestamp, count(*) AS combos, sum(calls) AS calls,
+          count(*) FILTER (WHERE truncated) AS warnings, count(*) FILTER (WHERE failed) AS failed
+        FROM manifest GROUP BY run_id) r
+  LEFT JOIN (SELECT run_id, count(*) AS fetched, count(*) FILTER (WHERE status = 'new') AS new,
+               count(*) FILTER (WHERE status = 'duplicate') AS duplicate,
+               count(*) FILTER (WHERE status = 'malformed') AS malformed
+             FROM status GROUP BY run_id) c ON r.run_id = c.run_id
 )
 """
 
@@ -166,6 +183,7 @@ def statement(name: str) -> str:
     front when the statement continues them (it starts with a comma)."""
     text = resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
     body = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
+    body = body.replace("TRUTHY_ID", _truthy("$.id"))
     if body.lstrip().startswith(","):
         return PRELUDE + body
     if body.lstrip().upper().startswith("SELECT"):

@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from ..functions.skills import load_dictionary
 from ..operators import arrivals as A
 from ..operators import dedup as D
-from ..operators import tagging as T
 from ..operators import joins as J
+from ..operators import lifecycle as L
+from ..operators import metrics as M
+from ..operators import quality as QC
+from ..operators import reports as RP
+from ..operators import tagging as T
 from ..sources.tables import Tables
 
 
@@ -123,3 +127,295 @@ def retag_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Skill pairs re-extracted from every stored posting with the current dictionary."""
     t = Tables(spark, folder)
     return T.retag_backfill(t.postings, load_dictionary(t.skill_terms))
+
+
+
+# -- shared building blocks ----------------------------------------------------------
+
+def _statuses(t: Tables) -> DataFrame:
+    flags = A.with_validity(_arrivals(t)).select(*A.SLOT_KEY, "pulled_at", "posting_id", "malformed")
+    return D.classify_arrivals(flags, t.postings)
+
+
+def _combos(t: Tables) -> DataFrame:
+    return M.combo_metrics(t.search_requests, _statuses(t))
+
+
+def _runs(t: Tables) -> DataFrame:
+    return M.run_metrics(_combos(t))
+
+
+def _valid(t: Tables) -> DataFrame:
+    """Valid arrivals (one per slot) with posting_id and their query tags."""
+    return A.with_validity(_arrivals(t)).filter(~F.col("malformed")).drop("_v", "record")
+
+
+def _rebuilt(t: Tables) -> DataFrame:
+    return D.first_arrivals(_normalized_all(t))
+
+
+# -- joins ------------------------------------------------------------------------------
+
+def postings_with_skills(spark: SparkSession, folder: str) -> DataFrame:
+    """Every postings row with each of its skill pairs, or a NULL skill."""
+    t = Tables(spark, folder)
+    return J.postings_with_skills(t.postings, t.posting_skills)
+
+
+def skills_with_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every skill pair with its posting's attributes (orphans drop out)."""
+    t = Tables(spark, folder)
+    return J.skills_with_postings(t.posting_skills, t.postings)
+
+
+# -- run metrics ------------------------------------------------------------------------
+
+def combo_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and combination: fetched, new, duplicate, malformed, failed, truncated."""
+    return _combos(Tables(spark, folder)).select(
+        "run_id", "combo_idx", "title_bucket", "city_query", "fetched", "new", "duplicate",
+        "malformed", "failed", "truncated")
+
+
+def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """One run-log row per run, plus the number of failed combinations."""
+    return _runs(Tables(spark, folder)).select("run_id", *M.RUN_LOG_COLUMNS, "failed_combinations")
+
+
+def truncation_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported hits the page cap left unfetched, per run and combination."""
+    t = Tables(spark, folder)
+    return M.truncation_gap(t.search_requests, _arrivals(t))
+
+
+def monthly_api_calls(spark: SparkSession, folder: str, budget: int = 1000) -> DataFrame:
+    """API calls per calendar month against the monthly budget."""
+    return M.monthly_api_calls(Tables(spark, folder).search_requests, budget)
+
+
+def late_landed_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs that landed after a later run had landed."""
+    return M.late_landed_runs(Tables(spark, folder).search_requests)
+
+
+# -- quality ------------------------------------------------------------------------------
+
+def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings rows, pair rows and distinct skills."""
+    t = Tables(spark, folder)
+    return QC.table_counts(t.postings, t.posting_skills)
+
+
+def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Posting ids stored more than once."""
+    return QC.duplicate_keys(Tables(spark, folder).postings)
+
+
+def salary_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows with salary_min above salary_max."""
+    return QC.salary_violations(Tables(spark, folder).postings)
+
+
+def offender_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten offenders of each failing check, with totals."""
+    p = Tables(spark, folder).postings
+    return QC.offender_sample({"duplicate_keys": QC.duplicate_keys(p),
+                               "salary_violations": QC.salary_violations(p)})
+
+
+def latest_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest run's run-log row."""
+    return QC.latest_run(_runs(Tables(spark, folder)))
+
+
+def latest_run_health(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest run's health finding."""
+    return QC.latest_run_health(_runs(Tables(spark, folder)))
+
+
+def validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The four validation findings and the verdict."""
+    t = Tables(spark, folder)
+    return QC.validation_report(t.postings, t.posting_skills, _runs(t))
+
+
+def validate_skill_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Problems found in the skill dictionary."""
+    return QC.validate_skill_terms(Tables(spark, folder).skill_terms)
+
+
+# -- reports ------------------------------------------------------------------------------
+
+def export_skill_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings per skill and title bucket, most demanded first."""
+    t = Tables(spark, folder)
+    return RP.skill_counts(t.posting_skills, t.postings)
+
+
+def export_postings_flat(spark: SparkSession, folder: str) -> DataFrame:
+    """Flat postings with their skills joined by '|', newest first."""
+    t = Tables(spark, folder)
+    return RP.postings_flat(t.postings, t.posting_skills)
+
+
+def skill_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct postings per skill from the pair table."""
+    return RP.skill_demand(Tables(spark, folder).posting_skills)
+
+
+def salary_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary statistics per query city."""
+    return RP.salary_stats(Tables(spark, folder).postings, ["city_query"])
+
+
+def salary_by_city_role(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary statistics per query city and title bucket."""
+    return RP.salary_stats(Tables(spark, folder).postings, ["city_query", "title_bucket"])
+
+
+def postings_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct postings per title bucket with shares."""
+    return RP.postings_by_bucket(Tables(spark, folder).postings)
+
+
+def top_companies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k companies with most postings."""
+    return RP.top_companies(Tables(spark, folder).postings, k)
+
+
+def top_companies_per_city(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k companies with most postings in each city."""
+    return RP.top_companies_per_city(Tables(spark, folder).postings, k)
+
+
+def weekly_skill_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Skill demand by week of first sighting."""
+    t = Tables(spark, folder)
+    return RP.weekly_skill_trend(t.posting_skills, t.postings)
+
+
+def weekly_salary_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean salaries by week of first sighting and title bucket."""
+    return RP.weekly_salary_trend(Tables(spark, folder).postings)
+
+
+def weekly_company_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings per company by week of first sighting."""
+    return RP.weekly_company_trend(Tables(spark, folder).postings)
+
+
+def skill_rank_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Week-over-week change of each skill's demand rank."""
+    t = Tables(spark, folder)
+    return RP.skill_rank_change(t.posting_skills, t.postings)
+
+
+def new_postings_per_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings first seen per week, title bucket and city, after loading every run."""
+    t = Tables(spark, folder)
+    order_cols = ["pulled_at", "_src", "combo_idx", "page", "pos", "title_bucket", "city_query"]
+    stored = t.postings.select(
+        "posting_id", "pulled_at", "title_bucket", "city_query", F.lit(0).alias("_src"),
+        F.lit(None).cast("bigint").alias("combo_idx"), F.lit(None).cast("int").alias("page"),
+        F.lit(None).cast("int").alias("pos"))
+    added = D.new_postings(_normalized_all(t), t.postings).select(
+        "posting_id", "pulled_at", "title_bucket", "city_query", F.lit(1).alias("_src"),
+        "combo_idx", "page", "pos")
+    table = stored.unionByName(added).select(
+        "posting_id", F.struct(*[F.col(c) for c in order_cols]).alias("_order"))
+    return RP.new_postings_per_week(table)
+
+
+def skill_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of skills asked for together, with lift."""
+    t = Tables(spark, folder)
+    return RP.skill_cooccurrence(t.posting_skills, t.postings)
+
+
+def skill_share_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each bucket's postings asking for each skill."""
+    t = Tables(spark, folder)
+    return RP.skill_share_by_bucket(t.posting_skills, t.postings)
+
+
+def salary_by_skill(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary level of postings asking for each skill."""
+    t = Tables(spark, folder)
+    return RP.salary_by_skill(t.posting_skills, t.postings)
+
+
+def skill_salary_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """Upper-salary premium of each skill within each title bucket."""
+    t = Tables(spark, folder)
+    return RP.skill_salary_premium(t.posting_skills, t.postings)
+
+
+def company_skill_profile(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Each company's k most asked-for skills."""
+    t = Tables(spark, folder)
+    return RP.company_skill_profile(t.posting_skills, t.postings, k)
+
+
+def top_skills_per_city(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k most demanded skills per city."""
+    t = Tables(spark, folder)
+    return RP.top_skills_per_city(t.posting_skills, t.postings, k)
+
+
+def skill_demand_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct postings per city and skill, with the analyst-bucket split."""
+    t = Tables(spark, folder)
+    return RP.skill_demand_by_city(t.posting_skills, t.postings)
+
+
+def postings_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct postings per bucket, category and contract type."""
+    return RP.postings_by_category(Tables(spark, folder).postings)
+
+
+def contract_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Contract types per bucket and city with mean upper salary."""
+    return RP.contract_type_mix(Tables(spark, folder).postings)
+
+
+def company_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Company spellings that split one employer's counts."""
+    return RP.company_name_variants(Tables(spark, folder).postings)
+
+
+# -- lifecycle ------------------------------------------------------------------------------
+
+def posting_lifetime(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last sighting, runs, combinations and weeks listed per posting."""
+    return L.posting_lifetime(_valid(Tables(spark, folder)))
+
+
+def cross_bucket_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings found under several titles or cities and the tags they kept."""
+    return L.cross_bucket_overlap(_valid(Tables(spark, folder)))
+
+
+def discarded_copy_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Later copies whose pay or text differ from the first copy."""
+    return L.discarded_copy_changes(A.normalize_postings(_arrivals(Tables(spark, folder))))
+
+
+def salary_change_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether advertised pay moved across a posting's arrivals."""
+    return L.salary_change_detection(A.normalize_postings(_arrivals(Tables(spark, folder))))
+
+
+def malformed_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected records per run and reason."""
+    return L.malformed_reasons(A.with_validity(_arrivals(Tables(spark, folder))))
+
+
+def expired_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings missing from the latest run."""
+    t = Tables(spark, folder)
+    return L.expired_postings(_valid(t), t.search_requests)
+
+
+def capture_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours between a posting's creation and its first capture."""
+    return L.capture_lag(_rebuilt(Tables(spark, folder)))

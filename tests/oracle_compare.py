@@ -30,7 +30,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (1, "nan")
-        return (2, round(v, 6))
+        return (2, float(f"{v:.9g}"))
     if isinstance(v, (list, tuple)):
         return (3, tuple(_norm(x) for x in v))
     if hasattr(v, "isoformat"):
