@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.skills import load_dictionary
+from ..operators import approx as AP
 from ..operators import arrivals as A
 from ..operators import dedup as D
+from ..operators import graph as G
 from ..operators import joins as J
 from ..operators import lifecycle as L
 from ..operators import metrics as M
 from ..operators import quality as QC
+from ..operators import reconcile as RC
 from ..operators import reports as RP
 from ..operators import tagging as T
 from ..sources.tables import Tables
@@ -419,3 +422,51 @@ def expired_postings(spark: SparkSession, folder: str) -> DataFrame:
 def capture_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Hours between a posting's creation and its first capture."""
     return L.capture_lag(_rebuilt(Tables(spark, folder)))
+
+
+# -- loading checks -----------------------------------------------------------------------
+
+def dedup_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: table growth against logged inserts, and what a replay would add."""
+    t = Tables(spark, folder)
+    return RC.dedup_reconciliation(t.postings, _normalized_all(t), _valid(t), _runs(t))
+
+
+def replay_idempotence(spark: SparkSession, folder: str) -> DataFrame:
+    """Counters of the latest run loaded again under a new run id."""
+    t = Tables(spark, folder)
+    copy_landed, copy_manifest = RC.replay_copy(t.landed_records, t.search_requests)
+    copy_flags = A.with_validity(A.scan_landed_records(copy_landed, copy_manifest)).select(
+        "posting_id", "malformed")
+    return RC.replay_idempotence(copy_flags, copy_manifest, _valid(t), t.postings)
+
+
+def dictionary_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored pairs against a fresh tagging with the current dictionary, per skill."""
+    t = Tables(spark, folder)
+    entries = load_dictionary(t.skill_terms)
+    old = D.enforce_skill_parent(t.posting_skills, t.postings)
+    new = T.retag_backfill(t.postings, entries)
+    return RC.dictionary_change_impact(old, new, [e.skill for e in entries])
+
+
+# -- estimates and groups -------------------------------------------------------------------
+
+def approx_salary_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate upper-salary percentiles per city and bucket."""
+    return AP.approx_salary_quantiles(Tables(spark, folder).postings)
+
+
+def approx_distinct_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct companies per city."""
+    return AP.approx_distinct_companies(Tables(spark, folder).postings)
+
+
+def approx_top_skills(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The heaviest skills over the stored pairs."""
+    return AP.approx_top_skills(Tables(spark, folder).posting_skills, k)
+
+
+def repost_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Posting ids that are likely one job reposted, grouped."""
+    return G.repost_groups(Tables(spark, folder).postings)
