@@ -47,3 +47,20 @@ def retag_backfill(postings: DataFrame, entries: list[SkillEntry]) -> DataFrame:
     """All pairs the current dictionary finds in the stored postings; the
     stored pairs play no part."""
     return skill_pairs(postings, entries)
+
+
+def row_skill_pairs(rows: DataFrame, entries: list[SkillEntry], keep: list[str]) -> DataFrame:
+    """(posting_id, skill, *keep) for each row's matched skills, without
+    grouping: for rows whose posting ids are already unique, such as the
+    postings a load adds."""
+    names = mask_names(entries)
+    masked = with_skill_masks(rows.select(ID, "title", "description", *keep), entries)
+    skills = masks_to_skills([F.col(n) for n in names], entries)
+    return masked.select(ID, F.explode(skills).alias("skill"), *keep)
+
+
+def row_skills(rows: DataFrame, entries: list[SkillEntry]) -> DataFrame:
+    """``rows`` with a ``skills`` array for each row's own search text."""
+    names = mask_names(entries)
+    masked = with_skill_masks(rows, entries)
+    return masked.withColumn("skills", masks_to_skills([F.col(n) for n in names], entries)).drop(*names)

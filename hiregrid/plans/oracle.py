@@ -60,6 +60,7 @@ def _number(path: str) -> str:
 #   stored    postings with UTC pulled_at
 #   status    every arrival labelled malformed / new / duplicate
 #   run_log   one run-log row per run
+#   landing_* the same, with runs applied in landing order (landed_at, pulled_at)
 #   pats, stored_hits, winner_hits   dictionary forms and their matches
 PRELUDE = f"""
 WITH manifest AS (
@@ -137,6 +138,29 @@ status AS (
   FROM flags f LEFT JOIN winners w
     ON f.run_id = w.run_id AND f.combo_idx = w.combo_idx AND f.page = w.page AND f.pos = w.pos
 ),
+landing_winners AS (
+  SELECT * EXCLUDE (rn, landed_at) FROM (
+    SELECT n.*, m.landed_at, row_number() OVER (PARTITION BY n.posting_id
+      ORDER BY m.landed_at, n.pulled_at, n.combo_idx, n.page, n.pos, n.run_id) AS rn
+    FROM norm n JOIN (SELECT run_id, min(landed_at) AS landed_at FROM manifest GROUP BY run_id) m
+      ON n.run_id = m.run_id) WHERE rn = 1
+),
+landing_added AS (
+  SELECT * FROM landing_winners WHERE posting_id NOT IN (SELECT posting_id FROM stored)
+),
+landing_hits AS (
+  SELECT DISTINCT posting_id, skill, ordinal FROM (
+    SELECT w.posting_id, p.skill, p.ordinal, PIECES_AND_HITS
+    FROM (SELECT posting_id, SEARCH_TEXT AS text FROM landing_added) w
+    JOIN pats p ON regexp_matches(w.text, p.pat)
+  ) WHERE BOUNDED_HIT
+),
+landing_status AS (
+  SELECT f.run_id, f.pulled_at, f.combo_idx, f.page, f.pos, f.posting_id, f.malformed,
+    CASE WHEN f.malformed THEN 'malformed' WHEN a.posting_id IS NOT NULL THEN 'new' ELSE 'duplicate' END AS status
+  FROM flags f LEFT JOIN landing_added a
+    ON f.run_id = a.run_id AND f.combo_idx = a.combo_idx AND f.page = a.page AND f.pos = a.pos
+),
 run_log AS (
   SELECT r.run_id, r.run_timestamp, r.combos::BIGINT AS combinations_queried,
     COALESCE(c.fetched, 0)::BIGINT AS postings_fetched, COALESCE(c.new, 0)::BIGINT AS new_inserts,

@@ -23,7 +23,12 @@ from ..operators import quality as QC
 from ..operators import reconcile as RC
 from ..operators import reports as RP
 from ..operators import tagging as T
-from ..sources.tables import Tables
+from ..session import new_scratch_dir
+from ..sources import sinks
+from ..sources.store import PostingStore
+from ..sources.tables import Tables, table_path
+from ..streaming import incremental as S
+from . import jobs
 
 
 def _arrivals(t: Tables) -> DataFrame:
@@ -470,3 +475,97 @@ def approx_top_skills(spark: SparkSession, folder: str, k: int = 20) -> DataFram
 def repost_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Posting ids that are likely one job reposted, grouped."""
     return G.repost_groups(Tables(spark, folder).postings)
+
+
+# -- jobs that write -----------------------------------------------------------------------
+#
+# Each of these runs the job against a store in a fresh folder under the
+# session's checkpoint root, layered over the folder's postings and skill
+# pairs (read, never rewritten), and returns what the job wrote, read back.
+
+def _store(t: Tables, label: str, with_base: bool = True) -> PostingStore:
+    if with_base:
+        return PostingStore.scratch(t.spark, label, t.postings, t.posting_skills)
+    return PostingStore.scratch(t.spark, label)
+
+
+def write_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every run's fetched records as JSON Lines and read them back."""
+    t = Tables(spark, folder)
+    path = new_scratch_dir(spark, "archive")
+    sinks.write_archive(_arrivals(t), path)
+    return sinks.read_archive(spark, path)
+
+
+def ingest_run(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Postings the weekly run ``run_id`` (default: the latest) adds.
+
+    Runs before it are first applied as one catch-up batch, so the store
+    holds everything earlier arrivals added; then the run itself is ingested
+    with archive, quarantine, postings, pairs and run-log writes.
+    """
+    t = Tables(spark, folder)
+    run_id = run_id or latest_run_id(t)
+    store = _store(t, "ingest-run")
+    entries = load_dictionary(t.skill_terms)
+    manifest = t.search_requests
+    cutoff = manifest.filter(F.col("run_id") == run_id).agg(F.min("pulled_at")).scalar()
+    earlier = manifest.filter(F.col("pulled_at") < cutoff)
+    if earlier.limit(1).count():
+        jobs.load_runs(store, t.landed_records, earlier, entries)
+    return jobs.ingest_run(store, t.landed_records, manifest, entries, run_id).new_postings
+
+
+def rebuild_from_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings rebuilt from the archived arrivals of every run, from empty tables."""
+    t = Tables(spark, folder)
+    store = _store(t, "rebuild", with_base=False)
+    sinks.write_archive(_arrivals(t), store.archive_path)
+    archive = sinks.read_archive(spark, store.archive_path)
+    jobs.rebuild_from_archive(store, archive, t.search_requests, load_dictionary(t.skill_terms))
+    return store.postings()
+
+
+def validate_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation summary; the findings block is appended to the store's log."""
+    t = Tables(spark, folder)
+    return jobs.validate_store(_store(t, "validate"), runs=_runs(t))
+
+
+def refresh_dashboard_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the four dashboard datasets and list their row counts."""
+    t = Tables(spark, folder)
+    return jobs.refresh_dashboard_datasets(_store(t, "dashboard")).select("dataset", "rows")
+
+
+# -- streaming ----------------------------------------------------------------------------------
+
+def _incremental(spark: SparkSession, folder: str, label: str) -> S.IncrementalLoad:
+    t = Tables(spark, folder)
+    store = _store(t, label)
+    schema = t.search_requests.schema
+    manifests = S.manifest_stream(spark, table_path(folder, "search_requests") + "*", schema,
+                                  base_path=folder)
+    checkpoint = new_scratch_dir(spark, label + "-checkpoint")
+    return S.run_incremental(store, t.landed_records, manifests, load_dictionary(t.skill_terms),
+                             checkpoint)
+
+
+def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings the recurring load adds when every landed run streams in."""
+    return _incremental(spark, folder, "incremental").store.postings_of()
+
+
+def streaming_skill_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The skill-count export as kept current by the recurring load."""
+    return _incremental(spark, folder, "stream-skill-counts").skill_counts()
+
+
+def streaming_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The run log the recurring load writes, one row per run."""
+    return _incremental(spark, folder, "stream-run-log").store.run_log()
+
+
+def streaming_new_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed of newly seen postings with their skills."""
+    return _incremental(spark, folder, "stream-feed").feed()
