@@ -40,18 +40,23 @@ def _is_numeric(t: Column) -> Column:
     return cond
 
 
-def is_object(v: Column) -> Column:
-    """True when the whole record is a JSON object."""
+def is_object(v: Column, text: Column | None = None) -> Column:
+    """True when the whole record is a JSON object.  Given the record's
+    text, the test is that it parsed and starts with '{', which avoids
+    describing the whole record's schema."""
+    if text is not None:
+        return v.isNotNull() & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
     return F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
 
 
-def is_truthy(v: Column, path: str) -> Column:
+def is_truthy(v: Column, path: str, t: Column | None = None) -> Column:
     """Truthiness of a JSON value the way a dynamic language reads it.
 
     Missing, null, "", numeric 0, false, [] and {} are falsy; everything else,
-    including the strings "0" and " ", is truthy.  Never NULL.
+    including the strings "0" and " ", is truthy.  Never NULL.  ``t`` is the
+    value's JSON type when already computed (see :func:`json_type`).
     """
-    t = json_type(v, path)
+    t = json_type(v, path) if t is None else t
     f = field(v, path)
     as_json = F.to_json(f)
     return (
@@ -64,11 +69,11 @@ def is_truthy(v: Column, path: str) -> Column:
     )
 
 
-def id_text(v: Column, path: str = "$.id") -> Column:
+def id_text(v: Column, path: str = "$.id", t: Column | None = None) -> Column:
     """The id as text: a JSON string as is, a number in its plain decimal
     form (so 2 and "2" are one id), booleans as True/False, anything else as
     its JSON text."""
-    t = json_type(v, path)
+    t = json_type(v, path) if t is None else t
     return (
         F.when(t.isNull() | (t == "VOID"), F.lit(None).cast("string"))
         .when(t == "STRING", F.try_variant_get(v, path, "string"))
@@ -81,15 +86,16 @@ def id_text(v: Column, path: str = "$.id") -> Column:
     )
 
 
-def string_field(v: Column, path: str) -> Column:
+def string_field(v: Column, path: str, t: Column | None = None) -> Column:
     """The value at ``path`` when it is a JSON string, else NULL."""
-    return F.when(json_type(v, path) == "STRING", F.try_variant_get(v, path, "string"))
+    t = json_type(v, path) if t is None else t
+    return F.when(t == "STRING", F.try_variant_get(v, path, "string"))
 
 
-def number_field(v: Column, path: str) -> Column:
+def number_field(v: Column, path: str, t: Column | None = None) -> Column:
     """A finite double from a JSON number or a numeric string; NULL for
     anything else, for "NaN" and for infinities."""
-    t = json_type(v, path)
+    t = json_type(v, path) if t is None else t
     value = (
         F.when(_is_numeric(t), F.try_variant_get(v, path, "double"))
         .when(t == "STRING", F.try_variant_get(v, path, "string").try_cast("double"))

@@ -79,24 +79,61 @@ def scan_landed_records(landed: DataFrame, manifest: DataFrame,
     return landed_arrivals(landed, manifest, max_pages).dropDuplicates(SLOT_KEY)
 
 
-def _parsed(arrivals: DataFrame) -> DataFrame:
-    return arrivals.withColumn("_v", R.parse_record(F.col("record")))
-
-
-def valid_flag(v: Column) -> Column:
+# Fields read from a record, with their JSON paths.
+FIELD_PATHS = {
+    "id": "$.id",
+    "title": "$.title",
+    "company": "$.company.display_name",
+    "location": "$.location.display_name",
+    "salary_min": "$.salary_min",
+    "salary_max": "$.salary_max",
+    "category": "$.category.label",
+    "contract_type": "$.contract_type",
+    "created": "$.created",
+    "description": "$.description",
+    "redirect_url": "$.redirect_url",
+}
+
+
+def _type_col(name: str) -> Column:
+    return F.col("_t_" + name)
+
+
+def with_field_types(df: DataFrame, names) -> DataFrame:
+    """Add ``_t_<name>``, the JSON type of each named field of ``_v``,
+    computed once so the typed reads below do not repeat it."""
+    v = F.col("_v")
+    return df.withColumns({"_t_" + n: R.json_type(v, FIELD_PATHS[n]) for n in names})
+
+
+def valid_flag(v: Column, text: Column | None = None) -> Column:
     """The required-field rule: an object with a truthy id and a truthy title."""
-    return R.is_object(v) & R.is_truthy(v, "$.id") & R.is_truthy(v, "$.title")
+    t_id = _type_col("id") if text is not None else None
+    t_title = _type_col("title") if text is not None else None
+    return (R.is_object(v, text) & R.is_truthy(v, "$.id", t_id)
+            & R.is_truthy(v, "$.title", t_title))
 
 
 def with_validity(arrivals: DataFrame) -> DataFrame:
     """Add ``malformed`` and ``posting_id`` (NULL for malformed rows); keeps
     the parsed record in ``_v`` for later field reads."""
-    df = _parsed(arrivals)
-    ok = valid_flag(F.col("_v"))
-    return df.withColumns({
-        "malformed": ~ok,
-        "posting_id": F.when(ok, R.id_text(F.col("_v"))),
-    })
+    df = arrivals.withColumn("_v", R.parse_record(F.col("record")))
+    df = with_field_types(df, ["id", "title"])
+    v = F.col("_v")
+    ok = valid_flag(v, F.col("record"))
+    df = df.withColumn("malformed", ~ok)
+    df = df.withColumn("posting_id", F.when(~F.col("malformed"),
+                                            R.id_text(v, "$.id", _type_col("id"))))
+    return df.drop("_t_id", "_t_title")
+
+
+def arrival_flags(landed: DataFrame, manifest: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """One row per arrival slot with its run and query tags, posting_id and
+    malformed.  Records are parsed where they are read and page copies are
+    removed afterwards, so only these narrow columns cross the shuffle."""
+    flagged = with_validity(landed_arrivals(landed, manifest, max_pages))
+    return flagged.select(*SLOT_KEY, "pulled_at", "title_bucket", "city_query", "posting_id",
+                          "malformed").distinct()
 
 
 def split_malformed(arrivals: DataFrame) -> DataFrame:
@@ -104,36 +141,51 @@ def split_malformed(arrivals: DataFrame) -> DataFrame:
     return with_validity(arrivals).select(*SLOT_KEY, "posting_id", "malformed")
 
 
-def _text_or_json(v: Column, path: str) -> Column:
-    t = R.json_type(v, path)
+def _text_or_json(v: Column, path: str, t: Column | None = None) -> Column:
+    t = R.json_type(v, path) if t is None else t
     return F.when(t == "STRING", F.try_variant_get(v, path, "string")).otherwise(
         F.to_json(R.field(v, path)))
 
 
-def posting_fields(v: Column) -> dict[str, Column]:
-    """The stored posting columns read from a parsed valid record."""
+TYPED_FIELDS = ["title", "company", "location", "salary_min", "salary_max", "category",
+                "contract_type", "created", "description", "redirect_url"]
+
+
+def posting_fields(v: Column, typed: bool = False) -> dict[str, Column]:
+    """The stored posting columns read from a parsed valid record.  With
+    ``typed`` the field types must already be present (with_field_types)."""
+    def t(name):
+        return _type_col(name) if typed else None
     return {
-        "title": _text_or_json(v, "$.title"),
-        "company": R.string_field(v, "$.company.display_name"),
-        "location": R.string_field(v, "$.location.display_name"),
-        "salary_min": R.number_field(v, "$.salary_min"),
-        "salary_max": R.number_field(v, "$.salary_max"),
+        "title": _text_or_json(v, "$.title", t("title")),
+        "company": R.string_field(v, "$.company.display_name", t("company")),
+        "location": R.string_field(v, "$.location.display_name", t("location")),
+        "salary_min": R.number_field(v, "$.salary_min", t("salary_min")),
+        "salary_max": R.number_field(v, "$.salary_max", t("salary_max")),
         "currency": F.lit(CURRENCY),
-        "category": R.string_field(v, "$.category.label"),
-        "contract_type": R.string_field(v, "$.contract_type"),
-        "created_date": R.string_field(v, "$.created"),
-        "description": R.string_field(v, "$.description"),
-        "redirect_url": R.string_field(v, "$.redirect_url"),
+        "category": R.string_field(v, "$.category.label", t("category")),
+        "contract_type": R.string_field(v, "$.contract_type", t("contract_type")),
+        "created_date": R.string_field(v, "$.created", t("created")),
+        "description": R.string_field(v, "$.description", t("description")),
+        "redirect_url": R.string_field(v, "$.redirect_url", t("redirect_url")),
     }
 
 
+def with_posting_fields(flagged: DataFrame) -> DataFrame:
+    """Add the posting columns to rows of :func:`with_validity` (NULL for
+    malformed rows)."""
+    df = with_field_types(flagged, TYPED_FIELDS)
+    fields = posting_fields(F.col("_v"), typed=True)
+    df = df.withColumns({c: F.when(~F.col("malformed"), e) for c, e in fields.items()})
+    return df.drop(*["_t_" + n for n in TYPED_FIELDS])
+
+
 def normalized_arrivals(arrivals: DataFrame) -> DataFrame:
     """Valid arrivals flattened to slot key + the fifteen posting columns.
 
     Input may still hold page copies; the output then holds them too.
     """
-    df = with_validity(arrivals).filter(~F.col("malformed"))
-    df = df.withColumns(posting_fields(F.col("_v")))
+    df = with_posting_fields(with_validity(arrivals).filter(~F.col("malformed")))
     return df.select(*SLOT_KEY, *POSTING_COLUMNS)
 
 

@@ -93,7 +93,7 @@ def malformed_reasons(flagged: DataFrame) -> DataFrame:
     """Rejected records per run and first failing reason: bad_record,
     id_missing, id_falsy, title_missing, title_falsy."""
     v = F.col("_v")
-    reason = (F.when(~R.is_object(v), F.lit("bad_record"))
+    reason = (F.when(~R.is_object(v, F.col("record")), F.lit("bad_record"))
               .when(R.json_type(v, "$.id").isNull(), F.lit("id_missing"))
               .when(_falsy_present(v, "$.id"), F.lit("id_falsy"))
               .when(R.json_type(v, "$.title").isNull(), F.lit("title_missing"))

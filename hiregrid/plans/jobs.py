@@ -58,9 +58,7 @@ def load_runs(store: PostingStore, landed: DataFrame, manifest: DataFrame,
     arrivals = A.scan_landed_records(landed, manifest)
     if archive:
         sinks.write_archive(arrivals, store.archive_path)
-    flagged = A.with_validity(arrivals)
-    fields = A.posting_fields(F.col("_v"))
-    flagged = flagged.withColumns({c: F.when(~F.col("malformed"), e) for c, e in fields.items()})
+    flagged = A.with_posting_fields(A.with_validity(arrivals))
     if "landed_at" in order:
         landed_at = manifest.groupBy("run_id").agg(F.min("landed_at").alias("landed_at"))
         flagged = flagged.join(landed_at, "run_id")

@@ -56,7 +56,7 @@ def scan_landed_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_malformed(spark: SparkSession, folder: str) -> DataFrame:
     """Each arrival flagged valid or malformed by the required-field rule."""
-    return A.split_malformed(_arrivals(Tables(spark, folder)))
+    return _flags(Tables(spark, folder)).select(*A.SLOT_KEY, "posting_id", "malformed")
 
 
 def normalize_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,9 +93,7 @@ def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Every arrival labelled malformed, new or duplicate."""
-    t = Tables(spark, folder)
-    flags = A.with_validity(_arrivals(t)).select(*A.SLOT_KEY, "pulled_at", "posting_id", "malformed")
-    return D.classify_arrivals(flags, t.postings).select(*A.SLOT_KEY, "posting_id", "status")
+    return _statuses(Tables(spark, folder)).select(*A.SLOT_KEY, "posting_id", "status")
 
 
 def new_skill_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,8 +138,12 @@ def retag_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- shared building blocks ----------------------------------------------------------
 
+def _flags(t: Tables) -> DataFrame:
+    return A.arrival_flags(t.landed_records, t.search_requests)
+
+
 def _statuses(t: Tables) -> DataFrame:
-    flags = A.with_validity(_arrivals(t)).select(*A.SLOT_KEY, "pulled_at", "posting_id", "malformed")
+    flags = _flags(t).select(*A.SLOT_KEY, "pulled_at", "posting_id", "malformed")
     return D.classify_arrivals(flags, t.postings)
 
 
@@ -155,7 +157,7 @@ def _runs(t: Tables) -> DataFrame:
 
 def _valid(t: Tables) -> DataFrame:
     """Valid arrivals (one per slot) with posting_id and their query tags."""
-    return A.with_validity(_arrivals(t)).filter(~F.col("malformed")).drop("_v", "record")
+    return _flags(t).filter(~F.col("malformed"))
 
 
 def _rebuilt(t: Tables) -> DataFrame:
