@@ -190,5 +190,9 @@ def normalized_arrivals(arrivals: DataFrame) -> DataFrame:
 
 
 def normalize_postings(arrivals: DataFrame) -> DataFrame:
-    """One normalised row per valid arrival, keyed by its slot."""
-    return normalized_arrivals(arrivals)
+    """One normalised row per valid arrival, keyed by its slot.
+
+    ``arrivals`` may hold page copies: records are parsed where they are
+    read and copies are removed on the normalised columns, which are smaller
+    than the raw JSON."""
+    return normalized_arrivals(arrivals).dropDuplicates(SLOT_KEY)

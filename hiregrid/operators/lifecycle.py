@@ -91,15 +91,18 @@ def _falsy_present(v: Column, path: str) -> Column:
 
 def malformed_reasons(flagged: DataFrame) -> DataFrame:
     """Rejected records per run and first failing reason: bad_record,
-    id_missing, id_falsy, title_missing, title_falsy."""
+    id_missing, id_falsy, title_missing, title_falsy.  ``flagged`` comes from
+    with_validity and may hold page copies, which are removed on the narrow
+    (slot, reason) rows."""
     v = F.col("_v")
     reason = (F.when(~R.is_object(v, F.col("record")), F.lit("bad_record"))
               .when(R.json_type(v, "$.id").isNull(), F.lit("id_missing"))
               .when(_falsy_present(v, "$.id"), F.lit("id_falsy"))
               .when(R.json_type(v, "$.title").isNull(), F.lit("title_missing"))
               .otherwise(F.lit("title_falsy")))
-    return (flagged.filter(F.col("malformed")).select("run_id", reason.alias("reason"))
-            .groupBy("run_id", "reason").agg(F.count(F.lit(1)).alias("records")))
+    rejected = (flagged.filter(F.col("malformed"))
+                .select(*SLOT_KEY, reason.alias("reason")).distinct())
+    return rejected.groupBy("run_id", "reason").agg(F.count(F.lit(1)).alias("records"))
 
 
 def expired_postings(valid: DataFrame, manifest: DataFrame) -> DataFrame:

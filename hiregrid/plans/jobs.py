@@ -57,30 +57,42 @@ def load_runs(store: PostingStore, landed: DataFrame, manifest: DataFrame,
     run_ids = _batch_runs(manifest)
     arrivals = A.scan_landed_records(landed, manifest)
     if archive:
+        # The archive is the batch's materialised input: written once, then
+        # read back (pruned to the batch's runs) instead of scanning and
+        # de-duplicating the landed pages a second time.
         sinks.write_archive(arrivals, store.archive_path)
+        arrivals = sinks.read_archive(store.spark, store.archive_path).filter(
+            F.col("run_id").isin(run_ids))
     flagged = A.with_posting_fields(A.with_validity(arrivals))
     if "landed_at" in order:
         landed_at = manifest.groupBy("run_id").agg(F.min("landed_at").alias("landed_at"))
         flagged = flagged.join(landed_at, "run_id")
+    extra = ["landed_at"] if "landed_at" in order else []
+    # Each record is parsed once, into the staged batch; every later step
+    # reads the staged Parquet, pruned to the columns it needs.
+    batch = store.stage(flagged.select(
+        *A.SLOT_KEY, *extra, "malformed", *A.POSTING_COLUMNS,
+        F.when(F.col("malformed"), F.col("record")).alias("record")))
     stored = store.postings(exclude_loads=run_ids)
-    statuses = D.classify_arrivals(flagged.drop("_v"), stored, order)
-    keep = [*A.SLOT_KEY, "status", "malformed",
-            *[c for c in A.POSTING_COLUMNS],
-            F.when(F.col("malformed"), F.col("record")).alias("record")]
-    batch = store.stage(statuses.select(*keep))
+    statuses = store.stage(D.classify_arrivals(
+        batch.select(*A.SLOT_KEY, *extra, "pulled_at", "posting_id", "malformed"), stored, order)
+        .select(*A.SLOT_KEY, "posting_id", "status"))
 
     (batch.filter(F.col("malformed")).select(*A.SLOT_KEY, "pulled_at", "record")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(store.quarantine_path))
 
-    new_rows = batch.filter(F.col("status") == "new").withColumn("load_id", F.col("run_id"))
+    new_slots = statuses.filter(F.col("status") == "new").select(*A.SLOT_KEY)
+    new_rows = (batch.join(new_slots, A.SLOT_KEY, "left_semi")
+                .select(*A.POSTING_COLUMNS, F.col("run_id").alias("load_id")))
     store.write_postings(new_rows)
 
-    tagged = T.row_skill_pairs(new_rows, entries, ["load_id"])
+    added = store.postings_of(run_ids, with_load=True)
+    tagged = T.row_skill_pairs(added, entries, ["load_id"])
     pairs = tagged.join(store.pairs(exclude_loads=run_ids), ["posting_id", "skill"], "left_anti")
     store.write_pairs(pairs)
 
-    runs = M.run_metrics(M.combo_metrics(manifest, batch.select(*A.SLOT_KEY, "status")))
+    runs = M.run_metrics(M.combo_metrics(manifest, statuses))
     store.write_run_log(runs)
 
     new_postings = store.postings_of(run_ids)

@@ -38,7 +38,7 @@ def _arrivals(t: Tables) -> DataFrame:
 def _normalized_all(t: Tables) -> DataFrame:
     """Normalised valid arrivals of all runs; page copies are harmless to
     first-wins, so they are not removed here."""
-    return A.normalized_arrivals(A.landed_arrivals(t.landed_records, t.search_requests))
+    return A.normalized_arrivals(_landed(t))
 
 
 def latest_run_id(t: Tables) -> str | None:
@@ -59,9 +59,14 @@ def split_malformed(spark: SparkSession, folder: str) -> DataFrame:
     return _flags(Tables(spark, folder)).select(*A.SLOT_KEY, "posting_id", "malformed")
 
 
+def _landed(t: Tables) -> DataFrame:
+    """Arrivals of all runs with page copies still in."""
+    return A.landed_arrivals(t.landed_records, t.search_requests)
+
+
 def normalize_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid arrival flattened to the fifteen posting columns."""
-    return A.normalize_postings(_arrivals(Tables(spark, folder)))
+    return A.normalize_postings(_landed(Tables(spark, folder)))
 
 
 def page_cap(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,7 +200,7 @@ def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def truncation_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Reported hits the page cap left unfetched, per run and combination."""
     t = Tables(spark, folder)
-    return M.truncation_gap(t.search_requests, _arrivals(t))
+    return M.truncation_gap(t.search_requests, _flags(t))
 
 
 def monthly_api_calls(spark: SparkSession, folder: str, budget: int = 1000) -> DataFrame:
@@ -407,17 +412,17 @@ def cross_bucket_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def discarded_copy_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Later copies whose pay or text differ from the first copy."""
-    return L.discarded_copy_changes(A.normalize_postings(_arrivals(Tables(spark, folder))))
+    return L.discarded_copy_changes(A.normalize_postings(_landed(Tables(spark, folder))))
 
 
 def salary_change_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Whether advertised pay moved across a posting's arrivals."""
-    return L.salary_change_detection(A.normalize_postings(_arrivals(Tables(spark, folder))))
+    return L.salary_change_detection(A.normalize_postings(_landed(Tables(spark, folder))))
 
 
 def malformed_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected records per run and reason."""
-    return L.malformed_reasons(A.with_validity(_arrivals(Tables(spark, folder))))
+    return L.malformed_reasons(A.with_validity(_landed(Tables(spark, folder))))
 
 
 def expired_postings(spark: SparkSession, folder: str) -> DataFrame:
