@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import records as R
+from ..session import materialize
+from ..sources.tables import spread_over_cores
 
 PAGE_SIZE = 50
 MAX_PAGES = 2
@@ -67,7 +69,7 @@ def landed_arrivals(landed: DataFrame, manifest: DataFrame,
     kept = (with_page_cap(manifest, max_pages)
             .filter(F.col("kept_pages") > 0)
             .select("run_id", "combo_idx", "pulled_at", "title_bucket", "city_query", "kept_pages"))
-    slots = landed.select("run_id", "combo_idx", "page", "pos", "record")
+    slots = spread_over_cores(landed.select("run_id", "combo_idx", "page", "pos", "record"))
     return (slots.join(kept, ["run_id", "combo_idx"], "inner")
             .filter((F.col("page") >= 1) & (F.col("page") <= F.col("kept_pages")))
             .select(*ARRIVAL_COLUMNS))
@@ -129,11 +131,18 @@ def with_validity(arrivals: DataFrame) -> DataFrame:
 
 def arrival_flags(landed: DataFrame, manifest: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """One row per arrival slot with its run and query tags, posting_id and
-    malformed.  Records are parsed where they are read and page copies are
-    removed afterwards, so only these narrow columns cross the shuffle."""
+    malformed, materialised in the checkpoint folder.
+
+    Records are parsed where they are read and page copies are removed
+    afterwards, so only these narrow columns cross the shuffle.  The result
+    is written once because every consumer reads it more than once (the
+    first-wins aggregate and the join back to slots); without that, each
+    read would parse the JSON again, and filters on the flags would be
+    pushed into the scan with the parse inlined."""
     flagged = with_validity(landed_arrivals(landed, manifest, max_pages))
-    return flagged.select(*SLOT_KEY, "pulled_at", "title_bucket", "city_query", "posting_id",
-                          "malformed").distinct()
+    narrow = flagged.select(*SLOT_KEY, "pulled_at", "title_bucket", "city_query", "posting_id",
+                            "malformed").distinct()
+    return materialize(narrow)
 
 
 def split_malformed(arrivals: DataFrame) -> DataFrame:
@@ -181,12 +190,18 @@ def with_posting_fields(flagged: DataFrame) -> DataFrame:
 
 
 def normalized_arrivals(arrivals: DataFrame) -> DataFrame:
-    """Valid arrivals flattened to slot key + the fifteen posting columns.
-
-    Input may still hold page copies; the output then holds them too.
+    """Every arrival as slot key, ``malformed`` and the fifteen posting
+    columns (NULL fields and posting_id for malformed rows).
+
+    Malformed rows are not filtered out here: a filter on a column derived
+    from the parsed record would be pushed into the scan with the parse
+    inlined, parsing every record twice.  Consumers drop them after an
+    aggregate instead (see :func:`normalize_postings` and
+    ``dedup.first_arrivals``).  Input may hold page copies; so does the
+    output.
     """
-    df = with_posting_fields(with_validity(arrivals).filter(~F.col("malformed")))
-    return df.select(*SLOT_KEY, *POSTING_COLUMNS)
+    df = with_posting_fields(with_validity(arrivals))
+    return df.select(*SLOT_KEY, "malformed", *POSTING_COLUMNS)
 
 
 def normalize_postings(arrivals: DataFrame) -> DataFrame:
@@ -194,5 +209,6 @@ def normalize_postings(arrivals: DataFrame) -> DataFrame:
 
     ``arrivals`` may hold page copies: records are parsed where they are
     read and copies are removed on the normalised columns, which are smaller
-    than the raw JSON."""
-    return normalized_arrivals(arrivals).dropDuplicates(SLOT_KEY)
+    than the raw JSON; malformed rows are dropped after that."""
+    return (normalized_arrivals(arrivals).dropDuplicates(SLOT_KEY)
+            .filter(~F.col("malformed")).select(*SLOT_KEY, *POSTING_COLUMNS))

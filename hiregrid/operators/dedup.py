@@ -31,9 +31,17 @@ def first_by(rows: DataFrame, order: list[str], payload: list[str], key: str = I
 
 
 def first_arrivals(normalized: DataFrame, order: list[str] = ARRIVAL_ORDER) -> DataFrame:
-    """Earliest normalised valid arrival of each posting id, in posting columns."""
+    """Earliest normalised valid arrival of each posting id, in posting columns.
+
+    Rows with a ``malformed`` column may include malformed arrivals: their
+    NULL posting_id forms one group, combined map-side to a row per task,
+    which is dropped after the aggregate (where the filter cannot be pushed
+    back into the parse)."""
     payload = [c for c in POSTING_COLUMNS if c != ID] + ["run_id", "combo_idx", "page", "pos"]
-    return first_by(normalized, order, payload)
+    if "malformed" not in normalized.columns:
+        return first_by(normalized, order, payload)
+    firsts = first_by(normalized, order, payload + ["malformed"])
+    return firsts.filter(~F.col("malformed")).drop("malformed")
 
 
 def dedup_first_wins(normalized: DataFrame, run_id: str) -> DataFrame:

@@ -100,9 +100,13 @@ def malformed_reasons(flagged: DataFrame) -> DataFrame:
               .when(_falsy_present(v, "$.id"), F.lit("id_falsy"))
               .when(R.json_type(v, "$.title").isNull(), F.lit("title_missing"))
               .otherwise(F.lit("title_falsy")))
-    rejected = (flagged.filter(F.col("malformed"))
-                .select(*SLOT_KEY, reason.alias("reason")).distinct())
-    return rejected.groupBy("run_id", "reason").agg(F.count(F.lit(1)).alias("records"))
+    # Reasons are computed for every slot (NULL when valid) and page copies
+    # dropped by slot first, so the filter on the reason sits above that
+    # aggregate and the record is parsed once.
+    reasons = (flagged.select(*SLOT_KEY, F.when(F.col("malformed"), reason).alias("reason"))
+               .groupBy(*SLOT_KEY).agg(F.first("reason").alias("reason")))
+    return (reasons.filter(F.col("reason").isNotNull())
+            .groupBy("run_id", "reason").agg(F.count(F.lit(1)).alias("records")))
 
 
 def expired_postings(valid: DataFrame, manifest: DataFrame) -> DataFrame:

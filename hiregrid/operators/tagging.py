@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.skills import (SkillEntry, mask_names, masks_to_skills, search_text,
                                 skill_masks)
+from ..sources.tables import spread_over_cores
 
 ID = "posting_id"
 
@@ -19,7 +20,7 @@ def search_texts(postings: DataFrame) -> DataFrame:
 def with_skill_masks(rows: DataFrame, entries: list[SkillEntry]) -> DataFrame:
     """Add one bit-mask column per 63 skills from each row's search text."""
     text = search_text(F.col("title"), F.col("description"))
-    return rows.select("*", *skill_masks(text, entries))
+    return spread_over_cores(rows).select("*", *skill_masks(text, entries))
 
 
 def skills_per_posting(postings: DataFrame, entries: list[SkillEntry]) -> DataFrame:

@@ -52,8 +52,12 @@ def _batch_runs(manifest: DataFrame) -> list[str]:
 
 def load_runs(store: PostingStore, landed: DataFrame, manifest: DataFrame,
               entries: list[SkillEntry], order: list[str] = PULLED_ORDER,
-              archive: bool = True) -> LoadResult:
-    """Apply the runs of ``manifest`` to ``store`` as one batch (see module doc)."""
+              archive: bool = True, seen_ids: DataFrame | None = None) -> LoadResult:
+    """Apply the runs of ``manifest`` to ``store`` as one batch (see module doc).
+
+    ``seen_ids`` (a posting_id column) lists ids that count as stored
+    although the store does not hold them, such as the ids of runs applied
+    to another copy of the store."""
     run_ids = _batch_runs(manifest)
     arrivals = A.scan_landed_records(landed, manifest)
     if archive:
@@ -73,7 +77,9 @@ def load_runs(store: PostingStore, landed: DataFrame, manifest: DataFrame,
     batch = store.stage(flagged.select(
         *A.SLOT_KEY, *extra, "malformed", *A.POSTING_COLUMNS,
         F.when(F.col("malformed"), F.col("record")).alias("record")))
-    stored = store.postings(exclude_loads=run_ids)
+    stored = store.postings(exclude_loads=run_ids).select("posting_id")
+    if seen_ids is not None:
+        stored = stored.unionByName(seen_ids.select("posting_id"))
     statuses = store.stage(D.classify_arrivals(
         batch.select(*A.SLOT_KEY, *extra, "pulled_at", "posting_id", "malformed"), stored, order)
         .select(*A.SLOT_KEY, "posting_id", "status"))
@@ -102,11 +108,12 @@ def load_runs(store: PostingStore, landed: DataFrame, manifest: DataFrame,
 
 
 def ingest_run(store: PostingStore, landed: DataFrame, manifest: DataFrame,
-               entries: list[SkillEntry], run_id: str) -> LoadResult:
+               entries: list[SkillEntry], run_id: str,
+               seen_ids: DataFrame | None = None) -> LoadResult:
     """One weekly run end to end.  The landed table is filtered to the run
     first, so the scan reads only that run's row groups."""
     return load_runs(store, landed.filter(F.col("run_id") == run_id),
-                     manifest.filter(F.col("run_id") == run_id), entries)
+                     manifest.filter(F.col("run_id") == run_id), entries, seen_ids=seen_ids)
 
 
 def rebuild_from_archive(store: PostingStore, archive: DataFrame, manifest: DataFrame,

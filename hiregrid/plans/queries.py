@@ -144,7 +144,10 @@ def retag_backfill(spark: SparkSession, folder: str) -> DataFrame:
 # -- shared building blocks ----------------------------------------------------------
 
 def _flags(t: Tables) -> DataFrame:
-    return A.arrival_flags(t.landed_records, t.search_requests)
+    """The materialised per-slot flags, computed once per query."""
+    if t.cached("flags") is None:
+        t.remember("flags", A.arrival_flags(t.landed_records, t.search_requests))
+    return t.cached("flags")
 
 
 def _statuses(t: Tables) -> DataFrame:
@@ -507,20 +510,18 @@ def write_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_run(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Postings the weekly run ``run_id`` (default: the latest) adds.
 
-    Runs before it are first applied as one catch-up batch, so the store
-    holds everything earlier arrivals added; then the run itself is ingested
-    with archive, quarantine, postings, pairs and run-log writes.
+    The run is ingested with archive, quarantine, postings, pairs and
+    run-log writes into a store over the folder's tables.  Ids with a valid
+    arrival in an earlier run count as stored, as they are in a store that
+    has taken every run so far.
     """
     t = Tables(spark, folder)
     run_id = run_id or latest_run_id(t)
     store = _store(t, "ingest-run")
-    entries = load_dictionary(t.skill_terms)
-    manifest = t.search_requests
-    cutoff = manifest.filter(F.col("run_id") == run_id).agg(F.min("pulled_at")).scalar()
-    earlier = manifest.filter(F.col("pulled_at") < cutoff)
-    if earlier.limit(1).count():
-        jobs.load_runs(store, t.landed_records, earlier, entries)
-    return jobs.ingest_run(store, t.landed_records, manifest, entries, run_id).new_postings
+    cutoff = t.search_requests.filter(F.col("run_id") == run_id).agg(F.min("pulled_at")).scalar()
+    earlier = _valid(t).filter(F.col("pulled_at") < cutoff).select("posting_id")
+    return jobs.ingest_run(store, t.landed_records, t.search_requests,
+                           load_dictionary(t.skill_terms), run_id, seen_ids=earlier).new_postings
 
 
 def rebuild_from_archive(spark: SparkSession, folder: str) -> DataFrame:

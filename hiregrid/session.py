@@ -68,6 +68,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame
+    reading it back: later steps reuse the result instead of recomputing it
+    (and its lineage is cut, so a lost executor costs no recomputation)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder under the checkpoint root for one job run."""
     root = checkpoint_root(spark)

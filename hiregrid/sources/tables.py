@@ -15,6 +15,18 @@ STORE_TABLES = ("postings", "posting_skills")
 DICTIONARY_TABLE = "skill_terms"
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when its scan yields fewer
+    splits than cores, as a file holding one large row group does, so
+    CPU-heavy per-row work such as JSON parsing is not confined to a few
+    tasks.  Inputs that already arrive in enough splits are left alone and
+    cost no shuffle."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -30,6 +42,14 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = folder
+        self._derived: dict[str, DataFrame] = {}
+
+    def cached(self, name: str) -> DataFrame | None:
+        """A DataFrame derived from these tables earlier in the same query."""
+        return self._derived.get(name)
+
+    def remember(self, name: str, df: DataFrame) -> None:
+        self._derived[name] = df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in LANDING_TABLES + STORE_TABLES + (DICTIONARY_TABLE,):
