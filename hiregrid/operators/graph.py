@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, materialize
 
 ID = "posting_id"
 WHITESPACE_EDGES = r"^[\s\p{Z}\x1c-\x1f\x85]+|[\s\p{Z}\x1c-\x1f\x85]+$"
@@ -60,8 +60,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def repost_groups(postings: DataFrame) -> DataFrame:
     """Posting ids in components of two or more, with the component's least
     id as group_id and its size."""
-    edges = repost_link_keys(postings)
-    labels = connected_components(postings, edges)
+    edges = materialize(repost_link_keys(postings))
+    labels = connected_components(edges, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (labels.join(sizes.filter(F.col("size") >= 2), "label")
             .select(ID, F.col("label").alias("group_id"), "size"))

@@ -20,42 +20,49 @@ def search_texts(postings: DataFrame) -> DataFrame:
 def with_skill_masks(rows: DataFrame, entries: list[SkillEntry]) -> DataFrame:
     """Add one bit-mask column per 63 skills from each row's search text."""
     text = search_text(F.col("title"), F.col("description"))
-    return spread_over_cores(rows).select("*", *skill_masks(text, entries))
+    return rows.select("*", *skill_masks(text, entries))
 
 
-def skills_per_posting(postings: DataFrame, entries: list[SkillEntry]) -> DataFrame:
+def skills_per_posting(postings: DataFrame, entries: list[SkillEntry],
+                       spread: bool = False) -> DataFrame:
     """One row per distinct posting_id with the skills found in any of its
     rows, in dictionary order.  Masks OR together map-side, so repeated ids
-    never gather their rows in one place."""
+    never gather their rows in one place.  ``spread`` passes a freshly read
+    table through spread_over_cores before the regex work."""
     names = mask_names(entries)
-    masked = with_skill_masks(postings.select(ID, "title", "description"), entries)
+    rows = postings.select(ID, "title", "description")
+    masked = with_skill_masks(spread_over_cores(rows) if spread else rows, entries)
     merged = masked.groupBy(ID).agg(*[F.bit_or(n).alias(n) for n in names])
     return merged.select(ID, masks_to_skills([F.col(n) for n in names], entries).alias("skills"))
 
 
-def extract_skills(postings: DataFrame, entries: list[SkillEntry]) -> DataFrame:
+def extract_skills(postings: DataFrame, entries: list[SkillEntry],
+                   spread: bool = False) -> DataFrame:
     """posting_id and its matched skills (empty array when none)."""
-    return skills_per_posting(postings, entries)
+    return skills_per_posting(postings, entries, spread)
 
 
-def skill_pairs(postings: DataFrame, entries: list[SkillEntry]) -> DataFrame:
+def skill_pairs(postings: DataFrame, entries: list[SkillEntry], spread: bool = False) -> DataFrame:
     """Distinct (posting_id, skill) pairs matched in the postings' texts."""
-    per_posting = skills_per_posting(postings, entries)
+    per_posting = skills_per_posting(postings, entries, spread)
     return per_posting.select(ID, F.explode("skills").alias("skill"))
 
 
-def retag_backfill(postings: DataFrame, entries: list[SkillEntry]) -> DataFrame:
+def retag_backfill(postings: DataFrame, entries: list[SkillEntry],
+                   spread: bool = False) -> DataFrame:
     """All pairs the current dictionary finds in the stored postings; the
     stored pairs play no part."""
-    return skill_pairs(postings, entries)
+    return skill_pairs(postings, entries, spread)
 
 
-def row_skill_pairs(rows: DataFrame, entries: list[SkillEntry], keep: list[str]) -> DataFrame:
+def row_skill_pairs(rows: DataFrame, entries: list[SkillEntry], keep: list[str],
+                    spread: bool = False) -> DataFrame:
     """(posting_id, skill, *keep) for each row's matched skills, without
     grouping: for rows whose posting ids are already unique, such as the
     postings a load adds."""
     names = mask_names(entries)
-    masked = with_skill_masks(rows.select(ID, "title", "description", *keep), entries)
+    rows = rows.select(ID, "title", "description", *keep)
+    masked = with_skill_masks(spread_over_cores(rows) if spread else rows, entries)
     skills = masks_to_skills([F.col(n) for n in names], entries)
     return masked.select(ID, F.explode(skills).alias("skill"), *keep)
 

@@ -94,7 +94,7 @@ def load_runs(store: PostingStore, landed: DataFrame, manifest: DataFrame,
     store.write_postings(new_rows)
 
     added = store.postings_of(run_ids, with_load=True)
-    tagged = T.row_skill_pairs(added, entries, ["load_id"])
+    tagged = T.row_skill_pairs(added, entries, ["load_id"], spread=True)
     pairs = tagged.join(store.pairs(exclude_loads=run_ids), ["posting_id", "skill"], "left_anti")
     store.write_pairs(pairs)
 
@@ -128,7 +128,7 @@ def rebuild_from_archive(store: PostingStore, archive: DataFrame, manifest: Data
 
 def retag_backfill(store: PostingStore, entries: list[SkillEntry]) -> DataFrame:
     """Replace the stored pairs with a fresh tagging of every stored posting."""
-    pairs = T.retag_backfill(store.postings(), entries)
+    pairs = T.retag_backfill(store.postings(), entries, spread=True)
     store.replace_pairs(pairs)
     return store.pairs()
 

@@ -131,13 +131,13 @@ def search_text(spark: SparkSession, folder: str) -> DataFrame:
 def extract_skills(spark: SparkSession, folder: str) -> DataFrame:
     """Dictionary skills found in each stored posting."""
     t = Tables(spark, folder)
-    return T.extract_skills(t.postings, load_dictionary(t.skill_terms))
+    return T.extract_skills(t.postings, load_dictionary(t.skill_terms), spread=True)
 
 
 def retag_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Skill pairs re-extracted from every stored posting with the current dictionary."""
     t = Tables(spark, folder)
-    return T.retag_backfill(t.postings, load_dictionary(t.skill_terms))
+    return T.retag_backfill(t.postings, load_dictionary(t.skill_terms), spread=True)
 
 
 
@@ -461,7 +461,7 @@ def dictionary_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     entries = load_dictionary(t.skill_terms)
     old = D.enforce_skill_parent(t.posting_skills, t.postings)
-    new = T.retag_backfill(t.postings, entries)
+    new = T.retag_backfill(t.postings, entries, spread=True)
     return RC.dictionary_change_impact(old, new, [e.skill for e in entries])
 
 
