@@ -98,3 +98,14 @@ def late_landed_runs(manifest: DataFrame) -> DataFrame:
             .filter(F.col("overtaken_by") > 0)
             .select("run_id", "pulled_at", "landed_at", "overtaken_by",
                     F.floor(delay / F.lit(1_000_000)).cast("bigint").alias("delay")))
+
+
+def run_yield(runs: DataFrame) -> DataFrame:
+    """Per run: what the API budget bought.  New postings per call and the
+    share of fetched records that were repeats, from run-log rows."""
+    calls = F.col("actual_api_calls")
+    fetched = F.col("postings_fetched")
+    return runs.select(
+        "run_id", "run_timestamp", "actual_api_calls", "postings_fetched", "new_inserts",
+        F.when(calls > 0, F.col("new_inserts") / calls).alias("new_per_call"),
+        F.when(fetched > 0, F.col("skipped_duplicates") / fetched).alias("duplicate_share"))

@@ -339,3 +339,15 @@ def company_name_variants(postings: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("company")).alias("variants"),
         _distinct().alias("postings"))
         .filter(F.size("variants") >= 2))
+
+
+def skill_pairs_per_run(tagged: DataFrame) -> DataFrame:
+    """Per run and skill: how many of the postings the run added ask for the
+    skill, and their share of the run's added postings.  ``tagged`` holds
+    one row per added posting with its run_id and skills array."""
+    per_run = tagged.groupBy("run_id").agg(F.count(F.lit(1)).alias("run_postings"))
+    per_skill = (tagged.select("run_id", ID, F.explode("skills").alias("skill"))
+                 .groupBy("run_id", "skill").agg(F.count(F.lit(1)).alias("postings")))
+    return (per_skill.join(per_run, "run_id")
+            .select("run_id", "skill", "postings", "run_postings",
+                    (F.col("postings") / F.col("run_postings")).alias("share")))

@@ -577,3 +577,20 @@ def streaming_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_new_postings(spark: SparkSession, folder: str) -> DataFrame:
     """The feed of newly seen postings with their skills."""
     return _incremental(spark, folder, "stream-feed").feed()
+
+
+# -- further reports ------------------------------------------------------------------------
+
+def skill_pairs_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Skills asked for by the postings each run added, with their share of
+    the run's additions: which skills a week's new postings brought in."""
+    t = Tables(spark, folder)
+    added = D.new_postings(_normalized_all(t), t.postings)
+    tagged = T.row_skills(added.select("posting_id", "run_id", "title", "description"),
+                          load_dictionary(t.skill_terms))
+    return RP.skill_pairs_per_run(tagged)
+
+
+def run_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """New postings per API call and the repeat share of each run."""
+    return M.run_yield(_runs(Tables(spark, folder)))
