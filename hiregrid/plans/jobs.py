@@ -52,12 +52,15 @@ def _batch_runs(manifest: DataFrame) -> list[str]:
 
 def load_runs(store: PostingStore, landed: DataFrame, manifest: DataFrame,
               entries: list[SkillEntry], order: list[str] = PULLED_ORDER,
-              archive: bool = True, seen_ids: DataFrame | None = None) -> LoadResult:
+              archive: bool = True, seen_ids: DataFrame | None = None,
+              write_log: bool = True) -> LoadResult:
     """Apply the runs of ``manifest`` to ``store`` as one batch (see module doc).
 
     ``seen_ids`` (a posting_id column) lists ids that count as stored
     although the store does not hold them, such as the ids of runs applied
-    to another copy of the store."""
+    to another copy of the store.  The run log marks a run as done, so it is
+    written last; with ``write_log=False`` the caller writes
+    ``result.run_log`` itself after its own steps."""
     run_ids = _batch_runs(manifest)
     arrivals = A.scan_landed_records(landed, manifest)
     if archive:
@@ -99,12 +102,10 @@ def load_runs(store: PostingStore, landed: DataFrame, manifest: DataFrame,
     store.write_pairs(pairs)
 
     runs = M.run_metrics(M.combo_metrics(manifest, statuses))
-    store.write_run_log(runs)
-
-    new_postings = store.postings_of(run_ids)
-    new_pairs = store.pairs_of(run_ids)
-    log = store.run_log().filter(F.col("run_id").isin(run_ids))
-    return LoadResult(run_ids, new_postings, new_pairs, log)
+    if write_log:
+        store.write_run_log(runs)
+        runs = store.run_log().filter(F.col("run_id").isin(run_ids))
+    return LoadResult(run_ids, store.postings_of(run_ids), store.pairs_of(run_ids), runs)
 
 
 def ingest_run(store: PostingStore, landed: DataFrame, manifest: DataFrame,

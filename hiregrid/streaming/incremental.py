@@ -78,12 +78,14 @@ def apply_batch(load: IncrementalLoad, landed: DataFrame, entries: list[SkillEnt
         return []
     manifest = batch.filter(F.col("run_id").isin(todo))
     result = jobs.load_runs(load.store, landed.filter(F.col("run_id").isin(todo)), manifest,
-                            entries, order=jobs.LANDING_ORDER)
+                            entries, order=jobs.LANDING_ORDER, write_log=False)
     added = load.store.postings_of(result.run_ids, with_load=True)
     feed = T.row_skills(added.withColumnRenamed("load_id", "run_id"), entries)
     (feed.select(*FEED_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(load.feed_path))
     jobs.export_skill_counts(load.store)
+    # Logged last: a run counts as done only when all of its outputs exist.
+    load.store.write_run_log(result.run_log)
     return todo
 
 

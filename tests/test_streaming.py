@@ -6,11 +6,13 @@ import os
 import tempfile
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from hiregrid.functions.skills import load_dictionary
 from hiregrid.operators import arrivals as A
 from hiregrid.operators import dedup as D
+from hiregrid.plans import jobs
 from hiregrid.sources.store import PostingStore
 from hiregrid.streaming import incremental as S
 from builders import Landing, dictionary, empty_pairs, empty_postings, record
@@ -89,3 +91,35 @@ def test_landing_order_matches_one_batch(spark):
     added = D.new_postings(norm, empty_postings(spark),
                            ["landed_at", "pulled_at", "combo_idx", "page", "pos", "run_id"])
     assert {r["posting_id"]: r["title"] for r in added.collect()}["4"] == "v3 SQL"
+
+
+def test_batch_failing_midway_is_redone_after_restart(spark, monkeypatch):
+    landed, manifest = _land().frames(spark)
+    entries = load_dictionary(dictionary(spark, SKILLS))
+    root = tempfile.mkdtemp(prefix="landing-")
+    landing = os.path.join(root, "manifests")
+    _write_manifests(spark, manifest, landing, ["w1", "w3", "w2"])
+    clean = PostingStore.scratch(spark, "clean-stream", empty_postings(spark), empty_pairs(spark))
+    _stream(spark, landed, landing, manifest.schema, clean, os.path.join(root, "ck-clean"), entries)
+
+    store = PostingStore.scratch(spark, "crash", empty_postings(spark), empty_pairs(spark))
+    real_export = jobs.export_skill_counts
+    calls = {"n": 0}
+
+    def export_failing_once(st, single_file=True):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("simulated loss of the driver during the second batch")
+        return real_export(st, single_file)
+
+    monkeypatch.setattr(jobs, "export_skill_counts", export_failing_once)
+    with pytest.raises(Exception):
+        _stream(spark, landed, landing, manifest.schema, store, os.path.join(root, "ck"), entries)
+    assert sorted(r["run_id"] for r in store.run_log().collect()) == ["w1"]
+    monkeypatch.setattr(jobs, "export_skill_counts", real_export)
+    load = _stream(spark, landed, landing, manifest.schema, store, os.path.join(root, "ck"), entries)
+
+    assert sorted(map(tuple, store.postings().collect())) == sorted(map(tuple, clean.postings().collect()))
+    assert sorted(map(tuple, store.pairs().collect())) == sorted(map(tuple, clean.pairs().collect()))
+    assert sorted(r["run_id"] for r in store.run_log().collect()) == ["w1", "w2", "w3"]
+    assert sorted(r["posting_id"] for r in load.feed().collect()) == ["1", "2", "3", "4", "5"]

@@ -144,3 +144,26 @@ def test_offender_sample_remainder(spark):
     assert (out[0]["total"], out[0]["remainder"]) == (11, 1)
     ten = QC.offender_sample({"salary_violations": QC.salary_violations(df.limit(10))}).collect()
     assert {r["remainder"] for r in ten} == {0}
+
+
+def test_run_retried_after_partial_write_converges(spark, tables, monkeypatch):
+    landed, manifest, entries = tables
+    clean = PostingStore.scratch(spark, "clean", empty_postings(spark), empty_pairs(spark))
+    jobs.ingest_run(clean, landed, manifest, entries, "A")
+
+    broken = PostingStore.scratch(spark, "broken", empty_postings(spark), empty_pairs(spark))
+    real_write_pairs = PostingStore.write_pairs
+
+    def failing_write_pairs(self, rows):
+        raise RuntimeError("simulated loss of the job after the postings write")
+
+    monkeypatch.setattr(PostingStore, "write_pairs", failing_write_pairs)
+    with pytest.raises(RuntimeError):
+        jobs.ingest_run(broken, landed, manifest, entries, "A")
+    assert broken.postings().count() == 3 and broken.run_log().count() == 0
+    monkeypatch.setattr(PostingStore, "write_pairs", real_write_pairs)
+    jobs.ingest_run(broken, landed, manifest, entries, "A")
+
+    assert sorted(map(tuple, broken.postings().collect())) == sorted(map(tuple, clean.postings().collect()))
+    assert sorted(map(tuple, broken.pairs().collect())) == sorted(map(tuple, clean.pairs().collect()))
+    assert sorted(map(tuple, broken.run_log().collect())) == sorted(map(tuple, clean.run_log().collect()))
