@@ -594,3 +594,52 @@ def skill_pairs_per_run(spark: SparkSession, folder: str) -> DataFrame:
 def run_yield(spark: SparkSession, folder: str) -> DataFrame:
     """New postings per API call and the repeat share of each run."""
     return M.run_yield(_runs(Tables(spark, folder)))
+
+
+# -- sources and sinks, each as a write followed by a read back ---------------------------
+
+def tag_query_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Each arrival stamped with the title and city that found it and its
+    run's single timestamp."""
+    return _flags(Tables(spark, folder)).select(*A.SLOT_KEY, "title_bucket", "city_query",
+                                                "pulled_at")
+
+
+def table_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored postings written to a fresh store as one load and read back."""
+    t = Tables(spark, folder)
+    store = _store(t, "table-store", with_base=False)
+    store.write_postings(t.postings.withColumn("load_id", F.lit("initial")))
+    store.write_pairs(t.posting_skills.withColumn("load_id", F.lit("initial")))
+    return store.postings()
+
+
+def run_log_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The run log written as CSV (header, one file per run) and read back typed."""
+    t = Tables(spark, folder)
+    path = new_scratch_dir(spark, "run-log")
+    sinks.write_run_log(_runs(t), path)
+    return sinks.read_run_log(spark, path)
+
+
+def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The skill-count export written as one CSV and read back typed."""
+    t = Tables(spark, folder)
+    df = RP.skill_counts(t.posting_skills, t.postings)
+    path = new_scratch_dir(spark, "csv-export") + "/skill_counts"
+    sinks.write_csv(df, path)
+    return sinks.read_csv(spark, path, df.schema)
+
+
+def validation_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation blocks appended to the log and read back: one row per block
+    with its verdict line and its number of findings."""
+    t = Tables(spark, folder)
+    store = _store(t, "validation-log")
+    runs = _runs(t)
+    jobs.validate_store(store, runs=runs)
+    jobs.validate_store(store, runs=runs)
+    blocks = sinks.read_text_blocks(spark, store.validation_log_path)
+    return blocks.select(
+        F.regexp_extract("value", r"verdict: (\w+)", 1).alias("verdict"),
+        F.size(F.filter(F.split("value", "\n"), lambda x: x.startswith("["))).alias("findings"))

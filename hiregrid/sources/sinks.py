@@ -122,7 +122,7 @@ def append_text_block(spark: SparkSession, text: str, path: str) -> None:
 
 
 def read_text_blocks(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("wholetext", "true").text(path)
+    return spark.read.text(path, wholetext=True)
 
 
 __all__ = ["ARCHIVE_SCHEMA", "RUN_LOG_SCHEMA", "write_archive", "read_archive", "write_csv",
