@@ -3,7 +3,7 @@
 A weekly run searches a grid of (title, city) combinations and lands the
 result pages of each.  The run's manifest (one row per combination) says
 which combinations failed and the hit count page 1 reported.  Only pages the
-reference API budget would have fetched count: page 1 always, page 2 when
+search API is asked for count: page 1 always, page 2 when
 more than one page of hits was reported, nothing beyond the cap.  A run
 without manifest rows is not complete and is not read.
 
