@@ -85,13 +85,67 @@ def search_text(title: Column, description: Column) -> Column:
     return F.when(t.isNull() & d.isNull(), F.lit(None).cast("string")).otherwise(F.concat_ws(" ", t, d))
 
 
+# Case folding for the literal prefilter: ASCII capitals, plus the four
+# letters whose case mapping lands on an ASCII letter (long s, dotless i,
+# dotted capital I, Kelvin sign).  No other character matches an ASCII
+# letter under case-insensitive Unicode matching.
+FOLD_FROM = "ABCDEFGHIJKLMNOPQRSTUVWXYZ\u017f\u0131\u0130\u212a"
+FOLD_TO = "abcdefghijklmnopqrstuvwxyzsiik"
+
+
+def folded_text(text: Column) -> Column:
+    """``text`` with ASCII letters (and their non-ASCII case variants) in
+    lower case, for the literal prefilter."""
+    return F.translate(text, FOLD_FROM, FOLD_TO)
+
+
+def _ascii_pieces(form: str) -> list[str] | None:
+    pieces = [p.lower() for p in form.split(" ") if p]
+    if not pieces or not all(p.isascii() for p in pieces):
+        return None
+    return pieces
+
+
+def literal_prefilter(folded: Column, forms: tuple[str, ...]) -> Column | None:
+    """A cheap test that is true whenever a form can occur: every space-free
+    piece of some form is a substring of the folded text.  None when a form
+    has non-ASCII characters (no exact cheap test; the regex alone decides)."""
+    tests = []
+    for form in forms:
+        if form is None or not form.strip():
+            continue
+        pieces = _ascii_pieces(form)
+        if pieces is None:
+            return None
+        test = folded.contains(pieces[0])
+        for piece in pieces[1:]:
+            test = test & folded.contains(piece)
+        tests.append(test)
+    if not tests:
+        return None
+    out = tests[0]
+    for t in tests[1:]:
+        out = out | t
+    return out
+
+
+def _occurs(text: Column, folded: Column | None, entry: SkillEntry, pattern: str) -> Column:
+    hit = text.rlike(pattern)
+    if folded is None:
+        return hit
+    pre = literal_prefilter(folded, entry.forms)
+    return hit if pre is None else (pre & hit)
+
+
 def mask_names(entries: list[SkillEntry]) -> list[str]:
     return ["_skill_mask_%d" % i for i in range((len(entries) + BITS_PER_MASK - 1) // BITS_PER_MASK or 1)]
 
 
-def skill_masks(text: Column, entries: list[SkillEntry]) -> list[Column]:
+def skill_masks(text: Column, entries: list[SkillEntry], folded: Column | None = None) -> list[Column]:
     """One BIGINT bit mask per 63 skills: bit j of mask i is set when skill
-    number ``63*i + j`` (in dictionary order) occurs in ``text``."""
+    number ``63*i + j`` (in dictionary order) occurs in ``text``.  With
+    ``folded`` (:func:`folded_text` of the same text) each regex runs only
+    when the literal prefilter passes."""
     masks = []
     for i, name in enumerate(mask_names(entries)):
         expr = F.lit(0).cast("bigint")
@@ -99,7 +153,8 @@ def skill_masks(text: Column, entries: list[SkillEntry]) -> list[Column]:
             pattern = skill_pattern(entry.forms)
             if pattern is None:
                 continue
-            expr = expr + F.when(text.rlike(pattern), F.lit(1 << j)).otherwise(F.lit(0)).cast("bigint")
+            expr = expr + F.when(_occurs(text, folded, entry, pattern), F.lit(1 << j)).otherwise(
+                F.lit(0)).cast("bigint")
         masks.append(expr.alias(name))
     return masks
 
@@ -115,13 +170,14 @@ def masks_to_skills(mask_cols: list[Column], entries: list[SkillEntry]) -> Colum
     return F.array_compact(F.array(*items))
 
 
-def skills_of(text: Column, entries: list[SkillEntry]) -> Column:
+def skills_of(text: Column, entries: list[SkillEntry], prefilter: bool = True) -> Column:
     """Skills whose forms occur in ``text``, in dictionary order, each once."""
+    folded = folded_text(text) if prefilter else None
     items = []
     for entry in entries:
         pattern = skill_pattern(entry.forms)
         if pattern is not None:
-            items.append(F.when(text.rlike(pattern), F.lit(entry.skill)))
+            items.append(F.when(_occurs(text, folded, entry, pattern), F.lit(entry.skill)))
     if not items:
         return F.array().cast("array<string>")
     return F.array_compact(F.array(*items))

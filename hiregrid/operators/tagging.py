@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.skills import (SkillEntry, mask_names, masks_to_skills, search_text,
-                                skill_masks)
+from ..functions.skills import (SkillEntry, folded_text, mask_names, masks_to_skills,
+                                search_text, skill_masks)
 from ..sources.tables import spread_over_cores
 
 ID = "posting_id"
@@ -18,9 +18,15 @@ def search_texts(postings: DataFrame) -> DataFrame:
 
 
 def with_skill_masks(rows: DataFrame, entries: list[SkillEntry]) -> DataFrame:
-    """Add one bit-mask column per 63 skills from each row's search text."""
-    text = search_text(F.col("title"), F.col("description"))
-    return rows.select("*", *skill_masks(text, entries))
+    """Add one bit-mask column per 63 skills from each row's search text.
+
+    The text and its case-folded copy are computed once per row, in their
+    own projection, and each skill's regex runs only when the literal
+    prefilter on the folded copy passes."""
+    texts = rows.withColumn("_text", search_text(F.col("title"), F.col("description")))
+    texts = texts.withColumn("_folded", folded_text(F.col("_text")))
+    masked = texts.select("*", *skill_masks(F.col("_text"), entries, F.col("_folded")))
+    return masked.drop("_text", "_folded")
 
 
 def skills_per_posting(postings: DataFrame, entries: list[SkillEntry],

@@ -63,23 +63,18 @@ def load_runs(store: PostingStore, landed: DataFrame, manifest: DataFrame,
     ``result.run_log`` itself after its own steps."""
     run_ids = _batch_runs(manifest)
     arrivals = A.scan_landed_records(landed, manifest)
-    if archive:
-        # The archive is the batch's materialised input: written once, then
-        # read back (pruned to the batch's runs) instead of scanning and
-        # de-duplicating the landed pages a second time.
-        sinks.write_archive(arrivals, store.archive_path)
-        arrivals = sinks.read_archive(store.spark, store.archive_path).filter(
-            F.col("run_id").isin(run_ids))
     flagged = A.with_posting_fields(A.with_validity(arrivals))
     if "landed_at" in order:
         landed_at = manifest.groupBy("run_id").agg(F.min("landed_at").alias("landed_at"))
         flagged = flagged.join(landed_at, "run_id")
     extra = ["landed_at"] if "landed_at" in order else []
-    # Each record is parsed once, into the staged batch; every later step
-    # reads the staged Parquet, pruned to the columns it needs.
+    # Each record is parsed once, into the staged batch (which keeps the raw
+    # text for the archive); every later step reads the staged Parquet,
+    # pruned to the columns it needs.
     batch = store.stage(flagged.select(
-        *A.SLOT_KEY, *extra, "malformed", *A.POSTING_COLUMNS,
-        F.when(F.col("malformed"), F.col("record")).alias("record")))
+        *A.SLOT_KEY, *extra, "malformed", *A.POSTING_COLUMNS, "record"))
+    if archive:
+        sinks.write_archive(batch, store.archive_path)
     stored = store.postings(exclude_loads=run_ids).select("posting_id")
     if seen_ids is not None:
         stored = stored.unionByName(seen_ids.select("posting_id"))

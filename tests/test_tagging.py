@@ -70,3 +70,24 @@ def test_repeated_posting_rows_are_merged(spark, entries):
                                "posting_id string, title string, description string")
     got = {r["posting_id"]: r["skills"] for r in T.extract_skills(df, entries).collect()}
     assert got == {"1": ["Python", "Tableau"], "2": []}
+
+
+FOLD_CASES = [
+    ("ſql", ["SQL"]),          # long s matches s
+    ("PYTHıN", []),            # dotless i matches i, but 'o' is missing
+    ("pythın", []),
+    ("AWſ", ["AWS"]),
+    ("ҀSQL", []),
+    ("GİT", ["Git"]),          # dotted capital I matches i
+    ("Kafka", ["Kafka"]),  # Kelvin sign matches k
+    ("power bi", ["Power BI"]),
+    ("Power 　BI", ["Power BI"]),
+]
+
+
+@pytest.mark.parametrize("text,expected", CASES + FOLD_CASES)
+def test_prefilter_never_changes_the_answer(spark, entries, text, expected):
+    df = spark.createDataFrame([(text,)], "t string")
+    row = df.select(skills_of(F.col("t"), entries, prefilter=True).alias("a"),
+                    skills_of(F.col("t"), entries, prefilter=False).alias("b")).first()
+    assert row["a"] == row["b"] == expected
