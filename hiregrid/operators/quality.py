@@ -85,58 +85,77 @@ def latest_run_health(runs: DataFrame) -> DataFrame:
     return one.select(status.alias("status"), "malformed", "calls", "warnings")
 
 
-def validation_report(postings: DataFrame, pairs: DataFrame, runs: DataFrame) -> DataFrame:
-    """Four findings (keys, salary order, latest run, table counts) and a
-    verdict that fails only on repeated keys."""
+def validation_facts(postings: DataFrame, pairs: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row with every number the validation needs, each computed once:
+    repeated ids, salary violations, the latest run's counters (NULL when no
+    run is logged) and the table counts."""
     spark: SparkSession = postings.sparkSession
-    dup = duplicate_keys(postings).agg(F.count(F.lit(1)).alias("observed"))
-    sal = salary_violations(postings).agg(F.count(F.lit(1)).alias("observed"))
-    health = latest_run_health(runs)
-    counts = table_counts(postings, pairs)
+    last = latest_run(runs)
+    return spark.range(1).select(
+        duplicate_keys(postings).agg(F.count(F.lit(1))).scalar().alias("duplicate_ids"),
+        salary_violations(postings).agg(F.count(F.lit(1))).scalar().alias("salary_warnings"),
+        last.agg(F.count(F.lit(1))).scalar().alias("runs_logged"),
+        last.agg(F.max("malformed_skipped")).scalar().alias("latest_malformed"),
+        last.agg(F.max("actual_api_calls")).scalar().alias("latest_calls"),
+        last.agg(F.max("pagination_warnings")).scalar().alias("latest_warnings"),
+        postings.agg(F.count(F.lit(1))).scalar().alias("postings"),
+        pairs.agg(F.count(F.lit(1))).scalar().alias("pairs"),
+        pairs.agg(F.countDistinct("skill")).scalar().alias("skills"),
+    )
+
+
+def findings_from_facts(facts: DataFrame) -> DataFrame:
+    """The four findings and the verdict from :func:`validation_facts`."""
+    latest_status = (F.when(F.col("runs_logged") == 0, F.lit("INFO"))
+                     .when(F.col("latest_malformed") > 0, F.lit("WARN")).otherwise(F.lit("PASS")))
     rows = [
-        dup.select(F.lit(1).alias("check_no"), F.lit("duplicate_keys").alias("check_name"),
-                   F.when(F.col("observed") > 0, "FAIL").otherwise("PASS").alias("status"),
-                   "observed",
-                   F.format_string("%d posting ids stored more than once", "observed").alias("detail")),
-        sal.select(F.lit(2).alias("check_no"), F.lit("salary_order").alias("check_name"),
-                   F.when(F.col("observed") > 0, "WARN").otherwise("PASS").alias("status"),
-                   "observed",
-                   F.format_string("%d rows with salary_min > salary_max", "observed").alias("detail")),
-        health.select(F.lit(3).alias("check_no"), F.lit("latest_run").alias("check_name"),
-                      "status", F.col("malformed").alias("observed"),
-                      F.when(F.col("status") == "INFO", F.lit("no runs logged")).otherwise(
-                          F.format_string("malformed %d, api calls %d, pagination warnings %d",
-                                          "malformed", "calls", "warnings")).alias("detail")),
-        counts.select(F.lit(4).alias("check_no"), F.lit("table_counts").alias("check_name"),
-                      F.lit("INFO").alias("status"), F.col("postings").alias("observed"),
-                      F.format_string("postings %d, skill pairs %d, skills %d",
-                                      "postings", "pairs", "skills").alias("detail")),
+        facts.select(F.lit(1).alias("check_no"), F.lit("duplicate_keys").alias("check_name"),
+                     F.when(F.col("duplicate_ids") > 0, "FAIL").otherwise("PASS").alias("status"),
+                     F.col("duplicate_ids").alias("observed"),
+                     F.format_string("%d posting ids stored more than once", "duplicate_ids")
+                     .alias("detail"), F.col("duplicate_ids").alias("_dups")),
+        facts.select(F.lit(2).alias("check_no"), F.lit("salary_order").alias("check_name"),
+                     F.when(F.col("salary_warnings") > 0, "WARN").otherwise("PASS").alias("status"),
+                     F.col("salary_warnings").alias("observed"),
+                     F.format_string("%d rows with salary_min > salary_max", "salary_warnings")
+                     .alias("detail"), F.col("duplicate_ids").alias("_dups")),
+        facts.select(F.lit(3).alias("check_no"), F.lit("latest_run").alias("check_name"),
+                     latest_status.alias("status"), F.col("latest_malformed").alias("observed"),
+                     F.when(F.col("runs_logged") == 0, F.lit("no runs logged")).otherwise(
+                         F.format_string("malformed %d, api calls %d, pagination warnings %d",
+                                         "latest_malformed", "latest_calls", "latest_warnings"))
+                     .alias("detail"), F.col("duplicate_ids").alias("_dups")),
+        facts.select(F.lit(4).alias("check_no"), F.lit("table_counts").alias("check_name"),
+                     F.lit("INFO").alias("status"), F.col("postings").alias("observed"),
+                     F.format_string("postings %d, skill pairs %d, skills %d",
+                                     "postings", "pairs", "skills").alias("detail"),
+                     F.col("duplicate_ids").alias("_dups")),
     ]
     report = rows[0]
     for r in rows[1:]:
         report = report.unionByName(r)
-    # Four rows in one partition: the verdict window is trivially small.
-    any_fail = F.max(F.col("status") == "FAIL").over(Window.partitionBy(F.lit(1)))
-    return (report.withColumn("verdict", F.when(any_fail, "failed").otherwise("passed"))
-            .select(F.col("check_no").cast("int"), "check_name", "status",
-                    F.col("observed").cast("bigint"), "detail", "verdict"))
+    # Only repeated keys fail the validation, so every row carries the count.
+    verdict = F.when(F.col("_dups") > 0, "failed").otherwise("passed")
+    return report.select(F.col("check_no").cast("int"), "check_name", "status",
+                         F.col("observed").cast("bigint"), "detail", verdict.alias("verdict"))
+
+
+def validation_report(postings: DataFrame, pairs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Four findings (keys, salary order, latest run, table counts) and a
+    verdict that fails only on repeated keys."""
+    return findings_from_facts(validation_facts(postings, pairs, runs))
+
+
+def summary_from_facts(facts: DataFrame) -> DataFrame:
+    """The one-row validation summary from :func:`validation_facts`."""
+    verdict = F.when(F.col("duplicate_ids") > 0, "failed").otherwise("passed")
+    return facts.select(verdict.alias("verdict"), "duplicate_ids", "salary_warnings",
+                        "latest_malformed", "postings", "pairs", "skills")
 
 
 def validate_store(postings: DataFrame, pairs: DataFrame, runs: DataFrame) -> DataFrame:
     """One-row summary of the validation: verdict and the observed counts."""
-    spark = postings.sparkSession
-    dup = duplicate_keys(postings).agg(F.count(F.lit(1))).scalar()
-    sal = salary_violations(postings).agg(F.count(F.lit(1))).scalar()
-    health = latest_run_health(runs).select("malformed").scalar()
-    out = spark.range(1).select(
-        dup.alias("duplicate_ids"), sal.alias("salary_warnings"), health.alias("latest_malformed"),
-        postings.agg(F.count(F.lit(1))).scalar().alias("postings"),
-        pairs.agg(F.count(F.lit(1))).scalar().alias("pairs"),
-        pairs.agg(F.countDistinct("skill")).scalar().alias("skills"),
-    )
-    verdict = F.when(F.col("duplicate_ids") > 0, "failed").otherwise("passed")
-    return out.select(verdict.alias("verdict"), "duplicate_ids", "salary_warnings",
-                      "latest_malformed", "postings", "pairs", "skills")
+    return summary_from_facts(validation_facts(postings, pairs, runs))
 
 
 def validate_skill_terms(skill_terms: DataFrame) -> DataFrame:

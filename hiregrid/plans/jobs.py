@@ -27,6 +27,7 @@ from ..operators import quality as QC
 from ..operators import reports as RP
 from ..operators import tagging as T
 from ..sources import sinks
+from ..session import materialize
 from ..sources.store import PostingStore
 
 PULLED_ORDER = A.ARRIVAL_ORDER
@@ -141,17 +142,18 @@ def validate_store(store: PostingStore, runs: DataFrame | None = None,
                    raise_on_failure: bool = False, now: datetime | None = None) -> DataFrame:
     """Run the quality checks, append a timestamped block to the validation
     log and return the one-row summary; optionally raise when it failed.
-    ``runs`` defaults to the store's run log."""
+    ``runs`` defaults to the store's run log.  The checks are computed once,
+    as one row of facts, which feeds the block and the summary."""
     postings, pairs = store.postings(), store.pairs()
     runs = store.run_log() if runs is None else runs
-    findings = QC.validation_report(postings, pairs, runs).orderBy("check_no").collect()
+    facts = materialize(QC.validation_facts(postings, pairs, runs))
+    findings = QC.findings_from_facts(facts).orderBy("check_no").collect()
     when = now or datetime.now(timezone.utc)
     sinks.append_text_block(store.spark, _render_block([r.asDict() for r in findings], when),
                             store.validation_log_path)
-    summary = QC.validate_store(postings, pairs, runs)
     if raise_on_failure and findings and findings[0]["verdict"] == "failed":
         raise ValidationFailed("posting ids are stored more than once")
-    return summary
+    return QC.summary_from_facts(facts)
 
 
 def export_skill_counts(store: PostingStore, single_file: bool = True) -> tuple[str, int]:
