@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import records as R
 from ..session import materialize
-from ..sources.tables import spread_over_cores
+from ..sources.tables import broadcast_if_small, spread_over_cores
 
 PAGE_SIZE = 50
 MAX_PAGES = 2
@@ -66,9 +66,13 @@ def landed_arrivals(landed: DataFrame, manifest: DataFrame,
     arrivals use :func:`scan_landed_records`, while first-wins operators can
     skip that shuffle because exact copies never change a minimum.
     """
-    kept = (with_page_cap(manifest, max_pages)
-            .filter(F.col("kept_pages") > 0)
-            .select("run_id", "combo_idx", "pulled_at", "title_bucket", "city_query", "kept_pages"))
+    # The kept manifest has one row per run and combination; it is broadcast
+    # (after an exact size check) so the raw records are never shuffled to
+    # meet it.
+    kept = broadcast_if_small(
+        with_page_cap(manifest, max_pages)
+        .filter(F.col("kept_pages") > 0)
+        .select("run_id", "combo_idx", "pulled_at", "title_bucket", "city_query", "kept_pages"))
     slots = spread_over_cores(landed.select("run_id", "combo_idx", "page", "pos", "record"))
     return (slots.join(kept, ["run_id", "combo_idx"], "inner")
             .filter((F.col("page") >= 1) & (F.col("page") <= F.col("kept_pages")))

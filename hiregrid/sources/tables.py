@@ -7,6 +7,7 @@ are lazy, so Catalyst prunes columns and pushes filters into each scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import configure
 
@@ -30,6 +31,23 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     return df
 
 
+# Largest side, in rows, shipped to every executor by broadcast_if_small.
+# A manifest row is about a hundred bytes, so this bounds a broadcast to a
+# few hundred megabytes.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The count is exact (one small job), so the broadcast size is proven
+    rather than estimated; a larger side is returned unmarked and joined
+    the ordinary way."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
