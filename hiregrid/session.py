@@ -40,6 +40,9 @@ def build_session(master: str | None = None, app_name: str = "hiregrid",
     if master:
         builder = builder.master(master)
     builder = builder.config("spark.ui.enabled", "false")
+    # Checkpoint files of materialised intermediate results are removed once
+    # nothing refers to them any more.
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     for key, value in RUNTIME_SETTINGS.items():
         builder = builder.config(key, value)
     if shuffle_partitions:

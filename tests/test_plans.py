@@ -28,3 +28,13 @@ def test_first_wins_combines_map_side(spark, sample):
     plan = _plan(Q.insert_if_absent(spark, sample))
     assert "partial_min" in plan
     assert "Window" not in plan
+
+
+def test_landed_records_meet_the_manifest_by_broadcast(spark, sample):
+    plan = _plan(Q.scan_landed_records(spark, sample))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_ranked_top_k_trims_before_the_shuffle(spark, sample):
+    plan = _plan(Q.top_skills_per_city(spark, sample))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
