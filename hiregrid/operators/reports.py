@@ -351,3 +351,20 @@ def skill_pairs_per_run(tagged: DataFrame) -> DataFrame:
     return (per_skill.join(per_run, "run_id")
             .select("run_id", "skill", "postings", "run_postings",
                     (F.col("postings") / F.col("run_postings")).alias("share")))
+
+
+def salary_band_drift(postings: DataFrame) -> DataFrame:
+    """Per title bucket, city and week of first sighting: the quartiles of
+    the upper salary of the postings first seen that week, and the change of
+    the median from the immediately preceding calendar week."""
+    pay = valid_salary("salary_max")
+    weekly = (postings.withColumn("week", week_start(F.col("pulled_at")))
+              .groupBy("title_bucket", "city_query", "week").agg(
+                  _distinct().alias("postings"), F.count(pay).alias("priced"),
+                  F.percentile(pay, F.array(*[F.lit(x) for x in QUARTILES])).alias("_q"))
+              .select("title_bucket", "city_query", "week", "postings", "priced",
+                      F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
+                      F.col("_q")[2].alias("p75")))
+    out = _with_previous_week(weekly, ["title_bucket", "city_query"], ["p50"])
+    return out.select("title_bucket", "city_query", "week", "postings", "priced", "p25", "p50",
+                      "p75", (F.col("p50") - F.col("_prev_p50")).alias("change_p50"))

@@ -591,6 +591,12 @@ def skill_pairs_per_run(spark: SparkSession, folder: str) -> DataFrame:
     return RP.skill_pairs_per_run(tagged)
 
 
+def salary_band_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly upper-salary quartiles of newly seen postings per bucket and
+    city, with the week-on-week change of the median."""
+    return RP.salary_band_drift(Tables(spark, folder).postings)
+
+
 def run_yield(spark: SparkSession, folder: str) -> DataFrame:
     """New postings per API call and the repeat share of each run."""
     return M.run_yield(_runs(Tables(spark, folder)))
