@@ -65,3 +65,14 @@ def repost_groups(postings: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (labels.join(sizes.filter(F.col("size") >= 2), "label")
             .select(ID, F.col("label").alias("group_id"), "size"))
+
+
+def company_repost_rate(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per company (exact text, NULL left out): distinct postings, how many
+    of them fall in repost groups, and that share."""
+    named = postings.filter(F.col("company").isNotNull()).select(ID, "company").distinct()
+    flagged = named.join(groups.select(ID, F.lit(True).alias("_grouped")), ID, "left")
+    return (flagged.groupBy("company").agg(
+        F.countDistinct(ID).alias("postings"),
+        F.countDistinct(F.when(F.col("_grouped"), F.col(ID))).alias("reposted"))
+        .withColumn("rate", F.col("reposted") / F.col("postings")))

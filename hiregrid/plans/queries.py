@@ -591,6 +591,12 @@ def skill_pairs_per_run(spark: SparkSession, folder: str) -> DataFrame:
     return RP.skill_pairs_per_run(tagged)
 
 
+def company_repost_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each company's postings that fall in repost groups."""
+    postings = Tables(spark, folder).postings
+    return G.company_repost_rate(postings, G.repost_groups(postings))
+
+
 def salary_band_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly upper-salary quartiles of newly seen postings per bucket and
     city, with the week-on-week change of the median."""

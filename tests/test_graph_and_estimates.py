@@ -58,6 +58,18 @@ def test_repost_groups_match_union_find(spark, request, folder):
     assert got == _brute_force_groups(postings.collect())
 
 
+def test_company_repost_rate_matches_union_find(spark, odd):
+    postings = read_table(spark, odd, "postings")
+    grouped = _brute_force_groups(postings.collect())
+    want = {}
+    for r in postings.collect():
+        if r["company"] is not None:
+            want.setdefault(r["company"], set()).add(r["posting_id"])
+    got = {r["company"]: (r["postings"], r["reposted"])
+           for r in G.company_repost_rate(postings, G.repost_groups(postings)).collect()}
+    assert got == {c: (len(ids), sum(1 for i in ids if i in grouped)) for c, ids in want.items()}
+
+
 def test_repost_groups_chain(spark):
     # Made-up postings: a chain 1-2 (same url), 2-3 (same company/title/city), 3-4 (url).
     rows = [("1", "https://x/a?s=1", "Acme", "Analyst", "Pune"),
