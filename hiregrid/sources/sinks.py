@@ -7,9 +7,9 @@ run again replaces that run's files and never doubles rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
@@ -84,6 +84,60 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                      "pos", "record")
 
 
+DOCUMENT_ARCHIVE_SCHEMA = StructType([
+    StructField("run_timestamp", StringType()),
+    StructField("combinations", ArrayType(StructType([StructField("title", StringType()),
+                                                      StructField("city", StringType())]))),
+    StructField("results", ArrayType(StringType())),
+])
+
+
+def read_document_archive(spark: SparkSession, path: str, page_size: int = 50):
+    """Arrivals and a manifest from archives written as one JSON document per
+    run: ``run_timestamp``, the ordered search grid ``combinations`` and
+    ``results``, every fetched record in fetch order, tagged with
+    ``_title_bucket`` and ``_city_query``.
+
+    Each record keeps its raw JSON text.  Its combination comes from its
+    tags (an untagged record, such as a null entry, belongs to the
+    combination of the record before it); page and position follow from its
+    place among that combination's records.  The documents hold neither hit
+    counts nor failures, so the manifest marks every combination as live and
+    uses the number of archived records as its count, which keeps every
+    archived page.  Returns ``(arrivals, manifest)``.
+    """
+    docs = spark.read.schema(DOCUMENT_ARCHIVE_SCHEMA).option("multiLine", "true").json(path)
+    runs = docs.select(F.to_timestamp("run_timestamp").alias("pulled_at"), "combinations",
+                       "results").withColumn(
+        "run_id", F.date_format("pulled_at", "yyyyMMdd_HHmmss"))
+    grid = runs.select("run_id", "pulled_at", F.posexplode("combinations").alias("combo_idx", "c"))
+    grid = grid.select("run_id", "pulled_at", F.col("combo_idx").cast("bigint"),
+                       F.col("c.title").alias("title_bucket"), F.col("c.city").alias("city_query"))
+    records = runs.select("run_id", F.posexplode("results").alias("idx", "record"))
+    tagged = records.withColumns({
+        "title_bucket": F.get_json_object("record", "$._title_bucket"),
+        "city_query": F.get_json_object("record", "$._city_query")})
+    located = tagged.join(grid.select("run_id", "combo_idx", "title_bucket", "city_query"),
+                          ["run_id", "title_bucket", "city_query"], "left")
+    # Per run: the records of one weekly search (grid size x page cap).
+    in_run = Window.partitionBy("run_id").orderBy("idx").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    located = located.withColumn("combo_idx", F.last("combo_idx", ignorenulls=True).over(in_run))
+    # Per combination: at most a few pages of records.
+    in_combo = Window.partitionBy("run_id", "combo_idx").orderBy("idx")
+    n = F.row_number().over(in_combo) - 1
+    arrivals = located.filter(F.col("combo_idx").isNotNull()).select(
+        "run_id", "combo_idx", (F.floor(n / page_size) + 1).cast("int").alias("page"),
+        (n % page_size).cast("int").alias("pos"), "record")
+    counts = arrivals.groupBy("run_id", "combo_idx").agg(F.count(F.lit(1)).alias("total_count"))
+    manifest = (grid.join(counts, ["run_id", "combo_idx"], "left")
+                .select("run_id", "pulled_at", "combo_idx", "title_bucket", "city_query",
+                        F.coalesce(F.col("total_count"), F.lit(0).cast("bigint")).alias("total_count"),
+                        F.lit(False).alias("failed"),
+                        F.lit(None).cast("timestamp").alias("landed_at")))
+    return arrivals, manifest
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> int:
     """Overwrite ``path`` with ``df`` as CSV (header, row order kept) and
     return the number of rows written, counted during the write.
@@ -126,4 +180,5 @@ def read_text_blocks(spark: SparkSession, path: str) -> DataFrame:
 
 
 __all__ = ["ARCHIVE_SCHEMA", "RUN_LOG_SCHEMA", "write_archive", "read_archive", "write_csv",
-           "read_csv", "write_run_log", "read_run_log", "append_text_block", "read_text_blocks"]
+           "read_csv", "write_run_log", "read_run_log", "append_text_block", "read_text_blocks",
+           "read_document_archive"]

@@ -51,3 +51,64 @@ def test_run_log_round_trip(spark):
     assert len(back) == 1 and back[0]["run_timestamp"] == at and back[0]["postings_fetched"] == 925
     text = open(glob.glob(path + "/run_id=*/part-*.csv")[0]).read()
     assert "2024-01-08T02:00:00.123456+00:00" in text
+
+
+def test_document_archive_replays_to_the_same_postings(spark):
+    # Made-up weekly runs, archived one JSON document per run, as an older
+    # loader wrote them: the grid in search order and the fetched records
+    # in fetch order, each tagged with the search that found it.
+    import json
+    import os
+    import sys
+
+    sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+    from builders import Landing, dictionary, empty_pairs, empty_postings, record
+    from hiregrid.functions.skills import load_dictionary
+    from hiregrid.plans import jobs
+    from hiregrid.sources.store import PostingStore
+
+    da, ba = "data analyst", "business analyst"
+    runs = {
+        "2024-01-08T02:00:00.000001+00:00": [
+            (da, "Delhi", record("1", "SQL dev", None)), (da, "Delhi", None),
+            (ba, "Pune", record("2", "BA", "Python")), (ba, "Pune", record("1", "BA copy", None))],
+        "2024-01-15T02:00:00.000002+00:00": [
+            (da, "Delhi", record("3", "x", None)), (ba, "Pune", record("2", "again", None))],
+    }
+    folder = tempfile.mkdtemp(prefix="docs-")
+    land = Landing()
+    for i, (stamp, slots) in enumerate(runs.items()):
+        results = []
+        for title, city, rec in slots:
+            if rec is None:
+                results.append(None)
+                continue
+            tagged = json.loads(rec)
+            tagged.update({"_title_bucket": title, "_city_query": city})
+            results.append(tagged)
+        doc = {"run_timestamp": stamp,
+               "combinations": [{"title": t, "city": c} for t in (da, ba)
+                                for c in ("Delhi", "Bangalore", "Mumbai", "Hyderabad", "Pune")],
+               "results": results}
+        with open(os.path.join(folder, f"run_{i}.json"), "w", encoding="utf-8") as fh:
+            json.dump(doc, fh, ensure_ascii=False, indent=2)
+        when = datetime.fromisoformat(stamp).replace(tzinfo=None)
+        land.run(when.strftime("%Y%m%d_%H%M%S"), when,
+                 [(t, c, r if r is not None else None) for t, c, r in slots])
+
+    arrivals, manifest = sinks.read_document_archive(spark, folder)
+    got = sorted((r["run_id"], r["combo_idx"], r["page"], r["pos"]) for r in arrivals.collect())
+    assert got == [("20240108_020000", 0, 1, 0), ("20240108_020000", 0, 1, 1),
+                   ("20240108_020000", 9, 1, 0), ("20240108_020000", 9, 1, 1),
+                   ("20240115_020000", 0, 1, 0), ("20240115_020000", 9, 1, 0)]
+
+    entries = load_dictionary(dictionary(spark, [("SQL", ["SQL"]), ("Python", ["Python"])]))
+    replayed = PostingStore.scratch(spark, "doc-replay", empty_postings(spark), empty_pairs(spark))
+    jobs.rebuild_from_archive(replayed, arrivals, manifest, entries)
+    landed, landed_manifest = land.frames(spark)
+    direct = PostingStore.scratch(spark, "doc-direct", empty_postings(spark), empty_pairs(spark))
+    jobs.load_runs(direct, landed, landed_manifest, entries)
+    cols = ["posting_id", "title", "pulled_at", "title_bucket", "city_query"]
+    assert sorted(map(tuple, replayed.postings().select(*cols).collect())) == \
+        sorted(map(tuple, direct.postings().select(*cols).collect()))
+    assert sorted(map(tuple, replayed.pairs().collect())) == sorted(map(tuple, direct.pairs().collect()))

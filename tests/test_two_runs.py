@@ -167,3 +167,20 @@ def test_run_retried_after_partial_write_converges(spark, tables, monkeypatch):
     assert sorted(map(tuple, broken.postings().collect())) == sorted(map(tuple, clean.postings().collect()))
     assert sorted(map(tuple, broken.pairs().collect())) == sorted(map(tuple, clean.pairs().collect()))
     assert sorted(map(tuple, broken.run_log().collect())) == sorted(map(tuple, clean.run_log().collect()))
+
+
+def test_flat_export_sorts_ids_as_text(spark):
+    at = datetime(2024, 1, 8, 2)
+    rows = [(pid, "t", None, None, None, None, "INR", None, None, None, at, None, None, DA, "Delhi")
+            for pid in ("9", "10", "100")]
+    postings = spark.createDataFrame(rows, empty_postings(spark).schema)
+    flat = RP.postings_flat(postings, empty_pairs(spark)).collect()
+    assert [r["posting_id"] for r in flat] == ["10", "100", "9"]
+
+
+def test_header_only_run_log_gives_info(spark):
+    store = PostingStore.scratch(spark, "no-runs", empty_postings(spark), empty_pairs(spark))
+    health = QC.latest_run_health(store.run_log()).collect()
+    assert [(r["status"], r["malformed"]) for r in health] == [("INFO", None)]
+    summary = jobs.validate_store(store).first()
+    assert summary["verdict"] == "passed" and summary["latest_malformed"] is None
