@@ -36,14 +36,16 @@ def _arrivals(t: Tables) -> DataFrame:
 
 
 def _normalized_all(t: Tables) -> DataFrame:
-    """Normalised valid arrivals of all runs; page copies are harmless to
-    first-wins, so they are not removed here."""
+    """Normalised arrivals of all runs, malformed ones flagged and page
+    copies kept: first-wins is unaffected by copies and drops malformed rows
+    after its aggregate."""
     return A.normalized_arrivals(_landed(t))
 
 
 def latest_run_id(t: Tables) -> str | None:
     """run_id of the run with the greatest pulled_at (a single value)."""
-    row = t.search_requests.select("run_id", "pulled_at").orderBy(F.desc("pulled_at"), F.desc("run_id")).first()
+    row = (t.search_requests.select("run_id", "pulled_at")
+           .orderBy(F.desc("pulled_at"), F.desc("run_id")).first())
     return row["run_id"] if row else None
 
 
