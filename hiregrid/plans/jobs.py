@@ -65,23 +65,21 @@ def load_runs(store: PostingStore, landed: DataFrame, manifest: DataFrame,
     run_ids = _batch_runs(manifest)
     arrivals = A.scan_landed_records(landed, manifest)
     flagged = A.with_posting_fields(A.with_validity(arrivals))
-    if "landed_at" in order:
-        landed_at = manifest.groupBy("run_id").agg(F.min("landed_at").alias("landed_at"))
-        flagged = flagged.join(landed_at, "run_id")
-    extra = ["landed_at"] if "landed_at" in order else []
-    # Each record is parsed once, into the staged batch (which keeps the raw
-    # text for the archive); every later step reads the staged Parquet,
-    # pruned to the columns it needs.
-    batch = store.stage(flagged.select(
-        *A.SLOT_KEY, *extra, "malformed", *A.POSTING_COLUMNS, "record"))
+    # Each record is parsed once, into the store's typed arrivals table
+    # (which keeps the raw text for the archive); every later step reads that
+    # Parquet, pruned to the columns it needs.
+    batch = store.write_arrivals(flagged, run_ids)
     if archive:
         sinks.write_archive(batch, store.archive_path)
     stored = store.postings(exclude_loads=run_ids).select("posting_id")
     if seen_ids is not None:
         stored = stored.unionByName(seen_ids.select("posting_id"))
-    statuses = store.stage(D.classify_arrivals(
-        batch.select(*A.SLOT_KEY, *extra, "pulled_at", "posting_id", "malformed"), stored, order)
-        .select(*A.SLOT_KEY, "posting_id", "status"))
+    flags = batch.select(*A.SLOT_KEY, "pulled_at", "posting_id", "malformed")
+    if "landed_at" in order:
+        landed_at = manifest.groupBy("run_id").agg(F.min("landed_at").alias("landed_at"))
+        flags = flags.join(landed_at, "run_id")
+    statuses = store.stage(D.classify_arrivals(flags, stored, order)
+                           .select(*A.SLOT_KEY, "posting_id", "status"))
 
     (batch.filter(F.col("malformed")).select(*A.SLOT_KEY, "pulled_at", "record")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -7,6 +7,8 @@ Layout under ``root``:
 * ``run_log/run_id=<run>/``         the run's log row (CSV with header)
 * ``archive/run_id=<run>/``         every fetched record (JSON Lines)
 * ``quarantine/run_id=<run>/``      rejected records
+* ``arrivals/run_id=<run>/``        every arrival of the run, parsed: slot, query
+                                    tags, malformed flag, posting columns, raw text
 * ``staging/<batch>/``              a materialised batch between steps
 * ``validation_log/``               appended validation blocks (text)
 
@@ -23,7 +25,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType,
+                               StructField, StructType, TimestampType)
 
 from ..operators.arrivals import POSTING_COLUMNS
 from ..session import new_scratch_dir
@@ -33,6 +36,11 @@ _TYPES = {"salary_min": DoubleType(), "salary_max": DoubleType(), "pulled_at": T
 POSTINGS_SCHEMA = StructType([StructField(c, _TYPES.get(c, StringType()))
                               for c in [*POSTING_COLUMNS, "load_id"]])
 PAIRS_SCHEMA = StructType([StructField(c, StringType()) for c in ("posting_id", "skill", "load_id")])
+ARRIVALS_SCHEMA = StructType(
+    [StructField("combo_idx", LongType()), StructField("page", IntegerType()),
+     StructField("pos", IntegerType()), StructField("malformed", BooleanType())]
+    + [StructField(c, _TYPES.get(c, StringType())) for c in POSTING_COLUMNS]
+    + [StructField("record", StringType()), StructField("run_id", StringType())])
 STATE_SCHEMA = StructType([StructField("key", StringType()), StructField("value", StringType())])
 
 
@@ -48,6 +56,8 @@ class PostingStore:
         for path, schema in ((self.postings_path, POSTINGS_SCHEMA), (self.pairs_path, PAIRS_SCHEMA)):
             spark.createDataFrame([], schema).write.mode("append").partitionBy("load_id").parquet(path)
         spark.createDataFrame([], STATE_SCHEMA).write.mode("append").parquet(self.state_path)
+        spark.createDataFrame([], ARRIVALS_SCHEMA).write.mode("append").partitionBy(
+            "run_id").parquet(self.arrivals_path)
         (spark.createDataFrame([], sinks.RUN_LOG_SCHEMA).write.mode("append").partitionBy("run_id")
          .options(**sinks.CSV_OPTIONS).csv(self.run_log_path))
 
@@ -62,6 +72,7 @@ class PostingStore:
     pairs_path = property(lambda self: f"{self.root}/posting_skills")
     run_log_path = property(lambda self: f"{self.root}/run_log")
     archive_path = property(lambda self: f"{self.root}/archive")
+    arrivals_path = property(lambda self: f"{self.root}/arrivals")
     quarantine_path = property(lambda self: f"{self.root}/quarantine")
     validation_log_path = property(lambda self: f"{self.root}/validation_log")
     exports_path = property(lambda self: f"{self.root}/exports")
@@ -140,6 +151,19 @@ class PostingStore:
          .partitionBy("load_id").parquet(self.postings_path))
         self.base_postings = None
 
+    def write_arrivals(self, rows: DataFrame, run_ids: list[str]) -> DataFrame:
+        """Replace the typed arrivals of the runs in ``rows`` and return
+        them read back (the batch every later step of a load reads)."""
+        cols = [f.name for f in ARRIVALS_SCHEMA.fields]
+        (rows.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_id").parquet(self.arrivals_path))
+        return self.arrivals().filter(F.col("run_id").isin(run_ids))
+
+    def arrivals(self) -> DataFrame:
+        """Every loaded run's arrivals, parsed once at load time: analyses
+        over the store read these typed columns instead of the raw JSON."""
+        return self.spark.read.schema(ARRIVALS_SCHEMA).parquet(self.arrivals_path)
+
     def stage(self, df: DataFrame) -> DataFrame:
         """Materialise ``df`` as a Parquet table in the store and read it
         back: lineage is cut and later steps see one fixed batch even while
