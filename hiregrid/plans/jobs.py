@@ -114,9 +114,10 @@ def ingest_run(store: PostingStore, landed: DataFrame, manifest: DataFrame,
 def rebuild_from_archive(store: PostingStore, archive: DataFrame, manifest: DataFrame,
                          entries: list[SkillEntry]) -> LoadResult:
     """Rebuild postings and pairs from the archived arrivals of every run, in
-    run order, ignoring whatever the store held."""
-    store.base_postings = None
-    store.base_pairs = None
+    run order: both tables (and any base tables under them) are replaced."""
+    spark = store.spark
+    store.replace_postings(spark.createDataFrame([], store.postings().schema))
+    store.replace_pairs(spark.createDataFrame([], "posting_id string, skill string"))
     landed = archive.select("run_id", "combo_idx", "page", "pos", "record")
     return load_runs(store, landed, manifest, entries, archive=False)
 

@@ -99,7 +99,7 @@ class PostingStore:
         if exclude_loads:
             added = added.filter(~F.col("load_id").isin(exclude_loads))
         added = added.select(*POSTING_COLUMNS)
-        if self.base_postings is not None:
+        if self.base_postings is not None and self._state().get("postings_replaced") != "true":
             return self.base_postings.select(*POSTING_COLUMNS).unionByName(added)
         return added
 
@@ -149,7 +149,7 @@ class PostingStore:
         staged = self.stage(rows.select(*POSTING_COLUMNS))
         (staged.withColumn("load_id", F.lit(load_id)).write.mode("overwrite")
          .partitionBy("load_id").parquet(self.postings_path))
-        self.base_postings = None
+        self._set_state("postings_replaced", "true")
 
     def write_arrivals(self, rows: DataFrame, run_ids: list[str]) -> DataFrame:
         """Replace the typed arrivals of the runs in ``rows`` and return

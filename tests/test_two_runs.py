@@ -184,3 +184,18 @@ def test_header_only_run_log_gives_info(spark):
     assert [(r["status"], r["malformed"]) for r in health] == [("INFO", None)]
     summary = jobs.validate_store(store).first()
     assert summary["verdict"] == "passed" and summary["latest_malformed"] is None
+
+
+def test_rebuild_replaces_everything_the_store_held(spark, tables):
+    landed, manifest, entries = tables
+    stale = spark.createDataFrame([("99", "old", None, None, None, None, "INR", None, None, None,
+                                    A_AT, None, None, DA, "Delhi")], empty_postings(spark).schema)
+    store = PostingStore.scratch(spark, "rebuild", stale,
+                                 spark.createDataFrame([("99", "SQL")], "posting_id string, skill string"))
+    store.write_postings(stale.withColumn("load_id", F.lit("manual")))
+    archive = A.scan_landed_records(landed, manifest)
+    jobs.rebuild_from_archive(store, archive, manifest, entries)
+    assert sorted(r["posting_id"] for r in store.postings().collect()) == ["1", "2", "3", "4"]
+    assert "99" not in {r["posting_id"] for r in store.pairs().collect()}
+    reopened = PostingStore(spark, store.root, stale, None)
+    assert sorted(r["posting_id"] for r in reopened.postings().collect()) == ["1", "2", "3", "4"]
