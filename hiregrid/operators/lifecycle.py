@@ -3,8 +3,8 @@ copies that insert-only loading discards, and rejected records.
 
 All of these work on arrivals, where one featured posting can recur in every
 run and city.  Per-posting figures are grouped aggregates (combined
-map-side); comparisons with the first copy join on posting_id with adaptive
-skew-join splitting, so a hot id is spread over several tasks.
+map-side); comparisons with the first copy join on posting_id with hot ids
+split off and broadcast, so a hot id never lands in one task.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import records as R
 from .arrivals import ARRIVAL_ORDER, SLOT_KEY
+from .skew import join_splitting_hot_keys
 
 ID = "posting_id"
 MICROS_PER_DAY = 86_400_000_000
@@ -51,14 +52,16 @@ def discarded_copy_changes(normalized: DataFrame) -> DataFrame:
 
     ``normalized`` holds one row per arrival slot.  The first copy is found
     by a grouped minimum; later copies are compared with it by a join on
-    posting_id, which adaptive execution splits when one id is hot.
+    posting_id that handles hot ids (a featured posting in every run and
+    city) by broadcast and the rest by a shuffle.
     """
     first_cols = [*SLOT_KEY, *COMPARED]
-    firsts = (normalized.groupBy(ID)
-              .agg(F.min(F.struct(*[F.col(c) for c in ARRIVAL_ORDER],
-                                  *[F.col(c) for c in COMPARED])).alias("_w"))
-              .select(ID, *[F.col("_w").getField(c).alias("_w_" + c) for c in first_cols]))
-    joined = normalized.join(firsts, ID)
+    per_id = normalized.groupBy(ID).agg(
+        F.min(F.struct(*[F.col(c) for c in ARRIVAL_ORDER],
+                       *[F.col(c) for c in COMPARED])).alias("_w"),
+        F.count(F.lit(1)).alias("n"))
+    firsts = per_id.select(ID, *[F.col("_w").getField(c).alias("_w_" + c) for c in first_cols])
+    joined = join_splitting_hot_keys(normalized, firsts, ID, per_id.select(ID, "n"))
     is_first = F.lit(True)
     for c in SLOT_KEY:
         is_first = is_first & (F.col(c) == F.col("_w_" + c))
