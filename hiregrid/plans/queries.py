@@ -550,7 +550,8 @@ def refresh_dashboard_datasets(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- streaming ----------------------------------------------------------------------------------
 
-def _incremental(spark: SparkSession, folder: str, label: str) -> S.IncrementalLoad:
+def _incremental(spark: SparkSession, folder: str, label: str, feed: bool = False,
+                 export: bool = False) -> S.IncrementalLoad:
     t = Tables(spark, folder)
     store = _store(t, label)
     schema = t.search_requests.schema
@@ -558,7 +559,7 @@ def _incremental(spark: SparkSession, folder: str, label: str) -> S.IncrementalL
                                   base_path=folder)
     checkpoint = new_scratch_dir(spark, label + "-checkpoint")
     return S.run_incremental(store, t.landed_records, manifests, load_dictionary(t.skill_terms),
-                             checkpoint)
+                             checkpoint, feed=feed, export=export)
 
 
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -568,7 +569,7 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_skill_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The skill-count export as kept current by the recurring load."""
-    return _incremental(spark, folder, "stream-skill-counts").skill_counts()
+    return _incremental(spark, folder, "stream-skill-counts", export=True).skill_counts()
 
 
 def streaming_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -578,7 +579,7 @@ def streaming_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_new_postings(spark: SparkSession, folder: str) -> DataFrame:
     """The feed of newly seen postings with their skills."""
-    return _incremental(spark, folder, "stream-feed").feed()
+    return _incremental(spark, folder, "stream-feed", feed=True).feed()
 
 
 # -- further reports ------------------------------------------------------------------------

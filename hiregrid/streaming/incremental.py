@@ -39,6 +39,8 @@ SKILL_COUNT_SCHEMA = StructType([
 class IncrementalLoad:
     store: PostingStore
     checkpoint: str
+    feed_enabled: bool = True
+    export_enabled: bool = True
 
     @property
     def feed_path(self) -> str:
@@ -79,20 +81,25 @@ def apply_batch(load: IncrementalLoad, landed: DataFrame, entries: list[SkillEnt
     manifest = batch.filter(F.col("run_id").isin(todo))
     result = jobs.load_runs(load.store, landed.filter(F.col("run_id").isin(todo)), manifest,
                             entries, order=jobs.LANDING_ORDER, write_log=False)
-    added = load.store.postings_of(result.run_ids, with_load=True)
-    feed = T.row_skills(added.withColumnRenamed("load_id", "run_id"), entries)
-    (feed.select(*FEED_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(load.feed_path))
-    jobs.export_skill_counts(load.store)
+    if load.feed_enabled:
+        added = load.store.postings_of(result.run_ids, with_load=True)
+        feed = T.row_skills(added.withColumnRenamed("load_id", "run_id"), entries)
+        (feed.select(*FEED_COLUMNS).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(load.feed_path))
+    if load.export_enabled:
+        jobs.export_skill_counts(load.store)
     # Logged last: a run counts as done only when all of its outputs exist.
     load.store.write_run_log(result.run_log)
     return todo
 
 
 def run_incremental(store: PostingStore, landed: DataFrame, manifests: DataFrame,
-                    entries: list[SkillEntry], checkpoint: str) -> IncrementalLoad:
-    """Process every manifest available now, then stop (a scheduled trigger)."""
-    load = IncrementalLoad(store, checkpoint)
+                    entries: list[SkillEntry], checkpoint: str, feed: bool = True,
+                    export: bool = True) -> IncrementalLoad:
+    """Process every manifest available now, then stop (a scheduled trigger).
+    ``feed`` and ``export`` switch the new-postings feed and the skill-count
+    export on or off; postings, pairs and the run log are always written."""
+    load = IncrementalLoad(store, checkpoint, feed, export)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         apply_batch(load, landed, entries, batch)
