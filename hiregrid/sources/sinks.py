@@ -119,7 +119,9 @@ def read_document_archive(spark: SparkSession, path: str, page_size: int = 50):
         "city_query": F.get_json_object("record", "$._city_query")})
     located = tagged.join(grid.select("run_id", "combo_idx", "title_bucket", "city_query"),
                           ["run_id", "title_bucket", "city_query"], "left")
-    # Per run: the records of one weekly search (grid size x page cap).
+    # Per run: the records of one weekly search (grid size x page cap).  A
+    # multi-line JSON document is read by one task in any case, so ordering
+    # a run's records in one window adds no imbalance of its own.
     in_run = Window.partitionBy("run_id").orderBy("idx").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     located = located.withColumn("combo_idx", F.last("combo_idx", ignorenulls=True).over(in_run))
