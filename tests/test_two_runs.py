@@ -199,3 +199,22 @@ def test_rebuild_replaces_everything_the_store_held(spark, tables):
     assert "99" not in {r["posting_id"] for r in store.pairs().collect()}
     reopened = PostingStore(spark, store.root, stale, None)
     assert sorted(r["posting_id"] for r in reopened.postings().collect()) == ["1", "2", "3", "4"]
+
+
+def test_written_exports_keep_their_order(spark, tables):
+    import csv
+    import glob
+    landed, manifest, entries = tables
+    store = PostingStore.scratch(spark, "exports", empty_postings(spark), empty_pairs(spark))
+    jobs.load_runs(store, landed, manifest, entries)
+    path, rows = jobs.export_postings_flat(store)
+    assert rows == 4
+    (part,) = glob.glob(path + "/part-*.csv")
+    with open(part, newline="", encoding="utf-8") as fh:
+        lines = list(csv.DictReader(fh))
+    assert [r["posting_id"] for r in lines] == ["4", "1", "2", "3"]
+    assert [r["skills"] for r in lines] == ["Power BI|SQL", "Power BI|Python|SQL", "", "Excel|SQL"]
+    path, rows = jobs.export_skill_counts(store)
+    (part,) = glob.glob(path + "/part-*.csv")
+    with open(part, newline="", encoding="utf-8") as fh:
+        assert [r["skill"] for r in csv.DictReader(fh)] == ["SQL", "Power BI", "Excel", "Python"]
