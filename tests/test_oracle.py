@@ -12,9 +12,16 @@ from oracle_compare import compare
 NAMES = oracle.available()
 
 
+def _no_python(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_sample_matches_statement(spark, sample, name):
-    compare(getattr(Q, name)(spark, sample), oracle.statement(name), sample)
+    df = getattr(Q, name)(spark, sample)
+    compare(df, oracle.statement(name), sample)
+    _no_python(df)
 
 
 @pytest.mark.parametrize("name", NAMES)
