@@ -2,11 +2,12 @@
 validating and exporting.
 
 ``load_runs`` is the one loading routine.  It applies a set of complete runs
-to the store as one batch: archive the fetched records, classify every
-arrival against the store and earlier arrivals in the batch, materialise the
-classified batch, then write quarantine, postings, skill pairs and the run
-log, each as a replacement of the batch runs' partitions.  Applying runs one
-by one in some order and applying them together with that order as the
+to the store as one batch: parse every fetched record once into the store's
+typed arrivals table, archive the records from it, classify every arrival
+against the store and earlier arrivals in the batch (materialised as a
+status table), then write quarantine, postings, skill pairs and, last, the
+run log, each as a replacement of the batch runs' partitions.  Applying runs
+one by one in some order and applying them together with that order as the
 arrival priority give the same tables, so the weekly run, the catch-up of
 several runs, the rebuild and the streaming load all share it.
 """
