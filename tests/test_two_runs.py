@@ -218,3 +218,30 @@ def test_written_exports_keep_their_order(spark, tables):
     (part,) = glob.glob(path + "/part-*.csv")
     with open(part, newline="", encoding="utf-8") as fh:
         assert [r["skill"] for r in csv.DictReader(fh)] == ["SQL", "Power BI", "Excel", "Python"]
+
+
+def test_retag_backfill_replaces_stored_pairs(spark, tables):
+    landed, manifest, entries = tables
+    # Made-up stored pairs from an older dictionary, one of them an orphan.
+    old_pairs = spark.createDataFrame([("1", "Hadoop"), ("77", "SQL")], "posting_id string, skill string")
+    store = PostingStore.scratch(spark, "retag", empty_postings(spark), old_pairs)
+    jobs.load_runs(store, landed, manifest, entries)
+    assert ("77", "SQL") in {tuple(r) for r in store.pairs().collect()}
+    jobs.retag_backfill(store, entries)
+    expected = {("1", "SQL"), ("1", "Python"), ("1", "Power BI"), ("3", "Excel"), ("3", "SQL"),
+                ("4", "Power BI"), ("4", "SQL")}
+    assert {tuple(r) for r in store.pairs().collect()} == expected
+    reopened = PostingStore(spark, store.root, empty_postings(spark), old_pairs)
+    assert {tuple(r) for r in reopened.pairs().collect()} == expected
+
+
+def test_failed_validation_is_signalled(spark, tables):
+    landed, manifest, entries = tables
+    twice = A.normalize_postings(A.scan_landed_records(landed, manifest)).select(*A.POSTING_COLUMNS)
+    store = PostingStore.scratch(spark, "dups", twice, empty_pairs(spark))
+    with pytest.raises(jobs.ValidationFailed):
+        jobs.validate_store(store, raise_on_failure=True)
+    from hiregrid.sources import sinks
+    blocks = sinks.read_text_blocks(spark, store.validation_log_path).collect()
+    assert len(blocks) == 1 and "verdict: failed" in blocks[0]["value"]
+    assert "[FAIL] 1. duplicate_keys" in blocks[0]["value"]
