@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import records as R
 from ..session import materialize
-from ..sources.tables import broadcast_if_small, spread_over_cores
+from ..sources.tables import BROADCAST_MAX_ROWS, broadcast_if_small, spread_over_cores
 
 PAGE_SIZE = 50
 MAX_PAGES = 2
@@ -79,10 +79,34 @@ def landed_arrivals(landed: DataFrame, manifest: DataFrame,
             .select(*ARRIVAL_COLUMNS))
 
 
+def drop_copies(rows: DataFrame, key: list[str] = SLOT_KEY,
+                max_copied_keys: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """One row per ``key``, where rows equal in ``key`` are copies.
+
+    Copies are rare (a page landed twice), so the keys are counted first on
+    the key columns alone, which the scan reads without the record text.
+    When at most ``max_copied_keys`` keys have copies, the other rows pass
+    through without any shuffle (an anti join against the broadcast copied
+    keys) and only the copied rows are de-duplicated; otherwise every row is
+    de-duplicated by a shuffle on the key.
+    """
+    copied = (rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+              .filter(F.col("_n") > 1).select(*key))
+    n = copied.limit(max_copied_keys + 1).count()
+    if n == 0:
+        return rows
+    if n > max_copied_keys:
+        return rows.dropDuplicates(key)
+    copied = F.broadcast(copied)
+    unique = rows.join(copied, key, "left_anti")
+    once = rows.join(copied, key, "left_semi").dropDuplicates(key)
+    return unique.unionByName(once).select(*rows.columns)
+
+
 def scan_landed_records(landed: DataFrame, manifest: DataFrame,
                         max_pages: int = MAX_PAGES) -> DataFrame:
     """One row per arrival (run_id, combo_idx, page, pos), copies removed."""
-    return landed_arrivals(landed, manifest, max_pages).dropDuplicates(SLOT_KEY)
+    return drop_copies(landed_arrivals(landed, manifest, max_pages))
 
 
 # Fields read from a record, with their JSON paths.
@@ -214,5 +238,5 @@ def normalize_postings(arrivals: DataFrame) -> DataFrame:
     ``arrivals`` may hold page copies: records are parsed where they are
     read and copies are removed on the normalised columns, which are smaller
     than the raw JSON; malformed rows are dropped after that."""
-    return (normalized_arrivals(arrivals).dropDuplicates(SLOT_KEY)
+    return (drop_copies(normalized_arrivals(arrivals))
             .filter(~F.col("malformed")).select(*SLOT_KEY, *POSTING_COLUMNS))

@@ -96,3 +96,13 @@ def test_scan_keeps_only_counted_pages_once(spark):
     landed, manifest = land.frames(spark)
     got = sorted((r["combo_idx"], r["page"]) for r in A.scan_landed_records(landed, manifest).collect())
     assert got == [(0, 1), (1, 2)]
+
+
+def test_drop_copies_in_every_regime(spark):
+    rows = [("r", 0, 1, p, f"rec{p}") for p in range(20)]
+    base = spark.createDataFrame(rows, "run_id string, combo_idx bigint, page int, pos int, record string")
+    copies = spark.createDataFrame(rows[:5], base.schema)
+    for df, limit in ((base, 100), (base.unionByName(copies), 100), (base.unionByName(copies), 2)):
+        out = A.drop_copies(df, max_copied_keys=limit)
+        assert out.columns == df.columns
+        assert sorted(map(tuple, out.collect())) == sorted(rows)
