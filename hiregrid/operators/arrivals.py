@@ -85,6 +85,8 @@ def drop_copies(rows: DataFrame, key: list[str] = SLOT_KEY,
 
     Copies are rare (a page landed twice), so the keys are counted first on
     the key columns alone, which the scan reads without the record text.
+    Use it on rows that are cheap to read twice (a scan, not a parse): the
+    input is evaluated once for the count and once for the rows.
     When at most ``max_copied_keys`` keys have copies, the other rows pass
     through without any shuffle (an anti join against the broadcast copied
     keys) and only the copied rows are de-duplicated; otherwise every row is
@@ -238,5 +240,7 @@ def normalize_postings(arrivals: DataFrame) -> DataFrame:
     ``arrivals`` may hold page copies: records are parsed where they are
     read and copies are removed on the normalised columns, which are smaller
     than the raw JSON; malformed rows are dropped after that."""
-    return (drop_copies(normalized_arrivals(arrivals))
+    # One shuffle of the parsed rows: splitting off the few copies here
+    # would evaluate, and parse, the input once per branch.
+    return (normalized_arrivals(arrivals).dropDuplicates(SLOT_KEY)
             .filter(~F.col("malformed")).select(*SLOT_KEY, *POSTING_COLUMNS))

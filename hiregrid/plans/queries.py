@@ -23,7 +23,7 @@ from ..operators import quality as QC
 from ..operators import reconcile as RC
 from ..operators import reports as RP
 from ..operators import tagging as T
-from ..session import new_scratch_dir
+from ..session import materialize, new_scratch_dir
 from ..sources import sinks
 from ..sources.store import PostingStore
 from ..sources.tables import Tables, table_path
@@ -417,7 +417,9 @@ def cross_bucket_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def discarded_copy_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Later copies whose pay or text differ from the first copy."""
-    return L.discarded_copy_changes(A.normalize_postings(_landed(Tables(spark, folder))))
+    # Read three times by the hot-id split join, so parsed once and kept.
+    normalized = materialize(A.normalize_postings(_landed(Tables(spark, folder))))
+    return L.discarded_copy_changes(normalized)
 
 
 def salary_change_detection(spark: SparkSession, folder: str) -> DataFrame:
