@@ -368,3 +368,23 @@ def salary_band_drift(postings: DataFrame) -> DataFrame:
     out = _with_previous_week(weekly, ["title_bucket", "city_query"], ["p50"])
     return out.select("title_bucket", "city_query", "week", "postings", "priced", "p25", "p50",
                       "p75", (F.col("p50") - F.col("_prev_p50")).alias("change_p50"))
+
+
+# Company size bands by distinct postings: (name, lowest count) in ascending order.
+COMPANY_SIZE_BANDS = [("small", 1), ("medium", 10), ("large", 100)]
+
+
+def skill_demand_by_company_size(pairs: DataFrame, postings: DataFrame,
+                                 bands: list[tuple[str, int]] = COMPANY_SIZE_BANDS) -> DataFrame:
+    """Distinct postings and hiring companies per company size band and
+    skill; a company's band comes from its distinct postings (NULL company
+    left out)."""
+    named = postings.filter(F.col("company").isNotNull())
+    sizes = named.groupBy("company").agg(_distinct().alias("_size"))
+    band = F.lit(None).cast("string")
+    for name, low in bands:
+        band = F.when(F.col("_size") >= low, F.lit(name)).otherwise(band)
+    banded = sizes.select("company", band.alias("size_band"))
+    rows = skill_rows(pairs, named, "company").join(banded, "company")
+    return rows.groupBy("size_band", "skill").agg(
+        _distinct().alias("postings"), F.countDistinct("company").alias("companies"))

@@ -602,6 +602,12 @@ def company_repost_rate(spark: SparkSession, folder: str) -> DataFrame:
     return G.company_repost_rate(postings, G.repost_groups(postings))
 
 
+def skill_demand_by_company_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Skill demand split by the size of the hiring company."""
+    t = Tables(spark, folder)
+    return RP.skill_demand_by_company_size(t.posting_skills, t.postings)
+
+
 def salary_band_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly upper-salary quartiles of newly seen postings per bucket and
     city, with the week-on-week change of the median."""
