@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, quality, search, toxicity
+from . import bpe, jaccard_join, quality, search, toxicity
 from .tables import read
 
 
@@ -49,3 +49,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     highest inner product, on components in 256ths."""
     vectors = read(spark, folder, "embeddings").select("vec_id", search.whole(F.col("embedding"), 256).alias("vector"))
     return search.top_k(vectors, F.col("id") % 50 == 0)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles agree to four fifths."""
+    return jaccard_join.near_duplicates(read(spark, folder, "documents"))
