@@ -1,11 +1,11 @@
-"""Connected components of postings linked by shared keys.
+"""Connected components, and groups of postings linked by shared keys.
 
-Two postings are linked when they share a link key.  Components are found by
-min-label propagation over the bipartite (posting, key) graph: every round,
-each key takes the least label of its postings and each posting the least
-label of its keys.  The loop stops only when no label changes, so results
-are exact whatever the component shapes.  Labels are checkpointed each round
-to keep lineage short; hot keys are grouped with map-side combining.
+``component_labels`` alternates two steps over the links: every node hands its
+larger neighbours to the least node it knows, then every node hands its
+smaller neighbours to the least of them.  Links shorten each time, so even a
+long chain ends as a star around its least node after few rounds, however
+large the component.  The loop ends when nothing changes.  Each round is
+checkpointed; hot nodes are combined before shuffling and split in joins.
 """
 
 from __future__ import annotations
@@ -13,11 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root, materialize
+from ..session import materialize
 
 ID = "posting_id"
 WHITESPACE_EDGES = r"^[\s\p{Z}\x1c-\x1f\x85]+|[\s\p{Z}\x1c-\x1f\x85]+$"
-SAFETY_ROUNDS = 100000
 
 
 def _clean(c: str):
@@ -37,34 +36,36 @@ def repost_link_keys(postings: DataFrame) -> DataFrame:
             .filter(F.col("key").isNotNull()).distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(posting_id, label) where label is the least posting_id of the
-    component; ``edges`` are (posting_id, key) rows."""
-    checkpoint_root(nodes.sparkSession)
-    labels = nodes.select(ID).distinct().withColumn("label", F.col(ID)).checkpoint()
-    for _ in range(SAFETY_ROUNDS):
-        key_min = (edges.join(labels, ID).groupBy("key").agg(F.min("label").alias("_kl")))
-        offered = (edges.join(key_min, "key").groupBy(ID).agg(F.min("_kl").alias("_nl")))
-        updated = (labels.join(offered, ID, "left")
-                   .select(ID, F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label")))
-                           .alias("label"),
-                           (F.col("_nl") < F.col("label")).alias("_moved"))
-                   .checkpoint())
-        moved = updated.filter(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError("label propagation did not converge")
+def component_labels(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, label) for every node of ``links`` (columns ``a`` and ``b``)
+    that is linked with another one; ``label`` is the component's least node."""
+    edges = materialize(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("label"))
+                        .filter("node != label").distinct())
+    seen = None
+    while True:
+        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "label"))).first()
+        if state == seen or state[0] == 0:
+            return edges
+        seen = state
+        both = edges.union(edges.select("label", "node"))
+        least = both.groupBy("node").agg(F.least(F.min("label"), F.first("node")).alias("_least"))
+        far = (both.join(least, "node").filter("label > node")
+               .select(F.col("label").alias("node"), F.col("_least").alias("label")).distinct())
+        least = far.groupBy("node").agg(F.min("label").alias("_least"))
+        near = far.join(least, "node")
+        edges = materialize(near.select("node", F.col("_least").alias("label"))
+                            .union(near.filter("label != _least").select("label", "_least")).distinct())
 
 
 def repost_groups(postings: DataFrame) -> DataFrame:
     """Posting ids in components of two or more, with the component's least
     id as group_id and its size."""
-    edges = materialize(repost_link_keys(postings))
-    labels = connected_components(edges, edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (labels.join(sizes.filter(F.col("size") >= 2), "label")
-            .select(ID, F.col("label").alias("group_id"), "size"))
+    keyed = materialize(repost_link_keys(postings))
+    hubs = keyed.groupBy("key").agg(F.min(ID).alias("_hub"))
+    labels = component_labels(keyed.join(hubs, "key"), ID, "_hub")
+    members = labels.union(labels.select("label", "label").distinct())
+    sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return members.join(sizes, "label").select(F.col("node").alias(ID), F.col("label").alias("group_id"), "size")
 
 
 def company_repost_rate(postings: DataFrame, groups: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ execution for skewed keys.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -56,20 +57,23 @@ def build_session(master: str | None = None, app_name: str = "hiregrid",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job scratch tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir`` (or the
-    context's checkpoint directory).  Only when neither is set, as in local
-    tests, a private folder is created and registered as the checkpoint dir.
+    This is the folder named by ``spark.checkpoint.dir`` (or the context's
+    checkpoint directory).  Where neither is set, a local session gets a
+    private folder; on a cluster, whose executors could not reach such a
+    folder, that is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hiregrid-"))
-        root = spark.sparkContext.getCheckpointDir()
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not context.master.startswith("local[") and context.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="hiregrid-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and return a DataFrame
     reading it back: later steps reuse the result instead of recomputing it
     (and its lineage is cut, so a lost executor costs no recomputation)."""
@@ -78,9 +82,26 @@ def materialize(df):
 
 
 def new_scratch_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, never reused folder under the checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A fresh, never reused path under the checkpoint root for one job run;
+    whoever writes there first creates the folder."""
+    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def staged(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``df`` as a Parquet table in a fresh scratch folder, which is deleted
+    at the end.  Unlike a checkpoint it is compressed, and reads take only
+    the columns they need.  Whatever is built on it must be materialised
+    inside the block."""
+    path = new_scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    try:
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        delete_folder(df.sparkSession, path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
