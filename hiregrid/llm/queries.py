@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, jaccard_join, quality, search, toxicity
+from . import bpe, jaccard_join, line_dedup, mixing, quality, search, toxicity
 from .tables import read
 
 
@@ -54,3 +54,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles agree to four fifths."""
     return jaccard_join.near_duplicates(read(spark, folder, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document, freed of passages that an earlier one holds as well."""
+    return line_dedup.remove_repeated_passages(read(spark, folder, "documents"))
+
+
+def documents_in_target_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """A sample of the documents with flatter shares of sources, languages and topics."""
+    docs = read(spark, folder, "documents")
+    text = F.col("text")
+    return (mixing.sample(docs.withColumns({"topic": mixing.topic(text), "tokens": mixing.tokens(text)}))
+            .select("doc_id", "source", "lang", "topic", "tokens", "probability"))
