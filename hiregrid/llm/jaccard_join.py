@@ -2,7 +2,9 @@
 
 The join is exact.  Two sets that are similar enough must share one of the
 first shingles of each, in any order common to all sets; frequent shingles
-come last in that order.  The sets that share such a shingle form a tile, and
+come last in that order.  Looking a little further, they must share several;
+sets that share fewer with all others together drop out early, as most texts
+with a common passage do.  The sets that share a first shingle form a tile, and
 tiles are banded by set size, since similar sets have similar sizes.  Every
 set carries a bitmap as wide as its band asks for, in which each shingle flips
 one bit: the bits in which two bitmaps differ bound their overlap from above,
@@ -39,6 +41,9 @@ TILE_ROWS = 4096
 FREQUENT_ONE_IN = 1000
 COUNTED_SHINGLES = 1 << 22
 SMALL_TILE = 8
+# So many more leading shingles are looked at, and must be shared: one in this
+# many of the set.
+MORE_ONE_IN = 10
 
 
 def shingle_sets(texts: list[bytes], size: int = WORDS) -> Iterator[np.ndarray]:
@@ -112,47 +117,53 @@ def _count_frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _leading(frequent: np.ndarray, percent: int):
-    """The first shingles of each set, of which similar sets share one."""
+    """The leading shingles of each set.  Similar sets share one of those that
+    are ``early``, and a number in proportion to their size of all."""
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shingles, owners = [], []
+            shingles, owners, early = [], [], []
             for key, stored in zip(*(c.to_pylist() for c in batch.columns)):
                 s = np.frombuffer(stored, np.uint64)
-                count = len(s) + (-percent * len(s)) // 100 + 1
+                spare = len(s) + (-percent * len(s)) // 100
+                count = spare + max(1, len(s) // MORE_ONE_IN)
                 if len(frequent):
                     at = np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)
                     common = frequent[at] == s
                     s = np.concatenate([s[~common], s[common]])
                 shingles.append(s[:count])
                 owners.append(np.full(count, key))
+                early.append(np.arange(count) <= spare)
             if shingles:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)),
-                                                  pa.array(np.concatenate(owners))], ["shingle", "set_id"])
+                                                  pa.array(np.concatenate(owners)),
+                                                  pa.array(np.concatenate(early))], ["shingle", "set_id", "early"])
     return lead
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of sorted (shingle, set) rows, those whose shingle has another set."""
-    last, sent = None, False  # the row before the batch, and whether it has gone out
+    last: list = []  # the row before the batch
+    sent = False  # whether it has gone out
     for batch in batches:
         if not batch.num_rows:
             continue
-        shingle, owner = (c.to_numpy() for c in batch.columns)
-        if last is not None:
-            shingle, owner = np.r_[last[0], shingle], np.r_[last[1], owner]
+        shingle, owner, early = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        if last:
+            shingle, owner, early = (np.r_[x, y] for x, y in zip(last, (shingle, owner, early)))
         new = np.r_[True, (shingle[1:] != shingle[:-1]) | (owner[1:] != owner[:-1])]
-        shingle, owner = shingle[new], owner[new]
+        shingle, owner, early = shingle[new], owner[new], early[new]
         same = shingle[1:] == shingle[:-1]
         found = np.r_[False, same] | np.r_[same, False]
         before, sent = sent, bool(found[-1]) or (sent and len(found) == 1)
         found[0] &= not before
-        last = shingle[-1], owner[-1]
-        yield pa.RecordBatch.from_arrays([pa.array(shingle[found]), pa.array(owner[found])], ["shingle", "set_id"])
+        last = [shingle[-1], owner[-1], early[-1]]
+        yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (shingle, owner, early)], batch.schema.names)
 
 
 def _pairs(percent: int, across: bool):
     """Pairs of a tile's rows that may be similar.  ``across``: all those of
     different groups; else, in large tiles, each row with its best leader."""
+
     def similar(n: np.ndarray, m: np.ndarray, differ: np.ndarray) -> np.ndarray:
         return (100 + percent) * (n + m - differ.astype(np.int64)) >= 2 * percent * (n + m)
 
@@ -219,7 +230,7 @@ def _pairs(percent: int, across: bool):
     return tiles
 
 
-def _similar_pairs(tiles: DataFrame, across: bool, percent: int) -> DataFrame:
+def _similar_pairs(tiles: DataFrame, bitmaps: DataFrame, across: bool, percent: int) -> DataFrame:
     """Distinct pairs (a, b) from the tiles.  A large tile is cut into parts:
     for groups, every part also gets the tile's first row, so that near copies
     meet in it; across groups, every two parts meet."""
@@ -236,8 +247,8 @@ def _similar_pairs(tiles: DataFrame, across: bool, percent: int) -> DataFrame:
         meets = F.when(F.col("first.set_id") == F.col("set_id"),
                        F.transform(every, lambda x: F.struct(x.alias("x"), x.alias("y")))).otherwise(own)
     rows = (rows.withColumn("meet", F.explode(meets))
-            .select("band", F.xxhash64("band", "shingle", "meet").alias("tile"), "set_id", "n", "bits", "group", "part",
-                    (F.col("meet.x") != F.col("meet.y")).alias("crossed")))
+            .select("band", F.xxhash64("band", "shingle", "meet").alias("tile"), "set_id", "n", "group", "part",
+                    (F.col("meet.x") != F.col("meet.y")).alias("crossed")).join(bitmaps, "set_id"))
     return (rows.repartition("band", "tile").sortWithinPartitions("band", "tile", "n", "set_id")
             .mapInPandas(_pairs(percent, across), "a bigint, b bigint").distinct())
 
@@ -280,21 +291,26 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                     .filter(F.col("times") * FREQUENT_ONE_IN > total).select("shingle").toPandas())
         frequent = np.sort(frequent["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
         shared = materialize(sets.select("set_id", "shingles")
-                             .mapInArrow(_leading(frequent, percent), "shingle bigint, set_id bigint")
+                             .mapInArrow(_leading(frequent, percent), "shingle bigint, set_id bigint, early boolean")
                              .repartition("shingle").sortWithinPartitions("shingle", "set_id")
-                             .mapInArrow(_shared, "shingle bigint, set_id bigint"))
-        marked = (sets.select("set_id", "n", "bits").join(shared.select("set_id").distinct(), "set_id", "left_semi")
-                  .dropDuplicates(["set_id"]))
+                             .mapInArrow(_shared, "shingle bigint, set_id bigint, early boolean"))
+        needed = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / MORE_ONE_IN))
+        marked = materialize(sets.select("set_id", "n", "bits")
+                             .join(shared.groupBy("set_id").agg(F.count("*").alias("common")), "set_id")
+                             .filter(F.col("common") >= needed).select("set_id", "n", "bits").dropDuplicates(["set_id"]))
+        bitmaps = marked.select("set_id", "bits")
         # A band holds the sets whose size has that many binary digits, and of
         # the next larger ones those that may be similar to one of them.
         digits = F.length(F.bin("n"))
         below = F.col("n") * percent <= 100 * (F.expr("shiftleft(1L, length(bin(n)) - 1)") - 1)
-        tiles = (shared.join(marked, "set_id")
+        tiles = (shared.filter("early").select("shingle", "set_id").join(marked.select("set_id", "n"), "set_id")
                  .withColumn("band", F.explode(F.when(below, F.array(digits, digits - 1)).otherwise(F.array(digits)))))
-        near = _linked(_similar_pairs(tiles.withColumn("group", F.col("set_id")), False, percent), sets, percent)
+        single = tiles.withColumn("group", F.col("set_id"))
+        near = _linked(_similar_pairs(single, bitmaps, False, percent), sets, percent)
         groups = component_labels(near, "a", "b").withColumnsRenamed({"node": "set_id", "label": "_group"})
-        grouped = (tiles.join(groups, "set_id", "left").withColumn("group", F.coalesce("_group", "set_id")).drop("_group"))
-        rest = _linked(_similar_pairs(grouped, True, percent), sets, percent)
+        grouped = (tiles.join(groups, "set_id", "left")
+                   .withColumn("group", F.coalesce("_group", "set_id")).drop("_group"))
+        rest = _linked(_similar_pairs(grouped, bitmaps, True, percent), sets, percent)
         labels = component_labels(near.union(rest), "a", "b").withColumnsRenamed({"node": "set_id", "label": "_label"})
         found = materialize(all_sets.select("doc_id", "n", "set_id").join(labels, "set_id", "left")
                             .withColumn("_label", F.coalesce("_label", "set_id")))
