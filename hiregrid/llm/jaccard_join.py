@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import component_labels
 from ..session import materialize, staged
+from ..sources.tables import broadcast_if_small
 from .words import in_buffers, mix, split_words, window_hashes
 
 WORDS = 5
@@ -41,6 +42,7 @@ TILE_ROWS = 4096
 FREQUENT_ONE_IN = 1000
 COUNTED_SHINGLES = 1 << 22
 SMALL_TILE = 8
+NAMED_SETS = 1_000_000
 # So many more leading shingles are looked at, and must be shared: one in this
 # many of the set.
 MORE_ONE_IN = 10
@@ -267,7 +269,9 @@ def _overlap(left: str, right: str) -> Column:
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar, by exact comparison."""
     pairs = materialize(pairs)
-    named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    # Few sets are in a pair; while their ids are few enough to send to every
+    # task, no other set has to be shuffled.
+    named = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), NAMED_SETS)
     chosen = materialize(sets.select("set_id", "n", "shingles").join(named, "set_id", "left_semi")
                          .dropDuplicates(["set_id"]))
     left, right = (chosen.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"s_{x}"))
