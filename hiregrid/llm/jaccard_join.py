@@ -33,6 +33,8 @@ from ..session import materialize, staged
 from ..sources.tables import broadcast_if_small
 from .words import in_buffers, mix, split_words, window_hashes
 
+# A shingle is a hash of 48 bits.
+SPARED_BITS = np.uint64(16)
 WORDS = 5
 PERCENT = 80
 # Rows of a tile that are compared in one task; larger tiles are cut up.
@@ -56,9 +58,20 @@ def shingle_sets(texts: list[bytes], size: int = WORDS) -> Iterator[np.ndarray]:
         values, _ = words.windows(size)
         for first, stop in zip(words.first[:-1], words.first[1:]):
             if stop - first >= size:
-                yield np.unique(values[first:stop - size + 1])
+                yield np.unique(values[first:stop - size + 1] >> SPARED_BITS)
             else:
-                yield window_hashes(words.hashes[first:stop], stop - first) if stop > first else values[:0]
+                yield window_hashes(words.hashes[first:stop], stop - first) >> SPARED_BITS if stop > first else values[:0]
+
+
+def pack(shingles: np.ndarray) -> bytes:
+    """Six bytes for each shingle."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpack(stored: bytes) -> np.ndarray:
+    wide = np.zeros((len(stored) // 6, 8), dtype=np.uint8)
+    wide[:, :6] = np.frombuffer(stored, np.uint8).reshape(-1, 6)
+    return wide.view("<u8")[:, 0]
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
@@ -89,7 +102,7 @@ def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen.add(set_id)
             sizes.append(len(s))
             ids.append(set_id)
-            stored.append(s.tobytes() if new else None)
+            stored.append(pack(s) if new else None)
             bits.append(bitmap(s) if new else None)
         yield pa.RecordBatch.from_arrays(
             [keys.cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
@@ -109,7 +122,7 @@ def _count_frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for batch in batches:
         for s in batch["shingles"]:
-            held.append(np.frombuffer(s, np.uint64))
+            held.append(unpack(s))
             size += len(held[-1])
         if size > COUNTED_SHINGLES:
             yield counted()
@@ -125,7 +138,7 @@ def _leading(frequent: np.ndarray, percent: int):
         for batch in batches:
             shingles, owners, early = [], [], []
             for key, stored in zip(*(c.to_pylist() for c in batch.columns)):
-                s = np.frombuffer(stored, np.uint64)
+                s = unpack(stored)
                 spare = len(s) + (-percent * len(s)) // 100
                 count = spare + max(1, len(s) // MORE_ONE_IN)
                 if len(frequent):
@@ -260,7 +273,7 @@ def _overlap(left: str, right: str) -> Column:
 
     @F.arrow_udf("bigint")
     def count_batch(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), True))
+        return pa.array([len(np.intersect1d(unpack(a), unpack(b), True))
                          for a, b in zip(left.to_pylist(), right.to_pylist())], pa.int64())
 
     return count_batch(left, right)
