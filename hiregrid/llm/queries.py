@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, jaccard_join, line_dedup, mixing, quality, search, toxicity
+from . import bpe, jaccard_join, line_dedup, mixing, quality, search, secret_scan, spans, toxicity
 from .tables import read
 
 
@@ -67,3 +67,13 @@ def documents_in_target_mix(spark: SparkSession, folder: str) -> DataFrame:
     text = F.col("text")
     return (mixing.sample(docs.withColumns({"topic": mixing.topic(text), "tokens": mixing.tokens(text)}))
             .select("doc_id", "source", "lang", "topic", "tokens", "probability"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the known forms, a digest of their
+    positions, and all positions."""
+    found = secret_scan.find_secrets(read(spark, folder, "documents").select("doc_id", "text"))
+    known, kinds = F.col("known"), secret_scan.KINDS
+    return found.select("doc_id", *(spans.count(known, kind).alias(f"n_{kind}") for kind in kinds[:3]),
+                        F.sha2(spans.joined(known, kinds), 256).alias("base_sha256"),
+                        spans.joined(F.col("secrets"), kinds).alias("spans"))
