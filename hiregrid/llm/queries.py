@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, jaccard_join, line_dedup, mixing, quality, search, secret_scan, spans, toxicity
+from . import bpe, jaccard_join, line_dedup, mixing, pii, quality, search, secret_scan, spans, toxicity
 from .tables import read
 
 
@@ -77,3 +77,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *(spans.count(known, kind).alias(f"n_{kind}") for kind in kinds[:3]),
                         F.sha2(spans.joined(known, kinds), 256).alias("base_sha256"),
                         spans.joined(F.col("secrets"), kinds).alias("spans"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of the checked kinds, a digest
+    of their positions, and all positions."""
+    found = pii.find_personal_data(read(spark, folder, "documents").select("doc_id", "text"))
+    checked, kinds = F.col("checked"), pii.KINDS
+    return found.select("doc_id", *(spans.count(checked, kind).alias(f"n_{kind}") for kind in kinds[:4]),
+                        F.sha2(spans.joined(checked, kinds), 256).alias("base_sha256"),
+                        spans.joined(F.col("personal"), kinds).alias("spans"))
