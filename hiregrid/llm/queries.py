@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, jaccard_join, line_dedup, mixing, pii, quality, search, secret_scan, spans, toxicity
+from . import bpe, chat, jaccard_join, line_dedup, mixing, pii, quality, search, secret_scan, spans, toxicity
 from .tables import read
 
 
@@ -87,3 +87,15 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *(spans.count(checked, kind).alias(f"n_{kind}") for kind in kinds[:4]),
                         F.sha2(spans.joined(checked, kinds), 256).alias("base_sha256"),
                         spans.joined(F.col("personal"), kinds).alias("spans"))
+
+
+def conversation_texts(conversations: DataFrame) -> DataFrame:
+    """Every conversation formatted for training.  All columns are read back
+    from the formatted text: its turns and the text that a model learns."""
+    made = chat.format_conversations(chat.in_sequence(conversations))
+    turns, learned = chat.turns(F.col("formatted")), chat.learned_text(F.col("formatted"), F.col("learned"))
+    lines = F.array_join(F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return made.select(F.col("tree").alias("conv_id"), F.size(turns).cast("bigint").alias("n_turns"),
+                       F.sha2(lines, 256).alias("turns_sha256"), F.length(learned).cast("bigint").alias("loss_chars"),
+                       F.sha2(learned, 256).alias("loss_sha256"),
+                       F.length("formatted").cast("bigint").alias("formatted_chars"))
