@@ -5,7 +5,9 @@ A rolling hash over the hashes of neighbouring lines decides where a chunk
 ends, so the chunks of a passage are the same wherever it stands.  Chunks seen
 before (in the order of doc_id and position) are compared byte by byte with
 their first copy.  Neighbouring repeats are joined, and those of several lines
-and at least ``LEAST_WORDS`` words are taken out; the first copy stays.
+and at least ``LEAST_WORDS`` words are taken out; the first copy stays.  A
+line or two at either end of a passage may stay too, as part of a chunk with
+its neighbours.
 
 Rows with a null doc_id or text stay as they are.  Rows that are equal in
 doc_id and text count as one document.
