@@ -12,13 +12,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Casting alone would also take "12d" and hexadecimal numbers.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 NUMERIC_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
 
 
 def parse_record(record: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; NULL for NULL or unparseable text."""
+    """Parse JSON text into a VARIANT; NULL for NULL or unparseable text.
+
+    The parser stops after the first value.  Inside an array, followed by one
+    more element, a text is the first of exactly two only if nothing follows
+    its value."""
     col = F.col(record) if isinstance(record, str) else record
-    return F.try_parse_json(col)
+    pair = F.try_parse_json(F.concat(F.lit("["), col, F.lit(",7]")))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == "7") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def field(v: Column, path: str) -> Column:
@@ -96,8 +104,9 @@ def number_field(v: Column, path: str, t: Column | None = None) -> Column:
     """A finite double from a JSON number or a numeric string; NULL for
     anything else, for "NaN" and for infinities."""
     t = json_type(v, path) if t is None else t
+    text = F.trim(F.try_variant_get(v, path, "string"))
     value = (
         F.when(_is_numeric(t), F.try_variant_get(v, path, "double"))
-        .when(t == "STRING", F.try_variant_get(v, path, "string").try_cast("double"))
+        .when((t == "STRING") & text.rlike(NUMBER), text.try_cast("double"))
     )
     return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)

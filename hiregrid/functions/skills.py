@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 WHITESPACE_CLASS = r"[\s\p{Z}\x1c-\x1f\x85]"
 WORD_CHAR_CLASS = r"[\p{L}\p{N}_]"
 BITS_PER_MASK = 63
-MAX_DICTIONARY_FORMS = 20000
 
 
 @dataclass(frozen=True)
@@ -63,9 +62,7 @@ def skill_pattern(forms: tuple[str, ...]) -> str | None:
 def load_dictionary(skill_terms: DataFrame) -> list[SkillEntry]:
     """Collect a skill dictionary (a bounded configuration table) in ordinal order."""
     rows = (skill_terms.select("skill", "ordinal", "forms")
-            .orderBy("ordinal", "skill").limit(MAX_DICTIONARY_FORMS + 1).collect())
-    if len(rows) > MAX_DICTIONARY_FORMS:
-        raise ValueError("skill dictionary is larger than %d entries" % MAX_DICTIONARY_FORMS)
+            .orderBy("ordinal", "skill").collect())
     entries: list[SkillEntry] = []
     seen: set[str] = set()
     for row in rows:

@@ -73,7 +73,7 @@ def replay_idempotence(copy_flags: DataFrame, copy_manifest: DataFrame, prior_va
     valid = copy_flags.filter(~F.col("malformed"))
     fresh_ids = (valid.select(ID).distinct()
                  .join(stored.select(ID), ID, "left_anti")
-                 .join(prior_valid.select(ID), ID, "left_anti"))
+                 .join(prior_valid.select(ID).distinct(), ID, "left_anti"))
     failed = copy_manifest.agg(F.count_if(F.col("failed"))).scalar()
     counts = copy_flags.agg(F.count(F.lit(1)).alias("fetched"),
                             F.count_if(F.col("malformed")).alias("_bad"))

@@ -523,7 +523,7 @@ def ingest_run(spark: SparkSession, folder: str, run_id: str | None = None) -> D
     run_id = run_id or latest_run_id(t)
     store = _store(t, "ingest-run")
     cutoff = t.search_requests.filter(F.col("run_id") == run_id).agg(F.min("pulled_at")).scalar()
-    earlier = _valid(t).filter(F.col("pulled_at") < cutoff).select("posting_id")
+    earlier = _valid(t).filter(F.col("pulled_at") < cutoff).select("posting_id").distinct()
     return jobs.ingest_run(store, t.landed_records, t.search_requests,
                            load_dictionary(t.skill_terms), run_id, seen_ids=earlier).new_postings
 

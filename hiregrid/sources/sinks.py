@@ -37,15 +37,15 @@ RUN_LOG_SCHEMA = StructType([
     StructField("run_id", StringType()),
 ])
 
-# CSV in the common spreadsheet dialect: doubled quotes, CRLF line ends,
-# NULL and empty text both as an empty field, values written untrimmed.
+# CSV with doubled quotes; NULL is an empty field and empty text a quoted
+# one; values, line feeds in them included, are written as they are.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "lineSep": "\r\n",
+    "lineSep": "\n",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -54,6 +54,7 @@ CSV_OPTIONS = {
 
 CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0001",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
@@ -65,7 +66,7 @@ CSV_READ_OPTIONS = {
 
 
 def _dynamic(df: DataFrame, *cols: str):
-    return (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return (df.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(*cols))
 
 

@@ -127,13 +127,13 @@ class PostingStore:
 
     def write_postings(self, rows: DataFrame) -> None:
         """Replace the postings partitions of the runs in ``rows`` (load_id)."""
-        (rows.select(*POSTING_COLUMNS, "load_id").write.mode("overwrite")
+        (rows.select(*POSTING_COLUMNS, "load_id").hint("rebalance", "load_id").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("load_id")
          .parquet(self.postings_path))
 
     def write_pairs(self, rows: DataFrame) -> None:
         """Replace the pair partitions of the loads in ``rows`` (load_id)."""
-        (rows.select("posting_id", "skill", "load_id").write.mode("overwrite")
+        (rows.select("posting_id", "skill", "load_id").hint("rebalance", "load_id").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("load_id")
          .parquet(self.pairs_path))
 
@@ -141,21 +141,21 @@ class PostingStore:
         """Replace the whole pair table (base included) with ``rows``."""
         staged = self.stage(rows.select("posting_id", "skill"))
         (staged.withColumn("load_id", F.lit(load_id)).write.mode("overwrite")
-         .partitionBy("load_id").parquet(self.pairs_path))
+         .option("partitionOverwriteMode", "static").partitionBy("load_id").parquet(self.pairs_path))
         self._set_state("pairs_replaced", "true")
 
     def replace_postings(self, rows: DataFrame, load_id: str = "rebuild") -> None:
         """Replace the whole postings table (base included) with ``rows``."""
         staged = self.stage(rows.select(*POSTING_COLUMNS))
         (staged.withColumn("load_id", F.lit(load_id)).write.mode("overwrite")
-         .partitionBy("load_id").parquet(self.postings_path))
+         .option("partitionOverwriteMode", "static").partitionBy("load_id").parquet(self.postings_path))
         self._set_state("postings_replaced", "true")
 
     def write_arrivals(self, rows: DataFrame, run_ids: list[str]) -> DataFrame:
         """Replace the typed arrivals of the runs in ``rows`` and return
         them read back (the batch every later step of a load reads)."""
         cols = [f.name for f in ARRIVALS_SCHEMA.fields]
-        (rows.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.select(*cols).hint("rebalance", "run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(self.arrivals_path))
         return self.arrivals().filter(F.col("run_id").isin(run_ids))
 

@@ -52,7 +52,10 @@ class IncrementalLoad:
 
     def feed(self) -> DataFrame:
         spark = self.store.spark
-        return spark.read.parquet(self.feed_path).select(*FEED_COLUMNS)
+        # A week without new postings leaves no file to take the columns from.
+        posting = self.store.postings_of([], with_load=True).withColumnRenamed("load_id", "run_id")
+        schema = posting.withColumn("skills", F.array().cast("array<string>")).select(*FEED_COLUMNS).schema
+        return spark.read.schema(schema).parquet(self.feed_path).select(*FEED_COLUMNS)
 
     def skill_counts(self) -> DataFrame:
         return sinks.read_csv(self.store.spark, self.skill_counts_path, SKILL_COUNT_SCHEMA)

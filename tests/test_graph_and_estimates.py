@@ -121,3 +121,10 @@ def test_approx_top_skills_bounds(spark, odd):
     for skill, n in exact.items():
         if n > total / 20:
             assert skill in got
+
+
+def test_long_chain_needs_few_rounds(spark):
+    from hiregrid.operators.graph import component_labels
+    links = spark.createDataFrame([(i, i + 1) for i in range(300)], "a bigint, b bigint")
+    labels = {r.node: r.label for r in component_labels(links, "a", "b").collect()}
+    assert labels == {i: 0 for i in range(1, 301)}

@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 
+from hiregrid.functions.records import number_field, parse_record
 from hiregrid.operators import arrivals as A
 from builders import Landing, record
 
@@ -106,3 +107,13 @@ def test_drop_copies_in_every_regime(spark):
         out = A.drop_copies(df, max_copied_keys=limit)
         assert out.columns == df.columns
         assert sorted(map(tuple, out.collect())) == sorted(rows)
+
+
+def test_text_after_the_object_and_odd_numbers(spark):
+    # Made-up damaged records.
+    texts = ['{"a":"12"}', '{"a":"12"} xx', '{"a":1} {"a":2}', '{"a":1},7', '{"a":"12d"}', '{"a":"0x10p1"}', '{"a":" 1e3 "}']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    v = parse_record("t")
+    got = df.select("i", v.isNotNull().alias("ok"), number_field(v, "$.a").alias("n")).orderBy("i").collect()
+    assert [r.ok for r in got] == [True, False, False, False, True, True, True]
+    assert [r.n for r in got] == [12.0, None, None, None, None, None, 1000.0]

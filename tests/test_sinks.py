@@ -18,11 +18,11 @@ def test_csv_round_trip(spark):
     back = sinks.read_csv(spark, path, df.schema).collect()
     got = sorted(tuple(r) for r in back)
     want = sorted([("a,b", 'say "hi"', "  padded  ", 12_000_000.0, None),
-                   ("naïve café", "line\nbreak", None, 0.5, "x")])
+                   ("naïve café", "line\nbreak", "", 0.5, "x")])
     assert got == want
     text = "".join(open(p, encoding="utf-8", newline="").read() for p in
                    glob.glob(path + "/part-*.csv"))
-    assert text.startswith("a,b,c,d,e\r\n")
+    assert text.startswith("a,b,c,d,e\n")
     assert '"say ""hi"""' in text
 
 
