@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import records as R
 from ..session import materialize
-from ..sources.tables import BROADCAST_MAX_ROWS, broadcast_if_small, spread_over_cores
+from ..sources.tables import BROADCAST_MAX_ROWS, broadcast_if_small
 
 PAGE_SIZE = 50
 MAX_PAGES = 2
@@ -73,7 +73,7 @@ def landed_arrivals(landed: DataFrame, manifest: DataFrame,
         with_page_cap(manifest, max_pages)
         .filter(F.col("kept_pages") > 0)
         .select("run_id", "combo_idx", "pulled_at", "title_bucket", "city_query", "kept_pages"))
-    slots = spread_over_cores(landed.select("run_id", "combo_idx", "page", "pos", "record"))
+    slots = landed.select("run_id", "combo_idx", "page", "pos", "record")
     return (slots.join(kept, ["run_id", "combo_idx"], "inner")
             .filter((F.col("page") >= 1) & (F.col("page") <= F.col("kept_pages")))
             .select(*ARRIVAL_COLUMNS))

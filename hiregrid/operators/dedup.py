@@ -61,11 +61,19 @@ def new_postings(normalized: DataFrame, stored: DataFrame,
     return winners.join(stored.select(ID), ID, "left_anti")
 
 
-def insert_if_absent(stored: DataFrame, normalized: DataFrame) -> DataFrame:
-    """The postings table after appending ids not yet stored; stored rows,
-    repeats included, are unchanged."""
-    added = new_postings(normalized, stored).select(*POSTING_COLUMNS)
-    return stored.select(*POSTING_COLUMNS).unionByName(added)
+def insert_if_absent(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The postings table after appending ``added``, the postings not yet
+    stored; stored rows, repeats included, are unchanged."""
+    return stored.select(*POSTING_COLUMNS).unionByName(added.select(*POSTING_COLUMNS))
+
+
+def new_slots(flags: DataFrame, stored: DataFrame, order: list[str] = ARRIVAL_ORDER,
+              keep: tuple[str, ...] = ()) -> DataFrame:
+    """The arrivals that an insert-only load adds, as :func:`new_postings`
+    finds them, from narrow columns alone: posting_id, ``order``, the slot
+    key and ``keep``.  No text is sorted or shuffled."""
+    winners = first_by(flags.filter(~F.col("malformed")), order, [*SLOT_KEY, *keep])
+    return winners.join(stored.select(ID), ID, "left_anti")
 
 
 def classify_arrivals(flags: DataFrame, stored: DataFrame,
@@ -76,11 +84,8 @@ def classify_arrivals(flags: DataFrame, stored: DataFrame,
     malformed.  An arrival is new when it is the first valid arrival of an
     id that is not stored.  Returns the input columns plus ``status``.
     """
-    valid = flags.filter(~F.col("malformed"))
-    winners = first_by(valid, order, SLOT_KEY)
-    new_slots = (winners.join(stored.select(ID), ID, "left_anti")
-                 .select(*SLOT_KEY, F.lit(True).alias("_is_new")))
-    labelled = flags.join(new_slots, SLOT_KEY, "left")
+    added = new_slots(flags, stored, order).select(*SLOT_KEY, F.lit(True).alias("_is_new"))
+    labelled = flags.join(added, SLOT_KEY, "left")
     status = (F.when(F.col("malformed"), F.lit("malformed"))
               .when(F.col("_is_new"), F.lit("new"))
               .otherwise(F.lit("duplicate")))

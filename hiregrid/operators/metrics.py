@@ -54,6 +54,14 @@ def run_metrics(combos: DataFrame) -> DataFrame:
     )
 
 
+def run_health(manifest: DataFrame, flags: DataFrame) -> DataFrame:
+    """Per run the counters that a health check needs.  They do not depend on
+    other runs, so ``manifest`` and ``flags`` may hold one run alone."""
+    labelled = flags.withColumn("status", F.when(F.col("malformed"), F.lit("malformed")))
+    return run_metrics(combo_metrics(manifest, labelled)).select(
+        "run_id", "run_timestamp", "malformed_skipped", "actual_api_calls", "pagination_warnings")
+
+
 def truncation_gap(manifest: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Hits left unfetched by the page cap, for live truncated-sized searches."""
     fetched = arrivals.groupBy("run_id", "combo_idx").agg(F.count(F.lit(1)).alias("fetched"))

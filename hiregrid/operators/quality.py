@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .metrics import RUN_LOG_COLUMNS
+
 ID = "posting_id"
 SAMPLE_SIZE = 10
 
@@ -63,17 +65,19 @@ def table_counts(postings: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _last(runs: DataFrame) -> DataFrame:
+    return runs.orderBy(F.desc("run_timestamp"), F.desc("run_id")).limit(1)
+
+
 def latest_run(runs: DataFrame) -> DataFrame:
     """The run-log row with the greatest run_timestamp (no row without runs)."""
-    from .metrics import RUN_LOG_COLUMNS
-    return runs.orderBy(F.desc("run_timestamp"), F.desc("run_id")).limit(1).select(
-        "run_id", *RUN_LOG_COLUMNS)
+    return _last(runs).select("run_id", *RUN_LOG_COLUMNS)
 
 
 def latest_run_health(runs: DataFrame) -> DataFrame:
     """Exactly one finding: WARN when the latest run skipped malformed
     records, PASS otherwise, INFO when there is no run."""
-    last = latest_run(runs)
+    last = _last(runs)
     one = last.agg(
         F.count(F.lit(1)).alias("_runs"),
         F.max("malformed_skipped").alias("malformed"),
@@ -90,7 +94,7 @@ def validation_facts(postings: DataFrame, pairs: DataFrame, runs: DataFrame) ->
     repeated ids, salary violations, the latest run's counters (NULL when no
     run is logged) and the table counts."""
     spark: SparkSession = postings.sparkSession
-    last = latest_run(runs)
+    last = _last(runs)
     return spark.range(1).select(
         duplicate_keys(postings).agg(F.count(F.lit(1))).scalar().alias("duplicate_ids"),
         salary_violations(postings).agg(F.count(F.lit(1))).scalar().alias("salary_warnings"),
@@ -153,11 +157,6 @@ def summary_from_facts(facts: DataFrame) -> DataFrame:
                         "latest_malformed", "postings", "pairs", "skills")
 
 
-def validate_store(postings: DataFrame, pairs: DataFrame, runs: DataFrame) -> DataFrame:
-    """One-row summary of the validation: verdict and the observed counts."""
-    return summary_from_facts(validation_facts(postings, pairs, runs))
-
-
 def validate_skill_terms(skill_terms: DataFrame) -> DataFrame:
     """Problems of a skill dictionary: no forms, blank forms, a form listed
     twice for one skill, a form shared by several skills (case ignored)."""

@@ -6,22 +6,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .dedup import new_postings
-
 ID = "posting_id"
 
 
-def dedup_reconciliation(stored: DataFrame, normalized: DataFrame, valid: DataFrame,
+def dedup_reconciliation(stored: DataFrame, added: DataFrame, valid: DataFrame,
                          runs: DataFrame) -> DataFrame:
     """Per run in pulled_at order: table size before and after, logged new
     inserts, whether they balance, and what a second application would add.
 
-    Table sizes come from the insert-only load itself (which run's arrival
-    won each added id); ``new_inserts`` comes from the run log's
+    Table sizes come from the insert-only load itself (``added``: which run's
+    arrival won each added id); ``new_inserts`` comes from the run log's
     classification, so ``balanced`` compares two independent derivations.
     """
-    added = new_postings(normalized, stored).select(ID, F.col("pulled_at").alias("_won_at"),
-                                                    F.col("run_id").alias("_won_by"))
+    added = added.select(ID, F.col("pulled_at").alias("_won_at"), F.col("run_id").alias("_won_by"))
     per_run = added.groupBy(F.col("_won_by").alias("run_id")).agg(F.count(F.lit(1)).alias("_added"))
     base = stored.agg(F.count(F.lit(1))).scalar()
     # The run table has one row per run; a running total over it is small.

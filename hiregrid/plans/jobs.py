@@ -2,10 +2,10 @@
 validating and exporting.
 
 ``load_runs`` is the one loading routine.  It applies a set of complete runs
-to the store as one batch: parse every fetched record once into the store's
-typed arrivals table, archive the records from it, classify every arrival
-against the store and earlier arrivals in the batch (materialised as a
-status table), then write quarantine, postings, skill pairs and, last, the
+to the store as one batch: clear what earlier loads of the same runs wrote,
+parse every fetched record once into the store's typed arrivals table,
+archive the records from it, classify every arrival against the store and
+earlier arrivals in the batch (kept as a table until the end), then write quarantine, postings, skill pairs and, last, the
 run log, each as a replacement of the batch runs' partitions.  Applying runs
 one by one in some order and applying them together with that order as the
 arrival priority give the same tables, so the weekly run, the catch-up of
@@ -28,7 +28,7 @@ from ..operators import quality as QC
 from ..operators import reports as RP
 from ..operators import tagging as T
 from ..sources import sinks
-from ..session import materialize
+from ..session import materialize, staged
 from ..sources.store import PostingStore
 
 PULLED_ORDER = A.ARRIVAL_ORDER
@@ -69,9 +69,10 @@ def load_runs(store: PostingStore, landed: DataFrame, manifest: DataFrame,
     # Each record is parsed once, into the store's typed arrivals table
     # (which keeps the raw text for the archive); every later step reads that
     # Parquet, pruned to the columns it needs.
+    store.clear_runs(run_ids)
     batch = store.write_arrivals(flagged, run_ids)
     if archive:
-        sinks.write_archive(batch, store.archive_path)
+        sinks.write_archive(batch, store.archive_path, run_ids)
     stored = store.postings(exclude_loads=run_ids).select("posting_id")
     if seen_ids is not None:
         stored = stored.unionByName(seen_ids.select("posting_id"))
@@ -79,24 +80,22 @@ def load_runs(store: PostingStore, landed: DataFrame, manifest: DataFrame,
     if "landed_at" in order:
         landed_at = manifest.groupBy("run_id").agg(F.min("landed_at").alias("landed_at"))
         flags = flags.join(landed_at, "run_id")
-    statuses = store.stage(D.classify_arrivals(flags, stored, order)
-                           .select(*A.SLOT_KEY, "posting_id", "status"))
+    labelled = D.classify_arrivals(flags, stored, order).select(*A.SLOT_KEY, "posting_id", "status")
+    with staged(labelled, "statuses") as statuses:
+        new_slots = statuses.filter(F.col("status") == "new").select(*A.SLOT_KEY)
+        store.write_postings(batch.join(new_slots, A.SLOT_KEY, "left_semi")
+                             .select(*A.POSTING_COLUMNS, F.col("run_id").alias("load_id")))
+        runs = materialize(M.run_metrics(M.combo_metrics(manifest, statuses)))
 
     (batch.filter(F.col("malformed")).select(*A.SLOT_KEY, "pulled_at", "record")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(store.quarantine_path))
 
-    new_slots = statuses.filter(F.col("status") == "new").select(*A.SLOT_KEY)
-    new_rows = (batch.join(new_slots, A.SLOT_KEY, "left_semi")
-                .select(*A.POSTING_COLUMNS, F.col("run_id").alias("load_id")))
-    store.write_postings(new_rows)
-
     added = store.postings_of(run_ids, with_load=True)
-    tagged = T.row_skill_pairs(added, entries, ["load_id"], spread=True)
+    tagged = T.row_skill_pairs(added, entries, ["load_id"])
     pairs = tagged.join(store.pairs(exclude_loads=run_ids), ["posting_id", "skill"], "left_anti")
     store.write_pairs(pairs)
 
-    runs = M.run_metrics(M.combo_metrics(manifest, statuses))
     if write_log:
         store.write_run_log(runs)
         runs = store.run_log().filter(F.col("run_id").isin(run_ids))
@@ -115,25 +114,33 @@ def ingest_run(store: PostingStore, landed: DataFrame, manifest: DataFrame,
 def rebuild_from_archive(store: PostingStore, archive: DataFrame, manifest: DataFrame,
                          entries: list[SkillEntry]) -> LoadResult:
     """Rebuild postings and pairs from the archived arrivals of every run, in
-    run order: both tables (and any base tables under them) are replaced."""
-    spark = store.spark
-    store.replace_postings(spark.createDataFrame([], store.postings().schema))
-    store.replace_pairs(spark.createDataFrame([], "posting_id string, skill string"))
+    run order: both tables (and any base tables under them) are replaced.
+    The old ones stay in place until the new ones are complete."""
     landed = archive.select("run_id", "combo_idx", "page", "pos", "record")
-    return load_runs(store, landed, manifest, entries, archive=False)
+    rebuilt = store.with_new("postings", "pairs")
+    result = load_runs(rebuilt, landed, manifest, entries, archive=False, write_log=False)
+    rebuilt.adopt()
+    store.write_run_log(result.run_log)
+    return result
 
 
 def retag_backfill(store: PostingStore, entries: list[SkillEntry]) -> DataFrame:
     """Replace the stored pairs with a fresh tagging of every stored posting."""
-    pairs = T.retag_backfill(store.postings(), entries, spread=True)
-    store.replace_pairs(pairs)
+    tagged = store.with_new("pairs")
+    tagged.write_pairs(T.retag_backfill(store.postings(), entries).withColumn("load_id", F.lit("retag")))
+    tagged.adopt()
     return store.pairs()
 
 
-def _render_block(findings: list, when: datetime) -> str:
+def _render_block(findings: list, offenders: dict[str, list], when: datetime) -> str:
+    """The log's text: each finding, with the first offending posting ids
+    below it and how many more there are."""
     lines = [f"=== validation {when.isoformat()} ==="]
     for f in findings:
         lines.append(f"[{f['status']}] {f['check_no']}. {f['check_name']}: {f['detail']}")
+        if found := offenders.get(f["check_name"]):
+            more = f" and {found[0]['remainder']} more" if found[0]["remainder"] else ""
+            lines.append("    " + ", ".join(str(o["posting_id"]) for o in found) + more)
     lines.append(f"verdict: {findings[0]['verdict'] if findings else 'passed'}")
     return "\n".join(lines) + "\n"
 
@@ -148,8 +155,13 @@ def validate_store(store: PostingStore, runs: DataFrame | None = None,
     runs = store.run_log() if runs is None else runs
     facts = materialize(QC.validation_facts(postings, pairs, runs))
     findings = QC.findings_from_facts(facts).orderBy("check_no").collect()
+    offenders: dict[str, list] = {}
+    if any(f["status"] in ("FAIL", "WARN") for f in findings if f["check_no"] < 3):
+        checks = {"duplicate_keys": QC.duplicate_keys(postings), "salary_order": QC.salary_violations(postings)}
+        for row in QC.offender_sample(checks).orderBy("check_name", "n").collect():
+            offenders.setdefault(row["check_name"], []).append(row)
     when = now or datetime.now(timezone.utc)
-    sinks.append_text_block(store.spark, _render_block([r.asDict() for r in findings], when),
+    sinks.append_text_block(store.spark, _render_block(findings, offenders, when),
                             store.validation_log_path)
     if raise_on_failure and findings and findings[0]["verdict"] == "failed":
         raise ValidationFailed("posting ids are stored more than once")

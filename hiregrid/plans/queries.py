@@ -26,7 +26,7 @@ from ..operators import tagging as T
 from ..session import materialize, new_scratch_dir
 from ..sources import sinks
 from ..sources.store import PostingStore
-from ..sources.tables import Tables, table_path
+from ..sources.tables import Tables, broadcast_if_small, table_path
 from ..streaming import incremental as S
 from . import jobs
 
@@ -35,13 +35,6 @@ def _arrivals(t: Tables) -> DataFrame:
     return A.scan_landed_records(t.landed_records, t.search_requests)
 
 
-def _normalized_all(t: Tables) -> DataFrame:
-    """Normalised arrivals of all runs, malformed ones flagged and page
-    copies kept: first-wins is unaffected by copies and drops malformed rows
-    after its aggregate."""
-    return A.normalized_arrivals(_landed(t))
-
-
 def latest_run_id(t: Tables) -> str | None:
     """run_id of the run with the greatest pulled_at (a single value)."""
     row = (t.search_requests.select("run_id", "pulled_at")
@@ -95,7 +88,7 @@ def dedup_first_wins(spark: SparkSession, folder: str, run_id: str | None = None
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """The postings table after an insert-only load of every landed run."""
     t = Tables(spark, folder)
-    return D.insert_if_absent(t.postings, _normalized_all(t))
+    return D.insert_if_absent(t.postings, _postings_at(t, _added_slots(t)))
 
 
 def classify_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +100,7 @@ def new_skill_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Skill pairs of the postings an insert-only load adds."""
     t = Tables(spark, folder)
     entries = load_dictionary(t.skill_terms)
-    added = D.new_postings(_normalized_all(t), t.postings)
+    added = _added_texts(t)
     return D.new_skill_pairs(T.skill_pairs(added, entries), t.posting_skills)
 
 
@@ -133,14 +126,14 @@ def search_text(spark: SparkSession, folder: str) -> DataFrame:
 def extract_skills(spark: SparkSession, folder: str) -> DataFrame:
     """Dictionary skills found in each stored posting."""
     t = Tables(spark, folder)
-    return T.extract_skills(t.postings, load_dictionary(t.skill_terms), spread=True)
+    return T.extract_skills(t.postings, load_dictionary(t.skill_terms))
 
 
 def retag_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Skill pairs re-extracted from every stored posting with the current dictionary."""
+    """The stored skill pairs after replacing them by those that the current
+    dictionary finds in every stored posting."""
     t = Tables(spark, folder)
-    return T.retag_backfill(t.postings, load_dictionary(t.skill_terms), spread=True)
-
+    return jobs.retag_backfill(_store(t, "retag"), load_dictionary(t.skill_terms))
 
 
 # -- shared building blocks ----------------------------------------------------------
@@ -170,8 +163,34 @@ def _valid(t: Tables) -> DataFrame:
     return _flags(t).filter(~F.col("malformed"))
 
 
-def _rebuilt(t: Tables) -> DataFrame:
-    return D.first_arrivals(_normalized_all(t))
+def _added_slots(t: Tables) -> DataFrame:
+    """The arrivals that an insert-only load of every run adds."""
+    return D.new_slots(_flags(t), t.postings, keep=("title_bucket", "city_query"))
+
+
+def _postings_at(t: Tables, slots: DataFrame) -> DataFrame:
+    """The postings that arrived in ``slots``; no other record is parsed."""
+    slots = broadcast_if_small(slots.select(*A.SLOT_KEY))
+    rows = _landed(t).join(slots, A.SLOT_KEY, "left_semi").dropDuplicates(A.SLOT_KEY)
+    return A.normalized_arrivals(rows).drop("malformed")
+
+
+def _added_texts(t: Tables) -> DataFrame:
+    """What skills are searched in, of the postings an insert-only load adds.
+    Written once, so that the search of each skill does not repeat the parse."""
+    return materialize(_postings_at(t, _added_slots(t)).select("posting_id", "title", "description"))
+
+
+def _latest_health(t: Tables) -> DataFrame:
+    """The latest run's health counters; only its own records are parsed."""
+    latest = F.col("run_id") == F.lit(latest_run_id(t))
+    manifest = t.search_requests.filter(latest)
+    return M.run_health(manifest, A.arrival_flags(t.landed_records.filter(latest), manifest))
+
+
+def _slots(t: Tables) -> DataFrame:
+    """Every arrival's slot and query tags, without its record."""
+    return _landed(t).select(*A.SLOT_KEY, "title_bucket", "city_query", "pulled_at").distinct()
 
 
 # -- joins ------------------------------------------------------------------------------
@@ -205,7 +224,7 @@ def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def truncation_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Reported hits the page cap left unfetched, per run and combination."""
     t = Tables(spark, folder)
-    return M.truncation_gap(t.search_requests, _flags(t))
+    return M.truncation_gap(t.search_requests, _slots(t))
 
 
 def monthly_api_calls(spark: SparkSession, folder: str, budget: int = 1000) -> DataFrame:
@@ -250,13 +269,13 @@ def latest_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_run_health(spark: SparkSession, folder: str) -> DataFrame:
     """The latest run's health finding."""
-    return QC.latest_run_health(_runs(Tables(spark, folder)))
+    return QC.latest_run_health(_latest_health(Tables(spark, folder)))
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """The four validation findings and the verdict."""
     t = Tables(spark, folder)
-    return QC.validation_report(t.postings, t.posting_skills, _runs(t))
+    return QC.validation_report(t.postings, t.posting_skills, _latest_health(t))
 
 
 def validate_skill_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,15 +286,19 @@ def validate_skill_terms(spark: SparkSession, folder: str) -> DataFrame:
 # -- reports ------------------------------------------------------------------------------
 
 def export_skill_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Postings per skill and title bucket, most demanded first."""
+    """Postings per skill and title bucket, most demanded first: written as
+    one CSV file and read back."""
     t = Tables(spark, folder)
-    return RP.skill_counts(t.posting_skills, t.postings)
+    path, _ = jobs.export_skill_counts(_store(t, "skill-counts"))
+    return sinks.read_csv(spark, path, RP.skill_counts(t.posting_skills, t.postings).schema)
 
 
 def export_postings_flat(spark: SparkSession, folder: str) -> DataFrame:
-    """Flat postings with their skills joined by '|', newest first."""
+    """Flat postings with their skills joined by '|', newest first: written as
+    one CSV file and read back."""
     t = Tables(spark, folder)
-    return RP.postings_flat(t.postings, t.posting_skills)
+    path, _ = jobs.export_postings_flat(_store(t, "postings-flat"))
+    return sinks.read_csv(spark, path, RP.postings_flat(t.postings, t.posting_skills).schema)
 
 
 def skill_demand(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,7 +361,7 @@ def new_postings_per_week(spark: SparkSession, folder: str) -> DataFrame:
         "posting_id", "pulled_at", "title_bucket", "city_query", F.lit(0).alias("_src"),
         F.lit(None).cast("bigint").alias("combo_idx"), F.lit(None).cast("int").alias("page"),
         F.lit(None).cast("int").alias("pos"))
-    added = D.new_postings(_normalized_all(t), t.postings).select(
+    added = _added_slots(t).select(
         "posting_id", "pulled_at", "title_bucket", "city_query", F.lit(1).alias("_src"),
         "combo_idx", "page", "pos")
     table = stored.unionByName(added).select(
@@ -440,7 +463,8 @@ def expired_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 def capture_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Hours between a posting's creation and its first capture."""
-    return L.capture_lag(_rebuilt(Tables(spark, folder)))
+    t = Tables(spark, folder)
+    return L.capture_lag(_postings_at(t, D.first_by(_valid(t), A.ARRIVAL_ORDER, A.SLOT_KEY)))
 
 
 # -- loading checks -----------------------------------------------------------------------
@@ -448,7 +472,7 @@ def capture_lag(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: table growth against logged inserts, and what a replay would add."""
     t = Tables(spark, folder)
-    return RC.dedup_reconciliation(t.postings, _normalized_all(t), _valid(t), _runs(t))
+    return RC.dedup_reconciliation(t.postings, _added_slots(t), _valid(t), _runs(t))
 
 
 def replay_idempotence(spark: SparkSession, folder: str) -> DataFrame:
@@ -465,7 +489,7 @@ def dictionary_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     entries = load_dictionary(t.skill_terms)
     old = D.enforce_skill_parent(t.posting_skills, t.postings)
-    new = T.retag_backfill(t.postings, entries, spread=True)
+    new = T.retag_backfill(t.postings, entries)
     return RC.dictionary_change_impact(old, new, [e.skill for e in entries])
 
 
@@ -541,7 +565,7 @@ def rebuild_from_archive(spark: SparkSession, folder: str) -> DataFrame:
 def validate_store(spark: SparkSession, folder: str) -> DataFrame:
     """Validation summary; the findings block is appended to the store's log."""
     t = Tables(spark, folder)
-    return jobs.validate_store(_store(t, "validate"), runs=_runs(t))
+    return jobs.validate_store(_store(t, "validate"), runs=_latest_health(t))
 
 
 def refresh_dashboard_datasets(spark: SparkSession, folder: str) -> DataFrame:
@@ -557,8 +581,8 @@ def _incremental(spark: SparkSession, folder: str, label: str, feed: bool = Fals
     t = Tables(spark, folder)
     store = _store(t, label)
     schema = t.search_requests.schema
-    manifests = S.manifest_stream(spark, table_path(folder, "search_requests") + "*", schema,
-                                  base_path=folder)
+    manifests = S.Manifests(spark, table_path(folder, "search_requests") + "*", schema,
+                            base_path=folder)
     checkpoint = new_scratch_dir(spark, label + "-checkpoint")
     return S.run_incremental(store, t.landed_records, manifests, load_dictionary(t.skill_terms),
                              checkpoint, feed=feed, export=export)
@@ -590,9 +614,8 @@ def skill_pairs_per_run(spark: SparkSession, folder: str) -> DataFrame:
     """Skills asked for by the postings each run added, with their share of
     the run's additions: which skills a week's new postings brought in."""
     t = Tables(spark, folder)
-    added = D.new_postings(_normalized_all(t), t.postings)
-    tagged = T.row_skills(added.select("posting_id", "run_id", "title", "description"),
-                          load_dictionary(t.skill_terms))
+    skills = T.extract_skills(_added_texts(t), load_dictionary(t.skill_terms))
+    tagged = skills.join(_added_slots(t).select("posting_id", "run_id"), "posting_id")
     return RP.skill_pairs_per_run(tagged)
 
 
@@ -624,8 +647,7 @@ def run_yield(spark: SparkSession, folder: str) -> DataFrame:
 def tag_query_context(spark: SparkSession, folder: str) -> DataFrame:
     """Each arrival stamped with the title and city that found it and its
     run's single timestamp."""
-    return _flags(Tables(spark, folder)).select(*A.SLOT_KEY, "title_bucket", "city_query",
-                                                "pulled_at")
+    return _slots(Tables(spark, folder))
 
 
 def table_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -659,7 +681,7 @@ def validation_log(spark: SparkSession, folder: str) -> DataFrame:
     with its verdict line and its number of findings."""
     t = Tables(spark, folder)
     store = _store(t, "validation-log")
-    runs = _runs(t)
+    runs = _latest_health(t)
     jobs.validate_store(store, runs=runs)
     jobs.validate_store(store, runs=runs)
     blocks = sinks.read_text_blocks(spark, store.validation_log_path)

@@ -101,7 +101,18 @@ def staged(df: DataFrame, label: str) -> Iterator[DataFrame]:
         delete_folder(df.sparkSession, path)
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as it takes it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    files, folder = _located(spark, path)
+    return files.exists(folder)
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job made itself."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    files, folder = _located(spark, path)
+    files.delete(folder, True)

@@ -7,11 +7,15 @@ run again replaces that run's files and never doubles rows.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
+from ..session import folder_exists
+
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 ARCHIVE_SCHEMA = StructType([
@@ -70,9 +74,28 @@ def _dynamic(df: DataFrame, *cols: str):
             .partitionBy(*cols))
 
 
-def write_archive(arrivals: DataFrame, path: str) -> None:
+def _folder_value(value: str) -> str:
+    """A partition value as it stands in a folder's name."""
+    return re.sub(r"[\x01-\x1f\x7f\"#%'*/:=?\\{\[\]^]", lambda m: f"%{ord(m[0]):02X}", value)
+
+
+def clear_partitions(spark: SparkSession, path: str, column: str, values: list[str],
+                     parquet: bool = True) -> None:
+    """Overwrite those of the partitions ``values`` that exist with empty ones."""
+    for value in values:
+        folder = f"{path}/{column}={_folder_value(value)}"
+        if folder_exists(spark, folder):
+            schema = spark.read.parquet(folder).schema if parquet else "value string"
+            (spark.createDataFrame([], schema).write.mode("overwrite")
+             .format("parquet" if parquet else "text").save(folder))
+
+
+def write_archive(arrivals: DataFrame, path: str, run_ids: list[str] | None = None) -> None:
     """Write arrivals as JSON Lines partitioned by run_id; re-archiving a run
-    replaces its partition.  Text is written as UTF-8, non-ASCII kept."""
+    replaces its partition.  Text is written as UTF-8, non-ASCII kept.
+    ``run_ids`` names the archived runs, so that one without any arrival
+    loses its earlier copy too."""
+    clear_partitions(arrivals.sparkSession, path, "run_id", run_ids or [], parquet=False)
     cols = [f.name for f in ARCHIVE_SCHEMA.fields]
     _dynamic(arrivals.select(*cols), "run_id").option("timestampFormat", ISO_MICROS).option(
         "ignoreNullFields", "false").json(path)

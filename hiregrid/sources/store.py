@@ -9,12 +9,16 @@ Layout under ``root``:
 * ``quarantine/run_id=<run>/``      rejected records
 * ``arrivals/run_id=<run>/``        every arrival of the run, parsed: slot, query
                                     tags, malformed flag, posting columns, raw text
-* ``staging/<batch>/``              a materialised batch between steps
 * ``validation_log/``               appended validation blocks (text)
+* ``versions/``                     which folders hold the current postings and pairs
+
+A job that replaces a whole table writes it to a folder of its own and then
+adds a row to ``versions``.  Readers see the old table until that row is there,
+and the old folder stays for those still reading it.
 
 A store may sit on top of existing tables (``base_postings`` and
 ``base_pairs``), which it reads but never rewrites.  Every write of a run
-replaces that run's partitions, and the anti join that decides what is new
+replaces that run's partitions (see ``clear_runs``), and the anti join that decides what is new
 excludes the partitions of the runs being written, so a retried run
 converges to the same tables.
 """
@@ -22,6 +26,7 @@ converges to the same tables.
 from __future__ import annotations
 
 import uuid
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +34,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, S
                                StructField, StructType, TimestampType)
 
 from ..operators.arrivals import POSTING_COLUMNS
-from ..session import new_scratch_dir
+from ..session import folder_exists, new_scratch_dir
 from . import sinks
 
 _TYPES = {"salary_min": DoubleType(), "salary_max": DoubleType(), "pulled_at": TimestampType()}
@@ -41,25 +46,33 @@ ARRIVALS_SCHEMA = StructType(
      StructField("pos", IntegerType()), StructField("malformed", BooleanType())]
     + [StructField(c, _TYPES.get(c, StringType())) for c in POSTING_COLUMNS]
     + [StructField("record", StringType()), StructField("run_id", StringType())])
-STATE_SCHEMA = StructType([StructField("key", StringType()), StructField("value", StringType())])
+VERSION_SCHEMA = StructType([
+    StructField("number", LongType()), StructField("postings", StringType()),
+    StructField("pairs", StringType()), StructField("on_base_postings", BooleanType()),
+    StructField("on_base_pairs", BooleanType())])
+
+
+@dataclass(frozen=True)
+class Version:
+    """The folders of the two tables, and whether base tables lie under them."""
+
+    number: int = 0
+    postings: str = "postings"
+    pairs: str = "posting_skills"
+    on_base_postings: bool = True
+    on_base_pairs: bool = True
 
 
 class PostingStore:
     """Insert-only postings and skill pairs, plus the run's side tables."""
 
     def __init__(self, spark: SparkSession, root: str, base_postings: DataFrame | None = None,
-                 base_pairs: DataFrame | None = None):
+                 base_pairs: DataFrame | None = None, version: Version | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_postings = base_postings
         self.base_pairs = base_pairs
-        for path, schema in ((self.postings_path, POSTINGS_SCHEMA), (self.pairs_path, PAIRS_SCHEMA)):
-            spark.createDataFrame([], schema).write.mode("append").partitionBy("load_id").parquet(path)
-        spark.createDataFrame([], STATE_SCHEMA).write.mode("append").parquet(self.state_path)
-        spark.createDataFrame([], ARRIVALS_SCHEMA).write.mode("append").partitionBy(
-            "run_id").parquet(self.arrivals_path)
-        (spark.createDataFrame([], sinks.RUN_LOG_SCHEMA).write.mode("append").partitionBy("run_id")
-         .options(**sinks.CSV_OPTIONS).csv(self.run_log_path))
+        self._version = version
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str, base_postings: DataFrame | None = None,
@@ -68,8 +81,8 @@ class PostingStore:
         return cls(spark, new_scratch_dir(spark, label), base_postings, base_pairs)
 
     # -- paths ------------------------------------------------------------------
-    postings_path = property(lambda self: f"{self.root}/postings")
-    pairs_path = property(lambda self: f"{self.root}/posting_skills")
+    postings_path = property(lambda self: f"{self.root}/{self.version().postings}")
+    pairs_path = property(lambda self: f"{self.root}/{self.version().pairs}")
     run_log_path = property(lambda self: f"{self.root}/run_log")
     archive_path = property(lambda self: f"{self.root}/archive")
     arrivals_path = property(lambda self: f"{self.root}/arrivals")
@@ -77,52 +90,70 @@ class PostingStore:
     validation_log_path = property(lambda self: f"{self.root}/validation_log")
     exports_path = property(lambda self: f"{self.root}/exports")
     dashboard_path = property(lambda self: f"{self.root}/dashboard")
-    state_path = property(lambda self: f"{self.root}/_state")
-
-    def staging_path(self) -> str:
-        return f"{self.root}/staging/{uuid.uuid4().hex}"
-
-    # -- state ------------------------------------------------------------------
-    def _state(self) -> dict[str, str]:
-        rows = self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path).collect()
-        return {r["key"]: r["value"] for r in rows}
-
-    def _set_state(self, key: str, value: str) -> None:
-        self.spark.createDataFrame([(key, value)], STATE_SCHEMA).write.mode("append").parquet(
-            self.state_path)
+    versions_path = property(lambda self: f"{self.root}/versions")
+
+    # -- versions ---------------------------------------------------------------
+    def version(self) -> Version:
+        """The current version: the latest one adopted."""
+        if self._version:
+            return self._version
+        last = self._read(self.versions_path, VERSION_SCHEMA).orderBy(F.desc("number")).first()
+        return Version(**last.asDict()) if last else Version()
+
+    def with_new(self, *tables: str) -> "PostingStore":
+        """This store with ``tables`` ("postings", "pairs") new and empty.
+        Others see what is written there once ``adopt`` is called."""
+        now = self.version()
+        folders = {name: f"{name}-{uuid.uuid4().hex[:12]}" for name in tables}
+        bases = {f"on_base_{name}": False for name in tables}
+        return PostingStore(self.spark, self.root, self.base_postings, self.base_pairs,
+                            replace(now, number=now.number + 1, **folders, **bases))
+
+    def adopt(self) -> None:
+        """Make the tables of a store from ``with_new`` the current ones."""
+        self.spark.createDataFrame([asdict(self.version())], VERSION_SCHEMA).coalesce(1).write.mode(
+            "append").parquet(self.versions_path)
+
+    def _read(self, path: str, schema: StructType) -> DataFrame:
+        """The table at ``path``; empty where nothing has been written yet."""
+        if not folder_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     # -- tables -----------------------------------------------------------------
     def postings(self, exclude_loads: list[str] | None = None) -> DataFrame:
         """Stored postings: base rows plus every appended run, optionally
         leaving out the named runs' appends."""
-        added = self.spark.read.schema(POSTINGS_SCHEMA).parquet(self.postings_path)
+        version = self.version()
+        added = self._read(f"{self.root}/{version.postings}", POSTINGS_SCHEMA)
         if exclude_loads:
             added = added.filter(~F.col("load_id").isin(exclude_loads))
         added = added.select(*POSTING_COLUMNS)
-        if self.base_postings is not None and self._state().get("postings_replaced") != "true":
+        if self.base_postings is not None and version.on_base_postings:
             return self.base_postings.select(*POSTING_COLUMNS).unionByName(added)
         return added
 
     def pairs(self, exclude_loads: list[str] | None = None) -> DataFrame:
         """Stored skill pairs: base pairs (unless replaced) plus appends."""
-        added = self.spark.read.schema(PAIRS_SCHEMA).parquet(self.pairs_path)
+        version = self.version()
+        added = self._read(f"{self.root}/{version.pairs}", PAIRS_SCHEMA)
         if exclude_loads:
             added = added.filter(~F.col("load_id").isin(exclude_loads))
         added = added.select("posting_id", "skill")
-        if self.base_pairs is not None and self._state().get("pairs_replaced") != "true":
+        if self.base_pairs is not None and version.on_base_pairs:
             return self.base_pairs.select("posting_id", "skill").unionByName(added)
         return added
 
     def postings_of(self, load_ids: list[str] | None = None, with_load: bool = False) -> DataFrame:
         """The postings the named loads (default: all loads) appended."""
-        rows = self.spark.read.schema(POSTINGS_SCHEMA).parquet(self.postings_path)
+        rows = self._read(self.postings_path, POSTINGS_SCHEMA)
         if load_ids is not None:
             rows = rows.filter(F.col("load_id").isin(load_ids))
         return rows.select(*POSTING_COLUMNS, *(["load_id"] if with_load else []))
 
     def pairs_of(self, load_ids: list[str]) -> DataFrame:
         """The skill pairs the named loads appended."""
-        return (self.spark.read.schema(PAIRS_SCHEMA).parquet(self.pairs_path)
+        return (self._read(self.pairs_path, PAIRS_SCHEMA)
                 .filter(F.col("load_id").isin(load_ids)).select("posting_id", "skill"))
 
     def write_postings(self, rows: DataFrame) -> None:
@@ -137,19 +168,13 @@ class PostingStore:
          .option("partitionOverwriteMode", "dynamic").partitionBy("load_id")
          .parquet(self.pairs_path))
 
-    def replace_pairs(self, rows: DataFrame, load_id: str = "retag") -> None:
-        """Replace the whole pair table (base included) with ``rows``."""
-        staged = self.stage(rows.select("posting_id", "skill"))
-        (staged.withColumn("load_id", F.lit(load_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "static").partitionBy("load_id").parquet(self.pairs_path))
-        self._set_state("pairs_replaced", "true")
-
-    def replace_postings(self, rows: DataFrame, load_id: str = "rebuild") -> None:
-        """Replace the whole postings table (base included) with ``rows``."""
-        staged = self.stage(rows.select(*POSTING_COLUMNS))
-        (staged.withColumn("load_id", F.lit(load_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "static").partitionBy("load_id").parquet(self.postings_path))
-        self._set_state("postings_replaced", "true")
+    def clear_runs(self, run_ids: list[str]) -> None:
+        """Empty what earlier loads of these runs wrote.  A write replaces
+        only the partitions it has rows for, and a run that was landed again
+        may have none for some tables."""
+        for path, column in ((self.postings_path, "load_id"), (self.pairs_path, "load_id"),
+                             (self.quarantine_path, "run_id"), (self.arrivals_path, "run_id")):
+            sinks.clear_partitions(self.spark, path, column, run_ids)
 
     def write_arrivals(self, rows: DataFrame, run_ids: list[str]) -> DataFrame:
         """Replace the typed arrivals of the runs in ``rows`` and return
@@ -162,15 +187,7 @@ class PostingStore:
     def arrivals(self) -> DataFrame:
         """Every loaded run's arrivals, parsed once at load time: analyses
         over the store read these typed columns instead of the raw JSON."""
-        return self.spark.read.schema(ARRIVALS_SCHEMA).parquet(self.arrivals_path)
-
-    def stage(self, df: DataFrame) -> DataFrame:
-        """Materialise ``df`` as a Parquet table in the store and read it
-        back: lineage is cut and later steps see one fixed batch even while
-        the tables it was computed from are being rewritten."""
-        path = self.staging_path()
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return self._read(self.arrivals_path, ARRIVALS_SCHEMA)
 
     # -- run log ----------------------------------------------------------------
     def write_run_log(self, rows: DataFrame) -> None:
@@ -178,8 +195,11 @@ class PostingStore:
 
     def run_log(self) -> DataFrame:
         """The run log with typed columns."""
+        if not folder_exists(self.spark, self.run_log_path):
+            return self.spark.createDataFrame([], sinks.RUN_LOG_SCHEMA)
         return sinks.read_run_log(self.spark, self.run_log_path)
 
-    def logged_runs(self) -> list[str]:
-        """Ids of the runs already logged (one row per run; runs are weekly)."""
-        return [r["run_id"] for r in self.run_log().select("run_id").distinct().collect()]
+    def logged_runs(self) -> dict[str, int]:
+        """The runs already logged and how many combinations each had (one
+        row per run; runs are weekly)."""
+        return {r["run_id"]: r["combinations_queried"] for r in self.run_log().collect()}

@@ -16,21 +16,6 @@ STORE_TABLES = ("postings", "posting_skills")
 DICTIONARY_TABLE = "skill_terms"
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's cores when its scan yields fewer
-    splits than cores, as a file holding one large row group does, so
-    CPU-heavy per-row work such as JSON parsing is not confined to a few
-    tasks.  Inputs that already arrive in enough splits are left alone and
-    cost no shuffle.
-
-    Call it on a freshly read table (scans, filters, projections, unions):
-    counting the partitions of a plan that shuffles would run its stages."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 # Largest side, in rows, shipped to every executor by broadcast_if_small.
 # A manifest row is about a hundred bytes, so this bounds a broadcast to a
 # few hundred megabytes.

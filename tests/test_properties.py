@@ -25,10 +25,10 @@ def test_first_wins_survives_repartitioning(spark, odd):
     landed = read_table(spark, odd, "landed_records")
     manifest = read_table(spark, odd, "search_requests")
     stored = read_table(spark, odd, "postings")
-    base = D.insert_if_absent(stored, A.normalized_arrivals(A.landed_arrivals(landed, manifest)))
-    shuffled = D.insert_if_absent(
-        stored.repartition(5), A.normalized_arrivals(A.landed_arrivals(
-            landed.repartition(7, "record").sortWithinPartitions(F.desc("pos")), manifest.repartition(3))))
+    base = D.new_postings(A.normalized_arrivals(A.landed_arrivals(landed, manifest)), stored)
+    shuffled = D.new_postings(A.normalized_arrivals(A.landed_arrivals(
+        landed.repartition(7, "record").sortWithinPartitions(F.desc("pos")), manifest.repartition(3))),
+        stored.repartition(5))
     assert _rows(base) == _rows(shuffled)
 
 

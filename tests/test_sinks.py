@@ -28,8 +28,8 @@ def test_csv_round_trip(spark):
 
 def test_archive_round_trip_and_rewrite(spark):
     at = datetime(2024, 1, 8, 2, 0, 0, 123456)
-    rows = [("r1", at, 0, "data analyst", "Delhi", 1, 0, '{"id": "1", "title": "Über – analyst"}'),
-            ("r1", at, 0, "data analyst", "Delhi", 1, 1, None)]
+    rows = [("r1", at, 0, "data analyst", "Northport", 1, 0, '{"id": "1", "title": "Über – analyst"}'),
+            ("r1", at, 0, "data analyst", "Northport", 1, 1, None)]
     df = spark.createDataFrame(rows, "run_id string, pulled_at timestamp, combo_idx bigint, "
                                      "title_bucket string, city_query string, page int, pos int, "
                                      "record string")
@@ -70,10 +70,10 @@ def test_document_archive_replays_to_the_same_postings(spark):
     da, ba = "data analyst", "business analyst"
     runs = {
         "2024-01-08T02:00:00.000001+00:00": [
-            (da, "Delhi", record("1", "SQL dev", None)), (da, "Delhi", None),
-            (ba, "Pune", record("2", "BA", "Python")), (ba, "Pune", record("1", "BA copy", None))],
+            (da, "Northport", record("1", "SQL dev", None)), (da, "Northport", None),
+            (ba, "Millbrook", record("2", "BA", "Python")), (ba, "Millbrook", record("1", "BA copy", None))],
         "2024-01-15T02:00:00.000002+00:00": [
-            (da, "Delhi", record("3", "x", None)), (ba, "Pune", record("2", "again", None))],
+            (da, "Northport", record("3", "x", None)), (ba, "Millbrook", record("2", "again", None))],
     }
     folder = tempfile.mkdtemp(prefix="docs-")
     land = Landing()
@@ -88,7 +88,7 @@ def test_document_archive_replays_to_the_same_postings(spark):
             results.append(tagged)
         doc = {"run_timestamp": stamp,
                "combinations": [{"title": t, "city": c} for t in (da, ba)
-                                for c in ("Delhi", "Bangalore", "Mumbai", "Hyderabad", "Pune")],
+                                for c in ("Northport", "Eastfield", "Harbourton", "Lakeside", "Millbrook")],
                "results": results}
         with open(os.path.join(folder, f"run_{i}.json"), "w", encoding="utf-8") as fh:
             json.dump(doc, fh, ensure_ascii=False, indent=2)

@@ -24,13 +24,13 @@ DA = "data analyst"
 def _land():
     t0 = datetime(2024, 1, 8, 2)
     land = Landing()
-    land.run("w1", t0, [(DA, "Delhi", record("1", "SQL", "x")), (DA, "Delhi", record("2", "a", "b"))])
+    land.run("w1", t0, [(DA, "Northport", record("1", "SQL", "x")), (DA, "Northport", record("2", "a", "b"))])
     # w2 is pulled before w3 but lands after it.
-    land.run("w2", t0 + timedelta(days=7), [(DA, "Pune", record("3", "Python", None)),
-                                             (DA, "Pune", record("4", "v1", None))],
+    land.run("w2", t0 + timedelta(days=7), [(DA, "Millbrook", record("3", "Python", None)),
+                                             (DA, "Millbrook", record("4", "v1", None))],
              landed_after=timedelta(days=8))
-    land.run("w3", t0 + timedelta(days=14), [(DA, "Delhi", record("4", "v3 SQL", None)),
-                                              (DA, "Delhi", record("5", "e", None))])
+    land.run("w3", t0 + timedelta(days=14), [(DA, "Northport", record("4", "v3 SQL", None)),
+                                              (DA, "Northport", record("5", "e", None))])
     return land
 
 
@@ -41,9 +41,25 @@ def _write_manifests(spark, manifest, folder, runs):
 
 
 def _stream(spark, landed, manifest_folder, schema, store, checkpoint, entries):
-    stream = S.manifest_stream(spark, manifest_folder + "/*", schema, base_path=manifest_folder,
-                               max_files=1)
-    return S.run_incremental(store, landed, stream, entries, checkpoint)
+    manifests = S.Manifests(spark, manifest_folder + "/*", schema, base_path=manifest_folder, max_files=1)
+    return S.run_incremental(store, landed, manifests, entries, checkpoint)
+
+
+def test_manifest_in_two_files_loads_every_combination(spark):
+    landed, manifest = _land().frames(spark)
+    manifest = manifest.filter("run_id = 'w2'")
+    landed = landed.filter("run_id = 'w2'").unionByName(landed.filter("run_id = 'w2'").withColumns(
+        {"combo_idx": F.lit(0).cast("bigint"), "record": F.lit(record("6", "SQL", None))}))
+    entries = load_dictionary(dictionary(spark, SKILLS))
+    root = tempfile.mkdtemp(prefix="landing-")
+    landing = os.path.join(root, "manifests")
+    store = PostingStore.scratch(spark, "split", empty_postings(spark), empty_pairs(spark))
+    for part in ("combo_idx < 2", "combo_idx >= 2"):
+        manifest.filter(part).coalesce(1).write.mode("append").parquet(os.path.join(landing, "run=w2"))
+        load = _stream(spark, landed, landing, manifest.schema, store, os.path.join(root, "ck"), entries)
+    assert sorted(r["posting_id"] for r in store.postings().collect()) == ["3", "4", "6"]
+    assert store.logged_runs() == {"w2": 10}
+    assert sorted(r["posting_id"] for r in load.feed().collect()) == ["3", "4", "6"]
 
 
 def test_restart_gives_same_tables_as_one_shot(spark):

@@ -13,6 +13,7 @@ from hiregrid.operators import metrics as M
 from hiregrid.operators import quality as QC
 from hiregrid.operators import reports as RP
 from hiregrid.plans import jobs
+from hiregrid.sources import sinks
 from hiregrid.sources.store import PostingStore
 from builders import Landing, dictionary, empty_pairs, empty_postings, record
 
@@ -21,16 +22,16 @@ B_AT = datetime(2024, 1, 15, 2, 0, 0, 654321)
 DA, BA = "data analyst", "business analyst"
 
 RUN_A = [
-    (DA, "Delhi", record("1", "SQL Analyst", "Python and Power BI", (500000, 900000))),
-    (DA, "Delhi", record(2, "Analyst", None, (900000, 400000))),
-    (DA, "Pune", record(None, "Analyst", "SQL")),
-    (DA, "Pune", record("3", "", "SQL")),
-    (BA, "Delhi", record("1", "BA", "SAP")),
-    (BA, "Mumbai", record("3", "Excel Analyst", "SQL", (None, 600000))),
+    (DA, "Northport", record("1", "SQL Analyst", "Python and Power BI", (500000, 900000))),
+    (DA, "Northport", record(2, "Analyst", None, (900000, 400000))),
+    (DA, "Millbrook", record(None, "Analyst", "SQL")),
+    (DA, "Millbrook", record("3", "", "SQL")),
+    (BA, "Northport", record("1", "BA", "SAP")),
+    (BA, "Harbourton", record("3", "Excel Analyst", "SQL", (None, 600000))),
 ]
 RUN_B = [
-    (DA, "Delhi", record("2", "Analyst", "Tableau", (100000, 200000))),
-    (BA, "Pune", record("4", "Lead Power", "BI and sql", (700000, 700000))),
+    (DA, "Northport", record("2", "Analyst", "Tableau", (100000, 200000))),
+    (BA, "Millbrook", record("4", "Lead Power", "BI and sql", (700000, 700000))),
 ]
 SKILLS = [("SQL", ["SQL"]), ("Python", ["Python"]), ("Excel", ["Excel"]),
           ("Power BI", ["Power BI"]), ("Tableau", ["Tableau"]), ("SAP", ["SAP"])]
@@ -112,11 +113,49 @@ def test_retry_and_replay_converge(spark, tables):
     assert sorted(map(tuple, store.pairs().collect())) == sorted(map(tuple, one_batch.pairs().collect()))
 
 
+def test_run_landed_again_without_records_leaves_none(spark, tables):
+    _, _, entries = tables
+    store = PostingStore.scratch(spark, "relanded", empty_postings(spark), empty_pairs(spark))
+    slots = [(DA, "Northport", record("1", "SQL", None)), (DA, "Northport", record(None, "x", None))]
+    for failed in ((), (0,)):
+        landed, manifest = Landing().run("A", A_AT, slots, failed=failed).frames(spark)
+        result = jobs.load_runs(store, landed, manifest, entries)
+    assert result.run_log.first()["postings_fetched"] == 0
+    for left in (store.postings(), store.pairs(), store.arrivals(), spark.read.parquet(store.quarantine_path),
+                 sinks.read_archive(spark, store.archive_path)):
+        assert left.count() == 0
+
+
+def test_failed_rebuild_leaves_the_old_tables(spark, tables, monkeypatch):
+    landed, manifest, entries = tables
+    store = PostingStore.scratch(spark, "half-rebuilt", empty_postings(spark), empty_pairs(spark))
+    jobs.load_runs(store, landed, manifest, entries)
+
+    def failing_write_pairs(self, rows):
+        raise RuntimeError("simulated loss of the job after the postings write")
+
+    monkeypatch.setattr(PostingStore, "write_pairs", failing_write_pairs)
+    with pytest.raises(RuntimeError):
+        jobs.rebuild_from_archive(store, A.scan_landed_records(landed, manifest).limit(1), manifest, entries)
+    assert store.postings().count() == 4 and store.pairs().count() == 7
+
+
+def test_validation_log_names_offenders(spark):
+    rows = [(f"{i:02}", 2.0, 1.0) for i in range(12)]
+    postings = spark.createDataFrame(rows, "posting_id string, salary_min double, salary_max double").select(
+        *[F.col(f.name) if f.name in ("posting_id", "salary_min", "salary_max")
+          else F.lit(None).cast(f.dataType).alias(f.name) for f in empty_postings(spark).schema])
+    store = PostingStore.scratch(spark, "offenders", postings, empty_pairs(spark))
+    jobs.validate_store(store)
+    text = sinks.read_text_blocks(spark, store.validation_log_path).first()["value"]
+    assert "    00, 01, 02, 03, 04, 05, 06, 07, 08, 09 and 2 more\n" in text
+
+
 def test_failed_combination_counts_as_malformed(spark):
     land = Landing().run("A", A_AT, RUN_A, failed=(0,))
     landed, manifest = land.frames(spark)
     counts = _counts(spark, landed, manifest, empty_postings(spark))
-    # Delhi/data analyst failed: its two records are not fetched, +1 malformed.
+    # Northport/data analyst failed: its two records are not fetched, +1 malformed.
     assert counts["A"] == (4, 2, 0, 3)
 
 
@@ -171,7 +210,7 @@ def test_run_retried_after_partial_write_converges(spark, tables, monkeypatch):
 
 def test_flat_export_sorts_ids_as_text(spark):
     at = datetime(2024, 1, 8, 2)
-    rows = [(pid, "t", None, None, None, None, "INR", None, None, None, at, None, None, DA, "Delhi")
+    rows = [(pid, "t", None, None, None, None, "INR", None, None, None, at, None, None, DA, "Northport")
             for pid in ("9", "10", "100")]
     postings = spark.createDataFrame(rows, empty_postings(spark).schema)
     flat = RP.postings_flat(postings, empty_pairs(spark)).collect()
@@ -189,7 +228,7 @@ def test_header_only_run_log_gives_info(spark):
 def test_rebuild_replaces_everything_the_store_held(spark, tables):
     landed, manifest, entries = tables
     stale = spark.createDataFrame([("99", "old", None, None, None, None, "INR", None, None, None,
-                                    A_AT, None, None, DA, "Delhi")], empty_postings(spark).schema)
+                                    A_AT, None, None, DA, "Northport")], empty_postings(spark).schema)
     store = PostingStore.scratch(spark, "rebuild", stale,
                                  spark.createDataFrame([("99", "SQL")], "posting_id string, skill string"))
     store.write_postings(stale.withColumn("load_id", F.lit("manual")))
@@ -241,7 +280,6 @@ def test_failed_validation_is_signalled(spark, tables):
     store = PostingStore.scratch(spark, "dups", twice, empty_pairs(spark))
     with pytest.raises(jobs.ValidationFailed):
         jobs.validate_store(store, raise_on_failure=True)
-    from hiregrid.sources import sinks
     blocks = sinks.read_text_blocks(spark, store.validation_log_path).collect()
     assert len(blocks) == 1 and "verdict: failed" in blocks[0]["value"]
     assert "[FAIL] 1. duplicate_keys" in blocks[0]["value"]
