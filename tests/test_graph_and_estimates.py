@@ -72,10 +72,10 @@ def test_company_repost_rate_matches_union_find(spark, odd):
 
 def test_repost_groups_chain(spark):
     # Made-up postings: a chain 1-2 (same url), 2-3 (same company/title/city), 3-4 (url).
-    rows = [("1", "https://x/a?s=1", "Acme", "Analyst", "Millbrook"),
+    rows = [("1", "https://x/a?s=1", "Acme", "Analyst", "Westmere"),
             ("2", "https://x/a?s=2", " ACME ", "analyst", "pune"),
-            ("3", "https://x/b", "Acme", "Analyst ", "Millbrook"),
-            ("4", "https://x/b?t", None, "Analyst", "Millbrook"),
+            ("3", "https://x/b", "Acme", "Analyst ", "Westmere"),
+            ("4", "https://x/b?t", None, "Analyst", "Westmere"),
             ("5", "https://x/c", None, None, None)]
     df = spark.createDataFrame(rows, "posting_id string, redirect_url string, company string, "
                                      "title string, city_query string")

@@ -11,7 +11,7 @@ T0 = datetime(2024, 1, 8, 2, 0, 0)
 
 
 def _flags(spark, records):
-    land = Landing().run("r1", T0, [("data analyst", "Northport", r) for r in records])
+    land = Landing().run("r1", T0, [("data analyst", "Brinmoor", r) for r in records])
     landed, manifest = land.frames(spark)
     rows = A.split_malformed(A.scan_landed_records(landed, manifest)).orderBy("pos").collect()
     return [(r["posting_id"], r["malformed"]) for r in rows]
@@ -59,7 +59,7 @@ def test_loose_types_are_made_safe(spark):
         json.dumps({"id": "4", "title": "  padded  ", "company": {"display_name": "Ünïcode Co"},
                     "salary_min": "Infinity", "salary_max": " 7 "}),
     ]
-    land = Landing().run("r1", T0, [("data analyst", "Northport", r) for r in records])
+    land = Landing().run("r1", T0, [("data analyst", "Brinmoor", r) for r in records])
     landed, manifest = land.frames(spark)
     rows = {r["posting_id"]: r for r in A.normalize_postings(
         A.scan_landed_records(landed, manifest)).collect()}
@@ -86,13 +86,13 @@ def test_scan_keeps_only_counted_pages_once(spark):
     land = Landing().run("r1", T0, [], counts={0: 40, 1: 80}, failed=(2,))
     rec = record("1", "t")
     land.landed += [
-        ("r1", 0, 1, 0, "data analyst", "Northport", 40, rec),
-        ("r1", 0, 1, 0, "data analyst", "Northport", 40, rec),      # page landed twice
-        ("r1", 0, 2, 0, "data analyst", "Northport", 40, rec),      # page 2 not fetched at 40 hits
-        ("r1", 1, 2, 0, "data analyst", "Eastfield", 80, rec),  # page 2 fetched at 80 hits
-        ("r1", 1, 3, 0, "data analyst", "Eastfield", 80, rec),  # beyond the cap
-        ("r1", 2, 1, 0, "data analyst", "Harbourton", 10, rec),     # failed combination
-        ("r2", 0, 1, 0, "data analyst", "Northport", 10, rec),      # run without a manifest
+        ("r1", 0, 1, 0, "data analyst", "Brinmoor", 40, rec),
+        ("r1", 0, 1, 0, "data analyst", "Brinmoor", 40, rec),      # page landed twice
+        ("r1", 0, 2, 0, "data analyst", "Brinmoor", 40, rec),      # page 2 not fetched at 40 hits
+        ("r1", 1, 2, 0, "data analyst", "Ashford", 80, rec),  # page 2 fetched at 80 hits
+        ("r1", 1, 3, 0, "data analyst", "Ashford", 80, rec),  # beyond the cap
+        ("r1", 2, 1, 0, "data analyst", "Larkton", 10, rec),     # failed combination
+        ("r2", 0, 1, 0, "data analyst", "Brinmoor", 10, rec),      # run without a manifest
     ]
     landed, manifest = land.frames(spark)
     got = sorted((r["combo_idx"], r["page"]) for r in A.scan_landed_records(landed, manifest).collect())

@@ -28,8 +28,8 @@ def test_csv_round_trip(spark):
 
 def test_archive_round_trip_and_rewrite(spark):
     at = datetime(2024, 1, 8, 2, 0, 0, 123456)
-    rows = [("r1", at, 0, "data analyst", "Northport", 1, 0, '{"id": "1", "title": "Über – analyst"}'),
-            ("r1", at, 0, "data analyst", "Northport", 1, 1, None)]
+    rows = [("r1", at, 0, "data analyst", "Brinmoor", 1, 0, '{"id": "1", "title": "Über – analyst"}'),
+            ("r1", at, 0, "data analyst", "Brinmoor", 1, 1, None)]
     df = spark.createDataFrame(rows, "run_id string, pulled_at timestamp, combo_idx bigint, "
                                      "title_bucket string, city_query string, page int, pos int, "
                                      "record string")
@@ -42,13 +42,13 @@ def test_archive_round_trip_and_rewrite(spark):
 
 def test_run_log_round_trip(spark):
     at = datetime(2024, 1, 8, 2, 0, 0, 123456)
-    df = spark.createDataFrame([(at, 10, 925, 33, 892, 0, 19, 8, "20240108_020000")],
+    df = spark.createDataFrame([(at, 12, 140, 41, 96, 3, 15, 2, "20240108_020000")],
                                sinks.RUN_LOG_SCHEMA)
     path = tempfile.mkdtemp(prefix="log-") + "/log"
     sinks.write_run_log(df, path)
     sinks.write_run_log(df, path)
     back = sinks.read_run_log(spark, path).collect()
-    assert len(back) == 1 and back[0]["run_timestamp"] == at and back[0]["postings_fetched"] == 925
+    assert len(back) == 1 and back[0]["run_timestamp"] == at and back[0]["postings_fetched"] == 140
     text = open(glob.glob(path + "/run_id=*/part-*.csv")[0]).read()
     assert "2024-01-08T02:00:00.123456+00:00" in text
 
@@ -70,10 +70,10 @@ def test_document_archive_replays_to_the_same_postings(spark):
     da, ba = "data analyst", "business analyst"
     runs = {
         "2024-01-08T02:00:00.000001+00:00": [
-            (da, "Northport", record("1", "SQL dev", None)), (da, "Northport", None),
-            (ba, "Millbrook", record("2", "BA", "Python")), (ba, "Millbrook", record("1", "BA copy", None))],
+            (da, "Brinmoor", record("1", "SQL dev", None)), (da, "Brinmoor", None),
+            (ba, "Westmere", record("2", "BA", "Python")), (ba, "Westmere", record("1", "BA copy", None))],
         "2024-01-15T02:00:00.000002+00:00": [
-            (da, "Northport", record("3", "x", None)), (ba, "Millbrook", record("2", "again", None))],
+            (da, "Brinmoor", record("3", "x", None)), (ba, "Westmere", record("2", "again", None))],
     }
     folder = tempfile.mkdtemp(prefix="docs-")
     land = Landing()
@@ -88,7 +88,7 @@ def test_document_archive_replays_to_the_same_postings(spark):
             results.append(tagged)
         doc = {"run_timestamp": stamp,
                "combinations": [{"title": t, "city": c} for t in (da, ba)
-                                for c in ("Northport", "Eastfield", "Harbourton", "Lakeside", "Millbrook")],
+                                for c in ("Brinmoor", "Ashford", "Larkton", "Harwick", "Westmere")],
                "results": results}
         with open(os.path.join(folder, f"run_{i}.json"), "w", encoding="utf-8") as fh:
             json.dump(doc, fh, ensure_ascii=False, indent=2)

@@ -24,13 +24,13 @@ DA = "data analyst"
 def _land():
     t0 = datetime(2024, 1, 8, 2)
     land = Landing()
-    land.run("w1", t0, [(DA, "Northport", record("1", "SQL", "x")), (DA, "Northport", record("2", "a", "b"))])
+    land.run("w1", t0, [(DA, "Brinmoor", record("1", "SQL", "x")), (DA, "Brinmoor", record("2", "a", "b"))])
     # w2 is pulled before w3 but lands after it.
-    land.run("w2", t0 + timedelta(days=7), [(DA, "Millbrook", record("3", "Python", None)),
-                                             (DA, "Millbrook", record("4", "v1", None))],
+    land.run("w2", t0 + timedelta(days=7), [(DA, "Westmere", record("3", "Python", None)),
+                                             (DA, "Westmere", record("4", "v1", None))],
              landed_after=timedelta(days=8))
-    land.run("w3", t0 + timedelta(days=14), [(DA, "Northport", record("4", "v3 SQL", None)),
-                                              (DA, "Northport", record("5", "e", None))])
+    land.run("w3", t0 + timedelta(days=14), [(DA, "Brinmoor", record("4", "v3 SQL", None)),
+                                              (DA, "Brinmoor", record("5", "e", None))])
     return land
 
 

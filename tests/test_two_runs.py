@@ -22,16 +22,16 @@ B_AT = datetime(2024, 1, 15, 2, 0, 0, 654321)
 DA, BA = "data analyst", "business analyst"
 
 RUN_A = [
-    (DA, "Northport", record("1", "SQL Analyst", "Python and Power BI", (500000, 900000))),
-    (DA, "Northport", record(2, "Analyst", None, (900000, 400000))),
-    (DA, "Millbrook", record(None, "Analyst", "SQL")),
-    (DA, "Millbrook", record("3", "", "SQL")),
-    (BA, "Northport", record("1", "BA", "SAP")),
-    (BA, "Harbourton", record("3", "Excel Analyst", "SQL", (None, 600000))),
+    (DA, "Brinmoor", record("1", "SQL Analyst", "Python and Power BI", (500000, 900000))),
+    (DA, "Brinmoor", record(2, "Analyst", None, (900000, 400000))),
+    (DA, "Westmere", record(None, "Analyst", "SQL")),
+    (DA, "Westmere", record("3", "", "SQL")),
+    (BA, "Brinmoor", record("1", "BA", "SAP")),
+    (BA, "Larkton", record("3", "Excel Analyst", "SQL", (None, 600000))),
 ]
 RUN_B = [
-    (DA, "Northport", record("2", "Analyst", "Tableau", (100000, 200000))),
-    (BA, "Millbrook", record("4", "Lead Power", "BI and sql", (700000, 700000))),
+    (DA, "Brinmoor", record("2", "Analyst", "Tableau", (100000, 200000))),
+    (BA, "Westmere", record("4", "Lead Power", "BI and sql", (700000, 700000))),
 ]
 SKILLS = [("SQL", ["SQL"]), ("Python", ["Python"]), ("Excel", ["Excel"]),
           ("Power BI", ["Power BI"]), ("Tableau", ["Tableau"]), ("SAP", ["SAP"])]
@@ -116,7 +116,7 @@ def test_retry_and_replay_converge(spark, tables):
 def test_run_landed_again_without_records_leaves_none(spark, tables):
     _, _, entries = tables
     store = PostingStore.scratch(spark, "relanded", empty_postings(spark), empty_pairs(spark))
-    slots = [(DA, "Northport", record("1", "SQL", None)), (DA, "Northport", record(None, "x", None))]
+    slots = [(DA, "Brinmoor", record("1", "SQL", None)), (DA, "Brinmoor", record(None, "x", None))]
     for failed in ((), (0,)):
         landed, manifest = Landing().run("A", A_AT, slots, failed=failed).frames(spark)
         result = jobs.load_runs(store, landed, manifest, entries)
@@ -155,7 +155,7 @@ def test_failed_combination_counts_as_malformed(spark):
     land = Landing().run("A", A_AT, RUN_A, failed=(0,))
     landed, manifest = land.frames(spark)
     counts = _counts(spark, landed, manifest, empty_postings(spark))
-    # Northport/data analyst failed: its two records are not fetched, +1 malformed.
+    # Brinmoor/data analyst failed: its two records are not fetched, +1 malformed.
     assert counts["A"] == (4, 2, 0, 3)
 
 
@@ -210,7 +210,7 @@ def test_run_retried_after_partial_write_converges(spark, tables, monkeypatch):
 
 def test_flat_export_sorts_ids_as_text(spark):
     at = datetime(2024, 1, 8, 2)
-    rows = [(pid, "t", None, None, None, None, "INR", None, None, None, at, None, None, DA, "Northport")
+    rows = [(pid, "t", None, None, None, None, "INR", None, None, None, at, None, None, DA, "Brinmoor")
             for pid in ("9", "10", "100")]
     postings = spark.createDataFrame(rows, empty_postings(spark).schema)
     flat = RP.postings_flat(postings, empty_pairs(spark)).collect()
@@ -228,7 +228,7 @@ def test_header_only_run_log_gives_info(spark):
 def test_rebuild_replaces_everything_the_store_held(spark, tables):
     landed, manifest, entries = tables
     stale = spark.createDataFrame([("99", "old", None, None, None, None, "INR", None, None, None,
-                                    A_AT, None, None, DA, "Northport")], empty_postings(spark).schema)
+                                    A_AT, None, None, DA, "Brinmoor")], empty_postings(spark).schema)
     store = PostingStore.scratch(spark, "rebuild", stale,
                                  spark.createDataFrame([("99", "SQL")], "posting_id string, skill string"))
     store.write_postings(stale.withColumn("load_id", F.lit("manual")))
