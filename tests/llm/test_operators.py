@@ -71,6 +71,14 @@ def test_shares_meet_their_targets(spark):
     assert mixing.sample(table.withColumn("doc_id", F.lit(1)).limit(0)).count() == 0
 
 
+def test_rare_values_leave_the_sample_its_size(spark):
+    rows = [(i, "ab"[i % 2], "en", "x", 100) for i in range(2000)] + [(2000, None, None, "x", 1), (2001, "c", "en", "x", 5)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, lang string, topic string, tokens bigint")
+    for kept in (0.6, 1.0):
+        found = {r.doc_id: r.probability for r in mixing.sample(docs, kept=kept).collect()}
+        assert abs(len(found) / len(rows) - kept) < 0.05 and found[2000] > 0.99 and found[2001] > 0.99
+
+
 def test_secrets(docs):
     found = secret_scan.find_secrets(docs).filter("size(secrets) > 0").collect()
     assert [(r.doc_id, [(s.kind, s.value) for s in r.secrets]) for r in found] == [
