@@ -4,10 +4,11 @@ A text is cut into lines: at line feeds, and in running text after clauses.
 A rolling hash over the hashes of neighbouring lines decides where a chunk
 ends, so the chunks of a passage are the same wherever it stands.  Chunks seen
 before (in the order of doc_id and position) are compared byte by byte with
-their first copy.  Neighbouring repeats are joined, and those of several lines
-and at least ``LEAST_WORDS`` words are taken out; the first copy stays.  A
-line or two at either end of a passage may stay too, as part of a chunk with
-its neighbours.
+their first copy.  The chunks at a passage's ends hold neighbouring text too
+and differ, so a repeat is extended word by word as far as the text around it
+equals that around the first copy.  Neighbouring repeats are joined, and those
+of several lines and at least ``LEAST_WORDS`` words are taken out; the first
+copy stays.
 
 Rows with a null doc_id or text stay as they are.  Rows that are equal in
 doc_id and text count as one document.
@@ -31,10 +32,16 @@ LEAST_WORDS = 20
 # make one: once in so many.  Short chunks leave little of a passage uncovered.
 WINDOW = 2
 JOINED_ONE_IN = 4
+# Text that a repeat can share beyond its ends without another chunk being
+# repeated as well: less than one chunk after it, and before it less than one
+# chunk and the lines that decided where that one begins.
+CHUNKS_BEFORE = 1 + WINDOW
 
 _LINE_ENDS = re.compile(r"(?<=\n)|(?<=[.,;:!?] )")
 _MASK = (1 << 64) - 1
-_CHUNKS = "row bigint, doc_id bigint, begin int, end int, chunk bigint"
+_WORD = re.compile(r"\S+")
+_CHUNKS = "row bigint, doc_id bigint, begin int, end int, low int, high int, chunk bigint"
+_PARTS = "row bigint, begin int, end int, chunk bigint, is_first boolean, part string, before string, after string"
 
 
 def chunks(text: str) -> Iterator[tuple[int, int]]:
@@ -55,21 +62,63 @@ def chunks(text: str) -> Iterator[tuple[int, int]]:
         yield begin, end
 
 
-def _list_chunks(with_text: bool):
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows: list[list] = [[] for _ in range(6 if with_text else 5)]
-            for key, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                for begin, end in chunks(text):
-                    part = text[begin:end].strip()
-                    if part:
-                        values = (key, doc_id, begin, end, xxhash.xxh3_64_intdigest(part) - (1 << 63), part)
-                        for column, value in zip(rows, values):
-                            column.append(value)
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.string()]
-            names = ["row", "doc_id", "begin", "end", "chunk", "part"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(rows, kinds)], names[:len(rows)])
-    return cut
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+def _list_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The chunks of each text that hold words.  The text around a chunk that
+    may belong to its passage reaches from ``low`` to ``high``."""
+    schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), *((n, pa.int32()) for n in ("begin", "end", "low", "high")),
+                        ("chunk", pa.int64())])
+    for batch in batches:
+        rows = []
+        for key, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+            found = [(begin, end, part) for begin, end in chunks(text) if (part := text[begin:end].strip())]
+            rows += [(key, doc_id, begin, end, found[max(i - CHUNKS_BEFORE, 0)][0], found[min(i + 1, len(found) - 1)][1],
+                      xxhash.xxh3_64_intdigest(part) - (1 << 63)) for i, (begin, end, part) in enumerate(found)]
+        yield _batch(rows, schema)
+
+
+def _list_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of each chunk that occurs several times, with the text before
+    it (read backwards) and after it.  Next to another repeat there is none."""
+    schema = pa.schema([("row", pa.int64()), ("begin", pa.int32()), ("end", pa.int32()), ("chunk", pa.int64()),
+                        ("is_first", pa.bool_()), *((n, pa.string()) for n in ("part", "before", "after"))])
+    for batch in batches:
+        rows = []
+        for key, text, found in zip(*(c.to_pylist() for c in batch.columns)):
+            found.sort(key=lambda x: x["begin"])
+            repeats = [None, *(None if x["is_first"] else x for x in found), None]
+            for x, last, following in zip(found, repeats, repeats[2:]):
+                begin, end = x["begin"], x["end"]
+                inner_begin = not x["is_first"] and last and not text[last["end"]:begin].strip()
+                inner_end = not x["is_first"] and following and not text[end:following["begin"]].strip()
+                rows.append((key, begin, end, x["chunk"], x["is_first"], text[begin:end].strip(),
+                             None if inner_begin else text[x["low"]:begin][::-1], None if inner_end else text[end:x["high"]]))
+        yield _batch(rows, schema)
+
+
+def shared_start(text: str, other: str) -> int:
+    """The length of the words with which both texts begin."""
+    length = 0
+    for a, b in zip(_WORD.finditer(text), _WORD.finditer(other)):
+        if a[0] != b[0]:
+            break
+        length = a.end()
+    return length
+
+
+def _shared(text: Column, other: Column) -> Column:
+    """``shared_start`` of two columns; 0 where one is null."""
+
+    @F.arrow_udf("int")
+    def compare_batch(texts: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array([shared_start(a, b) if a and b else 0 for a, b in zip(texts.to_pylist(), others.to_pylist())],
+                        pa.int32())
+
+    return compare_batch(text, other)
 
 
 def _without(text: Column, repeats: Column) -> Column:
@@ -88,7 +137,7 @@ def remove_passages(text: str, repeats: list[tuple[int, int]]) -> str:
     passages: list[list[int]] = []
     for begin, end in sorted(set(repeats)):
         if passages and not text[passages[-1][1]:begin].strip():
-            passages[-1][1] = end
+            passages[-1][1] = max(end, passages[-1][1])
         else:
             passages.append([begin, end])
     kept, at = [], 0
@@ -106,13 +155,18 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     texts = keyed.filter("doc_id is not null and text is not null").select("_row", "doc_id", "text")
     place = F.struct("doc_id", "row", "begin")
-    firsts = (texts.mapInArrow(_list_chunks(False), _CHUNKS).groupBy("chunk")
-              .agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last").drop("last"))
-    found = (texts.mapInArrow(_list_chunks(True), _CHUNKS + ", part string").join(firsts, "chunk")
-             .withColumn("is_first", place == F.col("first")).drop("first"))
-    with staged(found, "repeated-chunks") as repeated:
-        kept = (repeated.filter("is_first").select("chunk", F.col("part").alias("first_part")).dropDuplicates(["chunk"]))
+    listed = texts.mapInArrow(_list_chunks, _CHUNKS)
+    firsts = (listed.groupBy("chunk").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+              .filter("first != last").drop("last"))
+    chunk = F.struct("begin", "end", "low", "high", "chunk", (place == F.col("first")).alias("is_first"))
+    found = listed.join(firsts, "chunk").groupBy(F.col("row").alias("_row")).agg(F.collect_set(chunk).alias("found"))
+    parts = texts.join(found, "_row").select("_row", "text", "found").mapInArrow(_list_parts, _PARTS)
+    with staged(parts, "repeated-chunks") as repeated:
+        kept = (repeated.filter("is_first").select("chunk", *(F.col(c).alias(f"first_{c}") for c in ("part", "before", "after")))
+                .dropDuplicates(["chunk"]))
         spans = (repeated.filter("not is_first").join(kept, "chunk").filter("part = first_part")
+                 .select("row", (F.col("begin") - _shared("before", "first_before")).alias("begin"),
+                         (F.col("end") + _shared("after", "first_after")).alias("end"))
                  .groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("_repeats")))
         spans = materialize(spans)
     return (keyed.join(spans.withColumnRenamed("row", "_row"), "_row", "left")

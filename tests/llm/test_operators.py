@@ -43,11 +43,23 @@ def test_repeated_passages(spark, docs):
     given = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("row", F.lit("own"))
     out = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(given).collect()}
     assert out[1] == rows[0][1] and out[3] is None and out[None] == passage
-    # The first and the last lines of a passage may stay, since their chunks hold neighbours too.
     assert out[2].startswith("Second one. ") and len(out[2]) < 0.4 * len(rows[1][1])
+    assert out[2].split() == "Second one. Other end.".split()
     assert line_dedup.remove_repeated_passages(docs).count() == len(ROWS)
 
 
+def test_short_passages_go_whole(spark):
+    """Passages of made-up words, cut in the middle of a clause at both ends."""
+    def words(name, n):
+        return " ".join(f"{name}{i}" + "," * (i % 6 == 5) for i in range(n))
+
+    rows = [(100 * copy + k, f"{words(f'x{copy}{k}v', 9)} {words(f'p{k}w', 52)} {words(f'y{copy}{k}v', 9)}")
+            for copy in (0, 1) for k in range(40)]
+    out = dict(line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
+    assert all(out[k] == text for k, text in rows[:40])
+    assert all(out[k].split() == text.split()[:9] + text.split()[-9:] for k, text in rows[40:])
+
+
 def test_quality_and_toxicity_without_labels(spark, docs):
     none = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     judged = quality.judge(docs, quality.train(docs, none))
