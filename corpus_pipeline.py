@@ -17,6 +17,8 @@ from hiregrid.llm.tables import read
 from hiregrid.session import new_scratch_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# Documents of which repeated passages made up this part of the words go whole.
+MOST_REPEATED = 0.8
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,9 +28,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take repeated passages out of the texts.  A document that has no word
-    left consisted of them alone, and goes."""
-    return (line_dedup.remove_repeated_passages(docs).filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    """Take repeated passages out of the texts.  A document that consisted
+    mostly of them goes: what is left of a near copy are fragments, too unlike
+    the first copy to be found by a comparison of whole texts."""
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    left = line_dedup.remove_repeated_passages(docs.withColumn("words", words))
+    return (left.filter(F.col("words") - words < MOST_REPEATED * F.col("words"))
             .withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS))
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hiregrid.llm import chat, jaccard_join, line_dedup, mixing, pii, quality, search, secret_scan, spans, toxicity
 
 LONG = " ".join(f"word{i}" for i in range(60))
@@ -60,6 +61,17 @@ def test_short_passages_go_whole(spark):
     assert all(out[k].split() == text.split()[:9] + text.split()[-9:] for k, text in rows[40:])
 
 
+def test_near_copies_leave_no_fragments(spark):
+    """Made-up documents: a text, a copy with one clause changed, and one that quotes half of it."""
+    clauses = [" ".join(f"c{i}w{k}" for k in range(8)) + ", " for i in range(12)]
+    own = " ".join(f"own{k}" for k in range(60))
+    texts = ["".join(clauses), "".join([*clauses[:6], "now this one is new, ", *clauses[7:]]), "".join(clauses[:6]) + own]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in enumerate(texts)],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    out = {r.doc_id: r.text for r in corpus_pipeline.remove_repeated_passages(spark, docs, "").collect()}
+    assert out[0] == texts[0] and out[2].strip() == own and set(out) == {0, 2}
+
+
 def test_quality_and_toxicity_without_labels(spark, docs):
     none = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     judged = quality.judge(docs, quality.train(docs, none))
