@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted lexicon.
 
 Texts are folded first: letter case, look-alike letters of other scripts,
-full-width forms and digits or signs used as letters all become plain letters.
+full-width and mathematical forms and digits or signs used as letters all become plain letters.
 An Aho-Corasick automaton then finds every lexicon term in one pass.  Terms
 begin at a word's start and may be stems.  A hit inside an exception phrase
 does not count.  The weights of the hits, added up and set against the text's
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import math
+import sys
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
@@ -40,19 +41,19 @@ MOST_TERMS = 5_000
 LOOKALIKES = str.maketrans(
     "авеіјкмнорсѕтухαεικνορτυχ0134578@$",
     "abeijkmhopcstyxaeikvoptuxoieastbas")
-_FOLDED_RANGE = 0x10000
+_CODE_POINTS = sys.maxunicode + 1
 
 
 @functools.cache
 def _fold_table() -> np.ndarray:
-    """The folded code point of every code point of the basic plane."""
+    """The folded code point of every code point."""
     def fold(c: int) -> int:
         plain = unicodedata.normalize("NFKC", chr(c)).lower() if not 0xD800 <= c < 0xE000 else chr(c)
         plain = plain.translate(LOOKALIKES)
         return ord(plain) if len(plain) == 1 else c
-    table = np.fromiter(map(fold, range(_FOLDED_RANGE)), dtype=np.uint32, count=_FOLDED_RANGE)
+    table = np.fromiter(map(fold, range(_CODE_POINTS)), dtype=np.uint32, count=_CODE_POINTS)
     letter = np.fromiter((chr(c).isalnum() and not 0xD800 <= c < 0xE000 for c in table.tolist()),
-                         dtype=bool, count=_FOLDED_RANGE)
+                         dtype=bool, count=_CODE_POINTS)
     return np.where(letter, table, np.uint32(32))
 
 
@@ -60,8 +61,7 @@ def fold(text: str) -> str:
     """The text in plain letters; whatever is no letter becomes a space.
     One space stands before the text and one after it."""
     chars = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
-    chars = np.where(chars < _FOLDED_RANGE, _fold_table()[np.minimum(chars, _FOLDED_RANGE - 1)], np.uint32(32))
-    return " " + chars.tobytes().decode("utf-32-le") + " "
+    return " " + _fold_table()[chars].tobytes().decode("utf-32-le") + " "
 
 
 @dataclass

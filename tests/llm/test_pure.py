@@ -72,6 +72,10 @@ def test_passages_are_removed_wherever_they_stand():
     assert line_dedup.remove_passages("a" + passage + "b", [(1, 1 + len(passage))]) == "ab"
 
 
+def test_mathematical_letters_are_folded():
+    assert toxicity.fold("\U0001D42F\U0001D456\U0001D4F5\U0001D4EE \U0001F600") == " vile   "
+
+
 def test_lexicon_folds_disguised_words_and_heeds_exceptions():
     lexicon = toxicity.Lexicon({" vile": 5.0}, [" vile dei "], 10.0, -3.0)
     # Made-up disguises: a digit, a Cyrillic letter and full-width letters.
