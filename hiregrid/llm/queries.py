@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, chat, jaccard_join, line_dedup, mixing, pii, quality, search, secret_scan, spans, toxicity
+from . import (bpe, chat, collocations, jaccard_join, lexical_search, line_dedup, mixing, pii, quality, search,
+               secret_scan, sharding, spans, toxicity)
 from .tables import read
 
 
@@ -69,6 +70,28 @@ def documents_in_target_mix(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", "source", "lang", "topic", "tokens", "probability"))
 
 
+def documents_in_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in one of 24 shards of the same number of rows;
+    documents of the same text share a shard where they fit in one."""
+    text = F.coalesce("text", F.lit(""))
+    rows = read(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"))
+    return sharding.deal(rows, F.array("text_hash"), 24).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together more often than chance."""
+    return collocations.collocations(read(spark, folder, "documents"), F.col("lang"), F.col("text"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item the ten documents that match its terms best."""
+    return lexical_search.rank(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts of the known forms, a digest of their
     positions, and all positions."""

@@ -99,3 +99,11 @@ def in_buffers(texts: Sequence[bytes]) -> Iterator[tuple[int, int]]:
         size += len(text) + 1
     if begin < len(texts):
         yield begin, len(texts)
+
+
+def range_hasher(data: np.ndarray):
+    """A function that gives the hash of each of many byte ranges of ``data``.
+    Equal bytes have equal hashes, wherever they stand."""
+    up, down = _power_tables(len(data) + 1)
+    total = np.r_[np.uint64(0), np.cumsum(_BYTE_VALUES[data] * up[:-1])]
+    return lambda starts, ends: mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
