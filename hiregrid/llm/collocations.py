@@ -36,7 +36,7 @@ MOST_WORDS = 5
 SAMPLE = 0.25
 FILTER_BITS = 1 << 26
 # Distinct phrases that a task holds before it hands them on.
-HELD_PHRASES = 1_000_000
+HELD_PHRASES = 250_000
 # Longer texts are cut after a piece.
 LONG_TEXT = 1 << 20
 _CUTS = b".,;:!?\n\x0b\x0c\r"
@@ -168,7 +168,8 @@ def _counts(texts: DataFrame, known, before, sizes: Sequence[int]) -> DataFrame:
         if held:
             yield from _merged(held).to_batches(100_000)
 
-    return (texts.mapInArrow(count, "lang string, phrase string, n bigint")
+    # Tasks have added up their own phrases already, so Spark need not before the shuffle.
+    return (texts.mapInArrow(count, "lang string, phrase string, n bigint").repartition("lang", "phrase")
             .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
 
 
