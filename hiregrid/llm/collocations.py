@@ -1,16 +1,21 @@
 """Phrases whose words stand together more often than chance, by sampled mining.
 
-Frequent phrases are found after Toivonen.  A sample of the texts is mined
-level by level with a lowered limit; it proposes phrases.  One pass over all
-texts then counts exactly every proposed phrase and the negative border: the
-phrases that are not proposed although both of their parts are (the words
-without the last and without the first; a single word always counts).  A
-border phrase that turns out frequent was missed by the sample, and longer
-phrases may hold it: a further pass counts those that this opens, until no
-frequent phrase is new.  The result is exact whatever the sample holds.
-
-Proposals reach the tasks as a bit field of fixed size.  Two phrases that
-share a bit only cause some more phrases to be counted.
+Frequent phrases are found after Toivonen.  A sample of the texts proposes
+phrases.  A pass over all texts then counts exactly every proposed phrase, and
+watches the negative border: the phrases that are not proposed although both of
+their parts are (the words without the last and without the first; a single
+word has none).  Border phrases that may be frequent were missed by the sample
+and may be part of longer ones: they are proposed for a further pass, which
+counts them and watches the border that they open, until none is left.  The
+result is exact whatever the sample holds.
+
+The border is far larger than what is frequent in it.  A phrase that occurs 100
+times in 30 parts of the texts occurs 4 times in one of them, so each task only
+reports what passes its part's allowance.  With more parts than the limit the
+allowance is nothing, and all of the border is summed up.
+
+Proposals reach the tasks as a bit field of fixed size.  Phrases that share a
+bit with a proposed one are counted as well, which changes no result.
 
 Texts are lower-cased (A to Z only) and cut into pieces at punctuation and
 line ends; a phrase never crosses a piece.  A null text counts as empty, a
@@ -32,11 +37,14 @@ from ..sources.tables import broadcast_if_small
 from .words import in_buffers, mix, range_hasher
 
 MOST_WORDS = 5
-# The part of the rows that the sample takes.
+# The part of the rows that the sample takes, the parts of the texts whose
+# samples one task mines together, and the bytes that it takes at once.
 SAMPLE = 0.25
+SAMPLED_PARTS = 4
+SAMPLED_BYTES = 32 << 20
 FILTER_BITS = 1 << 26
 # Distinct phrases that a task holds before it hands them on.
-HELD_PHRASES = 250_000
+HELD_PHRASES = 2_000_000
 # Longer texts are cut after a piece.
 LONG_TEXT = 1 << 20
 _CUTS = b".,;:!?\n\x0b\x0c\r"
@@ -46,7 +54,7 @@ _KIND[list(_CUTS)] = 2
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _CUT = re.compile(b"[" + _CUTS + b"]")
-_COUNTED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
+_NAMED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("hash", pa.int64()), ("n", pa.int64())])
 
 
 def _in_parts(text: bytes) -> Iterator[bytes]:
@@ -108,88 +116,148 @@ def _lang_hashes(langs: Sequence[str]) -> np.ndarray:
     return mix(range_hasher(data)(np.r_[0, ends[:-1] + 1], ends))
 
 
-def _to_count(words: Phrases, known: np.ndarray | None, before: np.ndarray | None,
-              sizes: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """Word positions of the phrases of each size that a pass counts: both
-    parts proposed, and not already so before."""
+def _due(words: Phrases, known: np.ndarray, before: np.ndarray | None,
+         most: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """The phrases of each size that a pass looks at: size, word positions,
+    hashes, and whether they are proposed.  These are proposed phrases and their
+    border, without what an earlier pass with the bits ``before`` looked at."""
     now = then = np.ones(0, dtype=bool)
-    for size in range(1, max(sizes) + 1):
+    for size in range(1, most + 1):
         whole = words.whole(size)
-        # A single word has no parts; it is counted by the first pass.
-        due = whole & now[:-1] & now[1:] if size > 1 else whole
-        done = whole & then[:-1] & then[1:] if size > 1 else whole & (before is not None)
-        if size in sizes:
-            yield size, np.flatnonzero(due & ~done)
-        at = np.flatnonzero(due)
+        opened = whole & now[:-1] & now[1:] if size > 1 else whole
+        known_parts = whole & then[:-1] & then[1:] if size > 1 else whole & (before is not None)
+        at = np.flatnonzero(opened)
         hashes = words.hashes(at, size)
+        proposed, old = _has(known, hashes), known_parts[at] & _has(before, hashes)
+        new = np.where(proposed, ~old, ~known_parts[at])
+        yield size, at[new], hashes[new], proposed[new]
         now, then = np.zeros(len(whole), dtype=bool), np.zeros(len(whole), dtype=bool)
-        now[at] = _has(known, hashes)
-        then[at] = done[at] & _has(before, hashes)
+        now[at], then[at] = proposed, old
+
+
+def _buffers(batch: pa.RecordBatch) -> Iterator[tuple[list[bytes], list[str]]]:
+    """The texts of a batch, long ones in parts, and their languages, as many as fit a buffer."""
+    parts = [(part, name) for text, name in zip(batch["text"].to_pylist(), batch["lang"].to_pylist())
+             for part in _in_parts(text.encode())]
+    for begin, end in in_buffers([part for part, _ in parts]):
+        yield [part for part, _ in parts[begin:end]], [name for _, name in parts[begin:end]]
+
+
+def _phrases(texts: list[bytes], names: list[str]) -> tuple[Phrases, dict[int, str]]:
+    """The phrases of a buffer, and the language of each number that stands for one."""
+    langs = list(dict.fromkeys(names))
+    seeds = dict(zip(langs, _lang_hashes(langs)))
+    return Phrases(texts, np.array([seeds[name] for name in names])), {int(v): k for k, v in seeds.items()}
+
+
+class Sums:
+    """Counts by hash, added up whenever many have come in."""
+
+    def __init__(self):
+        self.hashes, self.counts, self.waiting = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
+
+    def add(self, hashes: np.ndarray) -> None:
+        self.waiting.append(np.unique(hashes, return_counts=True))
+        if sum(len(x) for x, _ in self.waiting) > max(HELD_PHRASES // 2, len(self.hashes)):
+            self.total()
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        hashes, counts = (np.concatenate(x) for x in zip((self.hashes, self.counts), *self.waiting))
+        order = np.argsort(hashes)
+        hashes, counts = hashes[order], counts[order]
+        first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)])
+        self.hashes, self.waiting = hashes[first], []
+        self.counts = np.add.reduceat(counts, first) if len(first) else counts
+        return self.hashes, self.counts
+
+
+def _rows(hashes: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Counts of phrases that are known by their hash alone."""
+    none = pa.nulls(len(hashes), pa.string())
+    yield from pa.table([none, none, hashes.view(np.int64), counts], schema=_NAMED).to_batches(100_000)
+
+
+def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Phrases that occur more than once in the task's sample, level by level."""
+    def mine(texts: list[tuple[list[bytes], list[str]]]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+        for size in range(1, MOST_WORDS):
+            sums = Sums()
+            for buffer in texts:
+                *_, (_, _, hashes, _) = _due(_phrases(*buffer)[0], bits, None, size)
+                sums.add(hashes)
+            hashes, counts = sums.total()
+            hashes, counts = hashes[counts > 1], counts[counts > 1]
+            yield from _rows(hashes, counts)
+            place = hashes % np.uint64(FILTER_BITS)
+            np.bitwise_or.at(bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
+
+    held, size = [], 0
+    for batch in batches:
+        for texts, names in _buffers(batch):
+            held.append((texts, names))
+            size += sum(map(len, texts))
+            if size > SAMPLED_BYTES:
+                yield from mine(held)
+                held, size = [], 0
+    yield from mine(held)
 
 
 def _merged(tables: list[pa.Table]) -> pa.Table:
-    summed = pa.concat_tables(tables).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
-    return summed.rename_columns(["lang", "phrase", "n"]).cast(_COUNTED)
+    summed = pa.concat_tables(tables).group_by(["lang", "phrase", "hash"], use_threads=False).aggregate([("n", "sum")])
+    return summed.rename_columns(_NAMED.names).cast(_NAMED)
 
 
-def _counts(texts: DataFrame, known, before, sizes: Sequence[int]) -> DataFrame:
-    """Occurrences of each phrase that this pass counts; the first pass also
-    gives the words of each language, as the occurrences of ``''``."""
+def _count(known, before, allowance: int):
+    """Counts the proposed phrases by name.  Border phrases come as hashes with
+    what they have beyond the allowance, which comes as one row without a hash."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, old = (x and np.frombuffer(x.value, dtype=np.uint8) for x in (known, before))
-        held, rows = [], 0
+        named, rows, border = [], 0, Sums()
         for batch in batches:
-            names = batch["lang"].to_pylist()
-            parts = [(part, name) for text, name in zip(batch["text"].to_pylist(), names)
-                     for part in _in_parts(text.encode())]
-            codes = {name: i for i, name in enumerate(dict.fromkeys(names))}
-            table, seeds = pa.array(list(codes), pa.string()), _lang_hashes(list(codes))
-            for begin, end in in_buffers([part for part, _ in parts]):
-                lang = np.array([codes[name] for _, name in parts[begin:end]])
-                words = Phrases([part for part, _ in parts[begin:end]], seeds[lang])
-                text_of = {seed: i for i, seed in enumerate(seeds.tolist())}
+            for buffer in _buffers(batch):
+                words, names = _phrases(*buffer)
                 if before is None:
-                    found, n = np.unique(words.langs, return_counts=True)
-                    held.append(pa.table([table.take([text_of[x] for x in found.tolist()]), [""] * len(n), n],
-                                         schema=_COUNTED))
-                for size, at in _to_count(words, bits, old, sizes):
-                    _, first, n = np.unique(words.hashes(at, size), return_index=True, return_counts=True)
-                    at = at[first]
-                    order, back = np.unique(words.langs[at], return_inverse=True)
-                    lang_names = table.take(np.array([text_of[x] for x in order.tolist()], dtype=np.int64)[back])
-                    held.append(pa.table([lang_names, words.strings(at, size), n], schema=_COUNTED))
+                    langs, n = np.unique(words.langs, return_counts=True)
+                    named.append(pa.table([[names[x] for x in langs.tolist()], [""] * len(n), [0] * len(n), n], schema=_NAMED))
+                for size, at, hashes, proposed in _due(words, bits, old, MOST_WORDS):
+                    border.add(hashes[~proposed])
+                    found, first, n = np.unique(hashes[proposed], return_index=True, return_counts=True)
+                    at = at[proposed][first]
+                    langs, place = np.unique(words.langs[at], return_inverse=True)
+                    langs = pa.array([names[x] for x in langs.tolist()], pa.string()).take(pa.array(place))
+                    named.append(pa.table([langs, words.strings(at, size), found.view(np.int64), n], schema=_NAMED))
                     rows += len(at)
-                if rows > 2 * HELD_PHRASES:
-                    held = [_merged(held)]
-                    rows = held[0].num_rows
-                    if rows > HELD_PHRASES:
-                        yield from held.pop().to_batches(100_000)
+                if rows > HELD_PHRASES // 4:
+                    named = [_merged(named)]
+                    rows = named[0].num_rows
+                    if rows > HELD_PHRASES // 8:
+                        yield from named.pop().to_batches(100_000)
                         rows = 0
-        if held:
-            yield from _merged(held).to_batches(100_000)
-
-    # Tasks have added up their own phrases already, so Spark need not before the shuffle.
-    return (texts.mapInArrow(count, "lang string, phrase string, n bigint").repartition("lang", "phrase")
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
-
-
-def _with(known: np.ndarray, phrases: DataFrame) -> np.ndarray:
-    """The bit field with the bits of ``phrases`` (lang, phrase) set, too.
-    What comes to the driver is never larger than the field."""
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [x.encode() for x in batch["phrase"].to_pylist()]
-            if texts:
-                ends = np.cumsum([len(x) + 1 for x in texts]) - 1
-                hashes = range_hasher(np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8))(
-                    np.r_[0, ends[:-1] + 1], ends)
-                seeds = _lang_hashes(batch["lang"].to_pylist())
-                yield pa.record_batch([pa.array((mix(hashes ^ seeds) % np.uint64(FILTER_BITS)).astype(np.int64))], ["place"])
-
-    place = F.col("place")
-    blocks = (phrases.select("lang", "phrase").mapInArrow(places, "place bigint")
-              .groupBy(F.shiftright(place, 15).alias("block"))
-              .agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit(32767))).alias("bits")))
+                if len(border.hashes) > HELD_PHRASES:
+                    yield from _rows(*border.total())
+                    border = Sums()
+        if named:
+            yield from _merged(named).to_batches(100_000)
+        hashes, counts = border.total()
+        yield from _rows(hashes[counts > allowance], counts[counts > allowance] - allowance)
+        yield pa.record_batch([[None], [None], [None], [allowance]], schema=_NAMED)
+    return count
+
+
+def _sums(texts: DataFrame, function) -> DataFrame:
+    """What the tasks report, added up.  They have added up their own phrases
+    already, so Spark need not before the shuffle."""
+    return (texts.mapInArrow(function, "lang string, phrase string, hash bigint, n bigint").repartition("hash")
+            .groupBy("hash", "lang", "phrase").agg(F.sum("n").alias("n")))
+
+
+def _with(known: np.ndarray, hashes: DataFrame) -> np.ndarray:
+    """The bit field with the bits of ``hash`` set, too.  What comes to the
+    driver is never larger than the field."""
+    place = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1))
+    blocks = hashes.groupBy(F.shiftright(place, 15).alias("block")).agg(
+        F.bitmap_construct_agg(place.bitwiseAND(F.lit(32767))).alias("bits"))
     known = known.copy()
     for block, bits in blocks.collect():
         known[block * 4096:(block + 1) * 4096] |= np.frombuffer(bits, dtype=np.uint8)
@@ -202,23 +270,24 @@ def frequent_phrases(docs: DataFrame, lang: Column, text: Column, least: int = 1
     words with the phrase ``''``."""
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
-    sizes = range(1, MOST_WORDS + 1)
+    parts = max(1, texts.rdd.getNumPartitions())
     expected = SAMPLE * least
     lowered = max(2, round(expected - 3 * expected ** 0.5))
-    sample = texts.sample(SAMPLE, seed=1)
-    known = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    for size in sizes[:-1]:
-        sent = context.broadcast(known.tobytes())
-        longer = _with(known, _counts(sample, sent, None, [size]).filter((F.col("n") >= lowered) & (F.col("phrase") != "")))
-        if np.array_equal(longer, known):
-            break
-        known = longer
-    found, before = [], None
+    sample = texts.sample(SAMPLE, seed=1).coalesce(-(-parts // SAMPLED_PARTS))
+    known = _with(np.zeros(FILTER_BITS // 8, dtype=np.uint8), _sums(sample, _propose).filter(F.col("n") >= lowered))
+
+    found, before, allowance = [], None, (least - 1) // parts
     while True:
         sent = context.broadcast(known.tobytes())
-        counted = _counts(texts, sent, before, sizes).filter((F.col("n") >= least) | (F.col("phrase") == ""))
-        found.append(materialize(counted))
-        more = _with(known, found[-1].filter(F.col("phrase") != "").filter(F.size(F.split("phrase", " ")) < MOST_WORDS))
+        sums = materialize(_sums(texts, _count(sent, before, allowance)).filter(
+            (F.col("n") >= least) | (F.col("phrase") == "") | F.col("phrase").isNull() & (
+                F.col("hash").isNull() | (F.col("n") >= least - allowance * parts))))
+        unseen = sums.filter("hash is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        if unseen > allowance * parts:  # the texts came in more parts than planned
+            allowance = 0
+            continue
+        found.append(sums.filter("phrase is not null").select("lang", "phrase", "n"))
+        more = _with(known, sums.filter("phrase is null and hash is not null"))
         if np.array_equal(more, known):
             break
         before, known = sent, more
