@@ -9,10 +9,11 @@ and may be part of longer ones: they are proposed for a further pass, which
 counts them and watches the border that they open, until none is left.  The
 result is exact whatever the sample holds.
 
-The border is far larger than what is frequent in it.  A phrase that occurs 100
-times in 30 parts of the texts occurs 4 times in one of them, so each task only
-reports what passes its part's allowance.  With more parts than the limit the
-allowance is nothing, and all of the border is summed up.
+The border is far larger than what is frequent in it, so each task only reports
+what a border phrase has beyond an allowance of some occurrences.  All
+allowances together stay below the limit, so no frequent phrase can hide in
+them.  With more tasks than that the allowance is nothing, and all of the
+border is summed up.
 
 Proposals reach the tasks as a bit field of fixed size.  Phrases that share a
 bit with a proposed one are counted as well, which changes no result.
@@ -42,17 +43,19 @@ MOST_WORDS = 5
 SAMPLE = 0.25
 SAMPLED_PARTS = 4
 SAMPLED_BYTES = 32 << 20
-FILTER_BITS = 1 << 26
+FILTER_BITS = 1 << 25
+# The part of the limit that all allowances together make up.  A larger one
+# lets tasks report less, and takes more phrases for frequent that are not.
+ALLOWED = 0.6
 # Distinct phrases that a task holds before it hands them on.
 HELD_PHRASES = 2_000_000
 # Longer texts are cut after a piece.
 LONG_TEXT = 1 << 20
 _CUTS = b".,;:!?\n\x0b\x0c\r"
-_KIND = np.zeros(256, dtype=np.uint8)
-_KIND[list(b" \t")] = 1
-_KIND[list(_CUTS)] = 2
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+# For bytes.translate: A to Z in lower case and white space and cuts as spaces;
+# 0 for a character of a word, 1 for white space, 2 for a cut.
+_SPACED = bytes(32 if c in b" \t" + _CUTS else c + 32 if 65 <= c <= 90 else c for c in range(256))
+_KIND = bytes(2 if c in _CUTS else int(c in b" \t") for c in range(256))
 _CUT = re.compile(b"[" + _CUTS + b"]")
 _NAMED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("hash", pa.int64()), ("n", pa.int64())])
 
@@ -71,17 +74,17 @@ class Phrases:
     range of bytes with a single space between words."""
 
     def __init__(self, texts: Sequence[bytes], langs: np.ndarray):
-        data = _LOWER[np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8)]
-        kind = _KIND[data]
-        edges = np.flatnonzero(np.diff(np.r_[False, kind == 0].view(np.int8)))
-        starts, ends = edges[::2], edges[1::2]
+        joined = b"\n".join([*texts, b""])
+        kind = np.frombuffer(joined.translate(_KIND), dtype=np.uint8)
         kept = kind == 0
+        edges = np.flatnonzero(np.diff(kept.view(np.int8), prepend=np.int8(0)))
+        starts, ends = edges[::2], edges[1::2]
         kept[ends] = True
-        self.data = np.where(kind == 0, data, np.uint8(32))[kept]
+        self.data = np.frombuffer(joined.translate(_SPACED), dtype=np.uint8)[kept]
         self.offsets = np.r_[0, np.cumsum(ends - starts + 1)]
-        self.pieces = np.cumsum(kind == 2)[starts]
-        text_ends = np.cumsum([len(t) + 1 for t in texts])
-        self.langs = langs[np.searchsorted(text_ends, starts, side="right")]
+        self.pieces = np.searchsorted(np.flatnonzero(kind == 2), starts)
+        first = np.searchsorted(starts, np.r_[0, np.cumsum([len(t) + 1 for t in texts])])
+        self.langs = np.repeat(langs, np.diff(first))
         self._hash = range_hasher(self.data)
 
     def whole(self, size: int) -> np.ndarray:
@@ -116,23 +119,29 @@ def _lang_hashes(langs: Sequence[str]) -> np.ndarray:
     return mix(range_hasher(data)(np.r_[0, ends[:-1] + 1], ends))
 
 
-def _due(words: Phrases, known: np.ndarray, before: np.ndarray | None,
-         most: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def _due(words: Phrases, known: np.ndarray, before: np.ndarray | None, most: int,
+         burst: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """The phrases of each size that a pass looks at: size, word positions,
     hashes, and whether they are proposed.  These are proposed phrases and their
-    border, without what an earlier pass with the bits ``before`` looked at."""
-    now = then = np.ones(0, dtype=bool)
+    border, without what an earlier pass with the bits ``before`` looked at.
+
+    Last come the hashes of phrases that nobody proposed but that occur about
+    ``burst`` times in these texts alone, such as a line repeated in one document.
+    They open longer phrases at once, not one word in each pass."""
+    now = then = wide = np.ones(0, dtype=bool)
     for size in range(1, most + 1):
         whole = words.whole(size)
         opened = whole & now[:-1] & now[1:] if size > 1 else whole
         known_parts = whole & then[:-1] & then[1:] if size > 1 else whole & (before is not None)
-        at = np.flatnonzero(opened)
-        hashes = words.hashes(at, size)
-        proposed, old = _has(known, hashes), known_parts[at] & _has(before, hashes)
-        new = np.where(proposed, ~old, ~known_parts[at])
-        yield size, at[new], hashes[new], proposed[new]
-        now, then = np.zeros(len(whole), dtype=bool), np.zeros(len(whole), dtype=bool)
-        now[at], then[at] = proposed, old
+        at = np.flatnonzero(whole & wide[:-1] & wide[1:] if size > 1 else whole)
+        hashes, opened, known_parts = words.hashes(at, size), opened[at], known_parts[at]
+        proposed, old = _has(known, hashes), known_parts & _has(before, hashes)
+        new = opened & np.where(proposed, ~old, ~known_parts)
+        place = (hashes & np.uint64(0xFFFFF)).astype(np.int64)
+        bursts = ~proposed & (np.bincount(place, minlength=1)[place] >= burst)
+        yield size, at[new], hashes[new], proposed[new], hashes[bursts]
+        now, then, wide = (np.zeros(len(whole), dtype=bool) for _ in range(3))
+        now[at], then[at], wide[at] = opened & proposed, old, proposed | bursts
 
 
 def _buffers(batch: pa.RecordBatch) -> Iterator[tuple[list[bytes], list[str]]]:
@@ -184,7 +193,7 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for size in range(1, MOST_WORDS):
             sums = Sums()
             for buffer in texts:
-                *_, (_, _, hashes, _) = _due(_phrases(*buffer)[0], bits, None, size)
+                *_, (_, _, hashes, _, _) = _due(_phrases(*buffer)[0], bits, None, size, len(bits))
                 sums.add(hashes)
             hashes, counts = sums.total()
             hashes, counts = hashes[counts > 1], counts[counts > 1]
@@ -208,20 +217,22 @@ def _merged(tables: list[pa.Table]) -> pa.Table:
     return summed.rename_columns(_NAMED.names).cast(_NAMED)
 
 
-def _count(known, before, allowance: int):
+def _count(known, before, allowance: int, least: int):
     """Counts the proposed phrases by name.  Border phrases come as hashes with
-    what they have beyond the allowance, which comes as one row without a hash."""
+    what they have beyond the allowance, which comes as one row without a hash.
+    Bursts come with the full limit, to be proposed for the next pass."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, old = (x and np.frombuffer(x.value, dtype=np.uint8) for x in (known, before))
-        named, rows, border = [], 0, Sums()
+        named, rows, border, bursts = [], 0, Sums(), [np.zeros(0, np.uint64)]
         for batch in batches:
             for buffer in _buffers(batch):
                 words, names = _phrases(*buffer)
                 if before is None:
                     langs, n = np.unique(words.langs, return_counts=True)
                     named.append(pa.table([[names[x] for x in langs.tolist()], [""] * len(n), [0] * len(n), n], schema=_NAMED))
-                for size, at, hashes, proposed in _due(words, bits, old, MOST_WORDS):
+                for size, at, hashes, proposed, more in _due(words, bits, old, MOST_WORDS, max(4, least // 4)):
                     border.add(hashes[~proposed])
+                    bursts.append(np.unique(more))
                     found, first, n = np.unique(hashes[proposed], return_index=True, return_counts=True)
                     at = at[proposed][first]
                     langs, place = np.unique(words.langs[at], return_inverse=True)
@@ -241,6 +252,8 @@ def _count(known, before, allowance: int):
             yield from _merged(named).to_batches(100_000)
         hashes, counts = border.total()
         yield from _rows(hashes[counts > allowance], counts[counts > allowance] - allowance)
+        bursts = np.unique(np.concatenate(bursts))
+        yield from _rows(bursts, np.full(len(bursts), least))
         yield pa.record_batch([[None], [None], [None], [allowance]], schema=_NAMED)
     return count
 
@@ -276,10 +289,10 @@ def frequent_phrases(docs: DataFrame, lang: Column, text: Column, least: int = 1
     sample = texts.sample(SAMPLE, seed=1).coalesce(-(-parts // SAMPLED_PARTS))
     known = _with(np.zeros(FILTER_BITS // 8, dtype=np.uint8), _sums(sample, _propose).filter(F.col("n") >= lowered))
 
-    found, before, allowance = [], None, (least - 1) // parts
+    found, before, allowance = [], None, int(ALLOWED * (least - 1)) // parts
     while True:
         sent = context.broadcast(known.tobytes())
-        sums = materialize(_sums(texts, _count(sent, before, allowance)).filter(
+        sums = materialize(_sums(texts, _count(sent, before, allowance, least)).filter(
             (F.col("n") >= least) | (F.col("phrase") == "") | F.col("phrase").isNull() & (
                 F.col("hash").isNull() | (F.col("n") >= least - allowance * parts))))
         unseen = sums.filter("hash is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -287,6 +300,8 @@ def frequent_phrases(docs: DataFrame, lang: Column, text: Column, least: int = 1
             allowance = 0
             continue
         found.append(sums.filter("phrase is not null").select("lang", "phrase", "n"))
+        if before is not None and found[-1].isEmpty():
+            break  # none of the phrases missed before is frequent, so none that holds one is
         more = _with(known, sums.filter("phrase is null and hash is not null"))
         if np.array_equal(more, known):
             break
