@@ -14,11 +14,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.tables import broadcast_if_small
 from .arrivals import ARRIVAL_ORDER, POSTING_COLUMNS, SLOT_KEY
 
 ID = "posting_id"
 
 
+def not_stored(rows: DataFrame, stored: DataFrame, key: tuple[str, ...] = (ID,)) -> DataFrame:
+    """The rows whose ``key`` is not in ``stored``.
+
+    A load is small and the store is huge, so the load's keys go to the stored
+    ones: when few enough to broadcast (counted exactly), they filter the stored
+    keys where these are read, and only the matches move.  Neither an anti join
+    nor a hint can do that, as its right side must be the stored keys.  Larger
+    batches take the ordinary anti join."""
+    key = list(key)
+    wanted = rows.select(*key).distinct()
+    sent = broadcast_if_small(wanted)
+    if sent is wanted:
+        return rows.join(stored.select(*key), key, "left_anti")
+    found = stored.select(*key).join(sent, key, "left_semi").distinct()
+    return rows.join(F.broadcast(found), key, "left_anti")
+
+
 def first_by(rows: DataFrame, order: list[str], payload: list[str], key: str = ID) -> DataFrame:
     """For each ``key``, the row first in ``order`` (whole row intact).
 
@@ -58,7 +76,7 @@ def new_postings(normalized: DataFrame, stored: DataFrame,
     posting columns so callers can trace which arrival was inserted.
     """
     winners = first_arrivals(normalized, order)
-    return winners.join(stored.select(ID), ID, "left_anti")
+    return not_stored(winners, stored)
 
 
 def insert_if_absent(stored: DataFrame, added: DataFrame) -> DataFrame:
@@ -73,7 +91,7 @@ def new_slots(flags: DataFrame, stored: DataFrame, order: list[str] = ARRIVAL_OR
     finds them, from narrow columns alone: posting_id, ``order``, the slot
     key and ``keep``.  No text is sorted or shuffled."""
     winners = first_by(flags.filter(~F.col("malformed")), order, [*SLOT_KEY, *keep])
-    return winners.join(stored.select(ID), ID, "left_anti")
+    return not_stored(winners, stored)
 
 
 def classify_arrivals(flags: DataFrame, stored: DataFrame,
@@ -94,8 +112,7 @@ def classify_arrivals(flags: DataFrame, stored: DataFrame,
 
 def new_skill_pairs(tagged_pairs: DataFrame, stored_pairs: DataFrame) -> DataFrame:
     """Pairs of newly added postings not already in the stored pair table."""
-    return (tagged_pairs.select(ID, "skill").distinct()
-            .join(stored_pairs.select(ID, "skill"), [ID, "skill"], "left_anti"))
+    return not_stored(tagged_pairs.select(ID, "skill").distinct(), stored_pairs, (ID, "skill"))
 
 
 def enforce_skill_parent(pairs: DataFrame, postings: DataFrame) -> DataFrame:

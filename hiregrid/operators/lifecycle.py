@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import records as R
-from .arrivals import ARRIVAL_ORDER, SLOT_KEY
+from .arrivals import ARRIVAL_ORDER, SLOT_KEY, with_page_cap
 from .skew import join_splitting_hot_keys
 
 ID = "posting_id"
@@ -146,3 +146,47 @@ def capture_lag(firsts: DataFrame) -> DataFrame:
         F.ceil(lag / F.lit(MICROS_PER_HOUR)))
     return (firsts.select(ID, created.alias("created_at"), "pulled_at")
             .withColumn("lag_hours", hours.cast("bigint")))
+
+
+VERSION_STATE = ["title", "salary_min", "salary_max", "description"]
+
+
+def posting_versions(normalized: DataFrame) -> DataFrame:
+    """Every version of a posting's pay and text and when it was advertised.
+
+    A posting's state in a run is that of its first arrival there, taken by a
+    minimum that combines map-side.  A version lasts as long as following runs
+    with the posting show the same state; runs without it end nothing."""
+    slot = ["combo_idx", "page", "pos"]
+    state = F.struct(*VERSION_STATE)
+    shown = (normalized.groupBy("posting_id", "run_id", "pulled_at")
+             .agg(F.min(F.struct(*slot, state.alias("state"))).alias("first"))
+             .select("posting_id", "run_id", "pulled_at", "first.state"))
+    # One row for each run that shows the posting.
+    runs = Window.partitionBy("posting_id").orderBy("pulled_at", "run_id")
+    changed = ~F.col("state").eqNullSafe(F.lag("state").over(runs))
+    numbered = (shown.withColumn("starts", changed.cast("int"))
+                .withColumn("version", F.sum("starts").over(runs).cast("int")))
+    versions = numbered.groupBy("posting_id", "version").agg(
+        F.min("pulled_at").alias("valid_from"), F.count(F.lit(1)).alias("runs"), F.min("state").alias("state"))
+    next_from = F.lead("valid_from").over(Window.partitionBy("posting_id").orderBy("version"))
+    return versions.withColumn("valid_to", next_from).select(
+        "posting_id", "version", "valid_from", "valid_to", "runs", "state.*")
+
+
+def exclusive_finds(valid: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per search combination, the postings found, those that no other
+    combination found in any run, and what the searches cost in calls.
+
+    An id is exclusive when the least and the greatest combination that found
+    it are the same, which needs no join of the finds with each other."""
+    combo = ["title_bucket", "city_query"]
+    found = valid.select("posting_id", F.struct(*combo).alias("combo")).distinct()
+    owners = found.groupBy("posting_id").agg(F.min("combo").alias("least"), F.max("combo").alias("greatest"))
+    own = (owners.filter(F.col("least") == F.col("greatest")).groupBy("least.title_bucket", "least.city_query")
+           .agg(F.count(F.lit(1)).alias("exclusive")))
+    finds = found.groupBy("combo.title_bucket", "combo.city_query").agg(F.count(F.lit(1)).alias("postings"))
+    searches = with_page_cap(manifest).groupBy(*combo).agg(F.sum("calls").cast("bigint").alias("calls"))
+    return (searches.join(finds, combo, "left").join(own, combo, "left").na.fill(0, ["postings", "exclusive"])
+            .select(*combo, "postings", "exclusive", "calls",
+                    F.when(F.col("calls") > 0, F.col("exclusive") / F.col("calls")).alias("exclusive_per_call")))

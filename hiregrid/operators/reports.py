@@ -265,26 +265,50 @@ def salary_by_skill(pairs: DataFrame, postings: DataFrame) -> DataFrame:
 def skill_salary_premium(pairs: DataFrame, postings: DataFrame) -> DataFrame:
     """Per bucket and skill, how much higher the mean upper salary is with
     the skill than without it.  'Without' figures are bucket totals minus
-    'with' totals, so no posting is joined to the skills it lacks."""
+    'with' totals, so no posting is joined to the skills it lacks.
+
+    The totals are decimals: differences of floating-point sums would leave a
+    rest where nothing is left.  Salaries of 10^20 and more count as infinite."""
     paid = postings.select(ID, "title_bucket", valid_salary("salary_max").alias("pay")).filter(
         F.col("pay").isNotNull())
-    totals = paid.groupBy("title_bucket").agg(F.count(F.lit(1)).alias("_n"),
-                                              F.sum("pay").alias("_sum"))
+    huge = F.abs("pay") >= 1e20
+    sums = [F.count(F.lit(1)).alias("n"), F.count_if(huge).alias("huge"),
+            F.coalesce(F.sum(F.when(~huge, F.col("pay")).cast("decimal(38, 12)")), F.lit(0)).alias("sum")]
+    totals = paid.groupBy("title_bucket").agg(F.struct(*sums).alias("all"))
     with_skill = (pairs.select(ID, "skill").distinct().join(paid, ID)
-                  .groupBy("title_bucket", "skill").agg(F.count(F.lit(1)).alias("with_n"),
-                                                        F.sum("pay").alias("_with_sum")))
+                  .groupBy("title_bucket", "skill").agg(F.struct(*sums).alias("own")))
     joined = with_skill.join(totals, with_skill["title_bucket"].eqNullSafe(totals["title_bucket"]))
-    without_n = F.col("_n") - F.col("with_n")
-    with_mean = F.col("_with_sum") / F.col("with_n")
-    without_mean = F.when(without_n > 0, (F.col("_sum") - F.col("_with_sum")) / without_n)
-    out = joined.select(with_skill["title_bucket"], "skill", "with_n",
-                        with_mean.alias("with_mean"), without_n.alias("without_n"),
-                        without_mean.alias("without_mean"))
+
+    def mean(total: Column, n: Column, beyond: Column) -> Column:
+        return F.when(beyond > 0, F.lit(float("inf"))).when(n > 0, total.cast("double") / n)
+
+    without_n = F.col("all.n") - F.col("own.n")
+    out = joined.select(with_skill["title_bucket"], "skill", F.col("own.n").alias("with_n"),
+                        mean(F.col("own.sum"), F.col("own.n"), F.col("own.huge")).alias("with_mean"),
+                        without_n.alias("without_n"),
+                        mean(F.col("all.sum") - F.col("own.sum"), without_n,
+                             F.col("all.huge") - F.col("own.huge")).alias("without_mean"))
     premium = F.when(F.col("without_mean").isNotNull() & (F.col("without_mean") != 0),
                      F.col("with_mean") / F.col("without_mean") - 1)
     return out.withColumn("premium", premium)
 
 
+def skill_pair_trend(pairs: DataFrame, postings: DataFrame) -> DataFrame:
+    """Distinct postings that ask for both of two skills, by week of first
+    sighting, and the change from the previous calendar week.
+
+    The self-join is on posting and week over distinct rows, so a posting
+    gives at most one row for each two of its skills."""
+    weeks = postings.filter(F.col("pulled_at").isNotNull()).select(ID, week_start(F.col("pulled_at")).alias("week"))
+    held = pairs.select(ID, "skill").join(weeks, ID).distinct()
+    both = (held.withColumnRenamed("skill", "skill_a").join(held.withColumnRenamed("skill", "skill_b"), [ID, "week"])
+            .filter(F.col("skill_a") < F.col("skill_b")))
+    weekly = both.groupBy("skill_a", "skill_b", "week").agg(F.count(F.lit(1)).alias("postings"))
+    out = _with_previous_week(weekly, ["skill_a", "skill_b"], ["postings"])
+    return out.select("skill_a", "skill_b", "week", "postings",
+                      (F.col("postings") - F.col("_prev_postings")).alias("change"))
+
+
 def company_skill_profile(pairs: DataFrame, postings: DataFrame, k: int = 5) -> DataFrame:
     """For each company, its k most asked-for skills."""
     per = (skill_rows(pairs, postings, "company").filter(F.col("company").isNotNull())

@@ -93,8 +93,7 @@ def load_runs(store: PostingStore, landed: DataFrame, manifest: DataFrame,
 
     added = store.postings_of(run_ids, with_load=True)
     tagged = T.row_skill_pairs(added, entries, ["load_id"])
-    pairs = tagged.join(store.pairs(exclude_loads=run_ids), ["posting_id", "skill"], "left_anti")
-    store.write_pairs(pairs)
+    store.write_pairs(D.not_stored(tagged, store.pairs(exclude_loads=run_ids), ("posting_id", "skill")))
 
     if write_log:
         store.write_run_log(runs)

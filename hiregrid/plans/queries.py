@@ -356,7 +356,8 @@ def skill_rank_change(spark: SparkSession, folder: str) -> DataFrame:
 def new_postings_per_week(spark: SparkSession, folder: str) -> DataFrame:
     """Postings first seen per week, title bucket and city, after loading every run."""
     t = Tables(spark, folder)
-    order_cols = ["pulled_at", "_src", "combo_idx", "page", "pos", "title_bucket", "city_query"]
+    # An id stored once with and once without a time was first seen at that time.
+    order_cols = ["undated", "pulled_at", "_src", "combo_idx", "page", "pos", "title_bucket", "city_query"]
     stored = t.postings.select(
         "posting_id", "pulled_at", "title_bucket", "city_query", F.lit(0).alias("_src"),
         F.lit(None).cast("bigint").alias("combo_idx"), F.lit(None).cast("int").alias("page"),
@@ -364,7 +365,7 @@ def new_postings_per_week(spark: SparkSession, folder: str) -> DataFrame:
     added = _added_slots(t).select(
         "posting_id", "pulled_at", "title_bucket", "city_query", F.lit(1).alias("_src"),
         "combo_idx", "page", "pos")
-    table = stored.unionByName(added).select(
+    table = stored.unionByName(added).withColumn("undated", F.col("pulled_at").isNull()).select(
         "posting_id", F.struct(*[F.col(c) for c in order_cols]).alias("_order"))
     return RP.new_postings_per_week(table)
 
@@ -467,6 +468,24 @@ def capture_lag(spark: SparkSession, folder: str) -> DataFrame:
     return L.capture_lag(_postings_at(t, D.first_by(_valid(t), A.ARRIVAL_ORDER, A.SLOT_KEY)))
 
 
+def posting_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each posting's pay and text, with the time it was advertised."""
+    t = Tables(spark, folder)
+    return L.posting_versions(A.normalize_postings(_landed(t)))
+
+
+def exclusive_finds(spark: SparkSession, folder: str) -> DataFrame:
+    """Per search combination, the postings no other search found and their cost in calls."""
+    t = Tables(spark, folder)
+    return L.exclusive_finds(_valid(t), t.search_requests)
+
+
+def skill_pair_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """How often two skills are asked for together, by week, with the change."""
+    t = Tables(spark, folder)
+    return RP.skill_pair_trend(t.posting_skills, t.postings)
+
+
 # -- loading checks -----------------------------------------------------------------------
 
 def dedup_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
