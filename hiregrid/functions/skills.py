@@ -16,9 +16,9 @@ order.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Characters that count as white space between the words of a form: Java's
@@ -34,6 +34,8 @@ class SkillEntry:
     skill: str
     ordinal: int
     forms: tuple[str, ...]
+    # A regular expression that takes the place of the forms.
+    pattern: str | None = None
 
 
 def _escape_char(ch: str) -> str:
@@ -59,6 +61,31 @@ def skill_pattern(forms: tuple[str, ...]) -> str | None:
             + WORD_CHAR_CLASS + ")")
 
 
+# The letter R as a skill: before a word such as "programming", a comma or "and".
+R_IN_CONTEXT = (f"(?<!{WORD_CHAR_CLASS})r(?!{WORD_CHAR_CLASS})(?={WHITESPACE_CLASS}+(programming|language|studio|package|script)"
+                f"|{WHITESPACE_CLASS}*,|{WHITESPACE_CLASS}+and(?!{WORD_CHAR_CLASS}))")
+
+
+def entry_pattern(entry: SkillEntry) -> str | None:
+    """The case-insensitive pattern that finds a skill: its own or that of its forms."""
+    return skill_pattern(entry.forms) if entry.pattern is None else "(?iu)" + entry.pattern
+
+
+def with_patterns(spark: SparkSession, entries: list[SkillEntry], patterns: dict[str, str]) -> list[SkillEntry]:
+    """The dictionary with a regular expression for each skill in ``patterns``,
+    in place of its forms or as a new skill at the end.  An invalid expression
+    raises a ValueError, before anything is tagged with it."""
+    for skill, pattern in patterns.items():
+        try:
+            # Compiled by the engine that will search with it, whose syntax differs from Python's.
+            spark.range(1).select(F.lit("").rlike("(?iu)" + pattern)).collect()
+        except Exception as error:
+            raise ValueError(f"the pattern of {skill!r} is not a regular expression: {pattern}") from error
+    last = max((e.ordinal for e in entries), default=0)
+    new = [SkillEntry(skill, last + 1 + i, ()) for i, skill in enumerate(s for s in patterns if s not in {e.skill for e in entries})]
+    return [replace(e, forms=(), pattern=patterns[e.skill]) if e.skill in patterns else e for e in entries + new]
+
+
 def load_dictionary(skill_terms: DataFrame) -> list[SkillEntry]:
     """Collect a skill dictionary (a bounded configuration table) in ordinal order."""
     rows = (skill_terms.select("skill", "ordinal", "forms")
@@ -147,7 +174,7 @@ def skill_masks(text: Column, entries: list[SkillEntry], folded: Column | None =
     for i, name in enumerate(mask_names(entries)):
         expr = F.lit(0).cast("bigint")
         for j, entry in enumerate(entries[i * BITS_PER_MASK:(i + 1) * BITS_PER_MASK]):
-            pattern = skill_pattern(entry.forms)
+            pattern = entry_pattern(entry)
             if pattern is None:
                 continue
             expr = expr + F.when(_occurs(text, folded, entry, pattern), F.lit(1 << j)).otherwise(
@@ -172,7 +199,7 @@ def skills_of(text: Column, entries: list[SkillEntry], prefilter: bool = True) -
     folded = folded_text(text) if prefilter else None
     items = []
     for entry in entries:
-        pattern = skill_pattern(entry.forms)
+        pattern = entry_pattern(entry)
         if pattern is not None:
             items.append(F.when(_occurs(text, folded, entry, pattern), F.lit(entry.skill)))
     if not items:

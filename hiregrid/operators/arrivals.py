@@ -148,11 +148,14 @@ def valid_flag(v: Column, text: Column | None = None) -> Column:
 
 def with_validity(arrivals: DataFrame) -> DataFrame:
     """Add ``malformed`` and ``posting_id`` (NULL for malformed rows); keeps
-    the parsed record in ``_v`` for later field reads."""
-    df = arrivals.withColumn("_v", R.parse_record(F.col("record")))
+    the parsed record in ``_v`` for later field reads.  Rows that come with
+    ``_v`` are not parsed again."""
+    parsed = "_v" in arrivals.columns
+    df = arrivals if parsed else arrivals.withColumn("_v", R.parse_record(F.col("record")))
     df = with_field_types(df, ["id", "title"])
     v = F.col("_v")
-    ok = valid_flag(v, F.col("record"))
+    ok = (R.is_object(v) & R.is_truthy(v, "$.id", _type_col("id")) & R.is_truthy(v, "$.title", _type_col("title"))
+          if parsed else valid_flag(v, F.col("record")))
     df = df.withColumn("malformed", ~ok)
     df = df.withColumn("posting_id", F.when(~F.col("malformed"),
                                             R.id_text(v, "$.id", _type_col("id"))))

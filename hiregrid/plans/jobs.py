@@ -14,16 +14,20 @@ several runs, the rebuild and the streaming load all share it.
 
 from __future__ import annotations
 
+import json
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.skills import SkillEntry
+from ..functions import records as R
+from ..functions.skills import SkillEntry, with_patterns
 from ..operators import arrivals as A
 from ..operators import dedup as D
 from ..operators import metrics as M
+from ..operators import pages as PG
 from ..operators import quality as QC
 from ..operators import reports as RP
 from ..operators import tagging as T
@@ -131,15 +135,93 @@ def retag_backfill(store: PostingStore, entries: list[SkillEntry]) -> DataFrame:
     return store.pairs()
 
 
+def retag_with_patterns(store: PostingStore, entries: list[SkillEntry], patterns: dict[str, str]) -> DataFrame:
+    """:func:`retag_backfill` with a dictionary in which the skills in
+    ``patterns`` are found by a regular expression that may look at context.
+    An invalid one raises a ValueError and leaves the store as it was."""
+    return retag_backfill(store, with_patterns(store.spark, entries, patterns))
+
+
+def ingest_response_pages(store: PostingStore, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Load the search service's raw response pages (see ``operators.pages``):
+    the first valid copy of each posting that is not stored yet.
+
+    Returns the added postings and the unreadable pages with the combinations
+    that they cost, which are also written to the store's ``unreadable_pages``."""
+    with staged(PG.read_pages(pages).drop("_page"), "pages") as read:
+        PG.unreadable_pages(read).write.mode("append").parquet(store.unreadable_pages_path)
+        # Documents are parsed where they are read; a parsed page cannot be stored.
+        arrivals = PG.page_arrivals(read.withColumn("_page", R.parse_record("document")))
+        fields = A.with_posting_fields(A.with_validity(arrivals)).select(*A.SLOT_KEY, "malformed", *A.POSTING_COLUMNS)
+        added = D.not_stored(D.first_arrivals(fields), store.postings())
+        run_ids = [r["run_id"] for r in read.select("run_id").distinct().collect()]
+        store.write_postings(materialize(added.withColumn("load_id", F.col("run_id"))))
+    return store.postings_of(run_ids), store.spark.read.parquet(store.unreadable_pages_path)
+
+
+def restore_from_export(store: PostingStore, path: str) -> DataFrame:
+    """Rebuild the store's two tables from the flat postings export at ``path``
+    alone.  Descriptions and pairs without a posting were never exported.
+
+    Returns one row per record of the file with its ``skills``."""
+    flat = sinks.read_csv(store.spark, path, sinks.FLAT_SCHEMA).withColumns({
+        "description": F.lit(None).cast("string"),
+        "skills": F.coalesce(F.split("skills", "[|]"), F.array().cast("array<string>"))})
+    restored = store.with_new("postings", "pairs")
+    load = F.lit("restored").alias("load_id")
+    restored.write_postings(flat.select(*A.POSTING_COLUMNS, load))
+    restored.write_pairs(flat.select("posting_id", F.explode("skills").alias("skill")).distinct().select("*", load))
+    restored.adopt()
+    return flat.select(*A.POSTING_COLUMNS, "skills")
+
+
+def repair_store(store: PostingStore, runs: DataFrame | None = None) -> DataFrame:
+    """Mend a store that holds postings more than once: keep the first-seen row
+    of each id, whole, and each skill pair of a stored posting once.
+
+    Removed rows go to a new folder under ``repairs``, where ``copies`` says how
+    many equal ones there were; nothing is replaced before they are written.  Both
+    tables change in one step, and the repaired store is validated.  Returns the
+    kept postings with ``removed``, the number of the id's other rows."""
+    columns = A.POSTING_COLUMNS
+    # Equal rows are counted first, so an id with very many copies is no large group.
+    rows = store.postings().groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    rows = materialize(rows.withColumn("row", F.struct(*columns)).select("posting_id", "row", "copies"))
+    first = F.struct(F.col("row.pulled_at").isNull(), "row.pulled_at", "row")
+    kept = materialize(rows.groupBy("posting_id").agg(F.min_by("row", first).alias("kept"), F.sum("copies").alias("n")))
+    repairs = f"{store.root}/repairs/{uuid.uuid4().hex[:12]}"
+    others = rows.join(kept.filter("n > 1"), "posting_id").withColumn(
+        "copies", F.col("copies") - F.col("row").eqNullSafe(F.col("kept")).cast("int"))
+    others.filter("copies > 0").select("row.*", "copies").write.parquet(f"{repairs}/postings")
+
+    pairs = store.pairs().groupBy("posting_id", "skill").agg(F.count(F.lit(1)).alias("copies"))
+    pairs = materialize(pairs.join(kept.select("posting_id", F.lit(1).alias("stored")), "posting_id", "left")
+                        .na.fill(0, ["stored"]))
+    (pairs.withColumn("copies", F.col("copies") - F.col("stored")).filter("copies > 0")
+     .select("posting_id", "skill", "copies").write.parquet(f"{repairs}/posting_skills"))
+
+    repaired, load = store.with_new("postings", "pairs"), F.lit("repaired").alias("load_id")
+    repaired.write_postings(kept.select("kept.*", load))
+    repaired.write_pairs(pairs.filter("stored = 1").select("posting_id", "skill", load))
+    repaired.adopt()
+    validate_store(store, runs)
+    return kept.select("kept.*", (F.col("n") - 1).alias("removed"))
+
+
+OFFENDERS_SHOWN = 10
+
+
 def _render_block(findings: list, offenders: dict[str, list], when: datetime) -> str:
-    """The log's text: each finding, with the first offending posting ids
-    below it and how many more there are."""
+    """The log's text: each finding, and below it the first offenders, one JSON
+    object on a line so that any id can be read back, and how many more there are."""
     lines = [f"=== validation {when.isoformat()} ==="]
     for f in findings:
-        lines.append(f"[{f['status']}] {f['check_no']}. {f['check_name']}: {f['detail']}")
-        if found := offenders.get(f["check_name"]):
-            more = f" and {found[0]['remainder']} more" if found[0]["remainder"] else ""
-            lines.append("    " + ", ".join(str(o["posting_id"]) for o in found) + more)
+        observed = "none" if f["observed"] is None else f["observed"]
+        lines.append(f"[{f['status']}] {f['check_no']}. {f['check_name']} ({observed}): {f['detail']}")
+        found = offenders.get(f["check_name"], [])
+        lines += ["    " + json.dumps(o.asDict(), ensure_ascii=True) for o in found]
+        if found and f["observed"] > len(found):
+            lines.append(f"    and {f['observed'] - len(found)} more")
     lines.append(f"verdict: {findings[0]['verdict'] if findings else 'passed'}")
     return "\n".join(lines) + "\n"
 
@@ -154,11 +236,10 @@ def validate_store(store: PostingStore, runs: DataFrame | None = None,
     runs = store.run_log() if runs is None else runs
     facts = materialize(QC.validation_facts(postings, pairs, runs))
     findings = QC.findings_from_facts(facts).orderBy("check_no").collect()
-    offenders: dict[str, list] = {}
-    if any(f["status"] in ("FAIL", "WARN") for f in findings if f["check_no"] < 3):
-        checks = {"duplicate_keys": QC.duplicate_keys(postings), "salary_order": QC.salary_violations(postings)}
-        for row in QC.offender_sample(checks).orderBy("check_name", "n").collect():
-            offenders.setdefault(row["check_name"], []).append(row)
+    checks = {"duplicate_keys": QC.duplicate_keys(postings).withColumnRenamed("occurrences", "observed"),
+              "salary_order": QC.salary_violations(postings).select("posting_id")}
+    offenders = {f["check_name"]: checks[f["check_name"]].orderBy("posting_id").limit(OFFENDERS_SHOWN).collect()
+                 for f in findings if f["check_name"] in checks and f["observed"]}
     when = now or datetime.now(timezone.utc)
     sinks.append_text_block(store.spark, _render_block(findings, offenders, when),
                             store.validation_log_path)
@@ -167,6 +248,32 @@ def validate_store(store: PostingStore, runs: DataFrame | None = None,
     return QC.summary_from_facts(facts)
 
 
+def last_validation(store: PostingStore) -> DataFrame:
+    """The latest block of the validation log, one row per line in written
+    order: a ``finding`` of each check, its first ``offender`` rows, how many
+    ``more`` there are, and the ``verdict``."""
+    block = sinks.read_text_blocks(store.spark, store.validation_log_path).select(
+        F.max_by("value", F.regexp_extract("value", r"=== validation (\S+) ===", 1)).alias("value"))
+    # A block has a few dozen lines.
+    lines = block.select(F.posexplode(F.split("value", "\n")).alias("n", "line")).filter("n > 0 and line != ''")
+    line, finding = F.col("line"), r"^\[(\w+)\] \d+\. (\w+) \((\w+)\): "
+    kind = (F.when(line.startswith("["), "finding").when(line.startswith("    {"), "offender")
+            .when(line.startswith("    and "), "more").otherwise("verdict"))
+    offender = F.from_json(F.trim(line), "posting_id string, observed bigint")
+    name = F.when(F.col("kind") == "finding", F.regexp_extract(line, finding, 2))
+    above = Window.orderBy("n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    number = (F.when(F.col("kind") == "finding", F.regexp_extract(line, finding, 3).try_cast("bigint"))
+              .when(F.col("kind") == "offender", offender["observed"])
+              .when(F.col("kind") == "more", F.regexp_extract(line, r"and (\d+) more", 1).try_cast("bigint")))
+    status = (F.when(F.col("kind") == "finding", F.regexp_extract(line, finding, 1))
+              .when(F.col("kind") == "verdict", F.regexp_extract(line, r"^verdict: (\w+)", 1)))
+    return lines.withColumn("kind", kind).select(
+        F.col("n").cast("bigint").alias("n"), "kind",
+        F.when(F.col("kind") != "verdict", F.last(name, ignorenulls=True).over(above)).alias("check_name"),
+        status.alias("status"), F.when(F.col("kind") == "offender", offender["posting_id"]).alias("posting_id"),
+        number.alias("observed"))
+
+
 def export_skill_counts(store: PostingStore, single_file: bool = True) -> tuple[str, int]:
     """Write the skill demand export as one CSV; returns (path, rows)."""
     path = f"{store.exports_path}/skill_counts"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.skills import load_dictionary
+from ..functions.skills import R_IN_CONTEXT, load_dictionary
 from ..operators import approx as AP
 from ..operators import arrivals as A
 from ..operators import dedup as D
@@ -587,6 +587,31 @@ def validate_store(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.validate_store(_store(t, "validate"), runs=_latest_health(t))
 
 
+def retag_with_patterns(spark: SparkSession, folder: str, patterns: dict[str, str] | None = None) -> DataFrame:
+    """The stored skill pairs after re-tagging every posting with a dictionary
+    in which some skills are found by a pattern (default: the letter R in context)."""
+    t = Tables(spark, folder)
+    return jobs.retag_with_patterns(_store(t, "retag-patterns"), load_dictionary(t.skill_terms),
+                                    {"R": R_IN_CONTEXT} if patterns is None else patterns)
+
+
+def repair_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The postings kept by a repair of the store, with how many rows of each id went."""
+    t = Tables(spark, folder)
+    return jobs.repair_store(_store(t, "repair"))
+
+
+def log_validation_offenders(spark: SparkSession, folder: str) -> DataFrame:
+    """The log block of a validation, which names the offenders, read back."""
+    t = Tables(spark, folder)
+    store = _store(t, "offenders")
+    try:
+        jobs.validate_store(store, runs=_latest_health(t), raise_on_failure=True)
+    except jobs.ValidationFailed:
+        pass  # the block says so
+    return jobs.last_validation(store)
+
+
 def refresh_dashboard_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """Write the four dashboard datasets and list their row counts."""
     t = Tables(spark, folder)

@@ -11,7 +11,7 @@ import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 from ..session import folder_exists
@@ -41,6 +41,15 @@ RUN_LOG_SCHEMA = StructType([
     StructField("run_id", StringType()),
 ])
 
+# The flat postings export: every posting column but the description, and the
+# skills joined by '|'.
+FLAT_SCHEMA = StructType([StructField(name, kind) for name, kind in [
+    *[(c, StringType()) for c in ("posting_id", "title", "company", "location")],
+    ("salary_min", DoubleType()), ("salary_max", DoubleType()),
+    *[(c, StringType()) for c in ("currency", "category", "contract_type", "created_date")],
+    ("pulled_at", TimestampType()),
+    *[(c, StringType()) for c in ("title_bucket", "city_query", "redirect_url", "skills")]]])
+
 # CSV with doubled quotes; NULL is an empty field and empty text a quoted
 # one; values, line feeds in them included, are written as they are.
 CSV_OPTIONS = {

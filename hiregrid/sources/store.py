@@ -10,6 +10,8 @@ Layout under ``root``:
 * ``arrivals/run_id=<run>/``        every arrival of the run, parsed: slot, query
                                     tags, malformed flag, posting columns, raw text
 * ``validation_log/``               appended validation blocks (text)
+* ``unreadable_pages/``          response pages that could not be read, and the searches they cost
+* ``repairs/<repair>/``         rows that a repair removed
 * ``versions/``                     which folders hold the current postings and pairs
 
 A job that replaces a whole table writes it to a folder of its own and then
@@ -87,6 +89,7 @@ class PostingStore:
     archive_path = property(lambda self: f"{self.root}/archive")
     arrivals_path = property(lambda self: f"{self.root}/arrivals")
     quarantine_path = property(lambda self: f"{self.root}/quarantine")
+    unreadable_pages_path = property(lambda self: f"{self.root}/unreadable_pages")
     validation_log_path = property(lambda self: f"{self.root}/validation_log")
     exports_path = property(lambda self: f"{self.root}/exports")
     dashboard_path = property(lambda self: f"{self.root}/dashboard")
