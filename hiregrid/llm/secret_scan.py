@@ -44,10 +44,8 @@ def _weight(count: Column) -> Column:
 
 def highest_entropy(value: Column, window: int = WINDOW) -> Column:
     """The highest entropy of any window over the characters of a string."""
-    chars = F.split(value, "")
-
-    def step(state: Column, i: Column) -> Column:
-        held, new = state["held"], F.get(chars, i)
+    def step(state: Column, new: Column) -> Column:
+        held = state["held"]
         old = F.when(F.size(held) == window, F.get(held, F.lit(0)))
         rest = F.when(old.isNotNull(), F.slice(held, 2, window)).otherwise(held)
         # Counts of the leaving and of the entering character without it.
@@ -61,7 +59,8 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
                         F.greatest(state["best"], entropy).alias("best"))
 
     begin = F.struct(F.array().cast("array<string>").alias("held"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(0), F.length(value) - 1), begin, step, lambda state: state["best"])
+    # Folds over the characters themselves: a text split anew for each of them takes quadratic time.
+    return F.aggregate(F.slice(F.split(value, ""), F.lit(1), F.length(value)), begin, step, lambda state: state["best"])
 
 
 def _random(value: Column) -> Column:

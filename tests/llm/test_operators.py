@@ -1,6 +1,9 @@
 """Every operator on small made-up tables with nulls, repeats, empty texts and extra columns."""
 
+import math
+import random
 import re
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -135,3 +138,27 @@ def test_reply_trees(spark):
         chat.learned_text(F.col("formatted"), F.col("learned")).alias("learned")).collect()}
     assert [tuple(t) for t in out[1, 1].turns] == [("user", marks), ("assistant", marks), ("us:er", "")]
     assert out[1, 1].learned == marks and out[1, 2].learned == "worse" and set(out) == {(1, 1), (1, 2), (2, 1)}
+
+
+def test_long_random_strings_take_linear_time(spark):
+    """A made-up inline image of 200,000 characters; the time for it would be hours if it grew with the square."""
+    draw = random.Random(3)
+    image = "".join(draw.choices(string.ascii_letters + string.digits, k=200_000))
+    rows = spark.createDataFrame([(1, f"data {image} end"), (2, "a" * 200_000)], "doc_id int, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets] for r in secret_scan.find_secrets(rows).collect()}
+    assert found == {1: [("entropy", 5, 200_005)], 2: found[2]} and [s[0] for s in found[2]] == ["hex"]
+
+
+def test_entropy_equals_a_plain_count(spark):
+    """Made-up strings of few and many different characters."""
+    draw = random.Random(4)
+    texts = ["".join(draw.choices("abcdef0123456789XYZ"[:draw.randrange(1, 20)], k=draw.randrange(1, 80))) for _ in range(60)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    size = secret_scan.WINDOW
+
+    def plain(text):
+        windows = [text[i:i + size] for i in range(len(text) - size + 1)]
+        return max((-sum(w.count(c) / size * math.log2(w.count(c) / size) for c in set(w)) for w in windows), default=0)
+
+    for text, found in rows.select("text", secret_scan.highest_entropy(F.col("text"))).collect():
+        assert abs(found - plain(text)) < 1e-9
