@@ -9,11 +9,10 @@ and may be part of longer ones: they are proposed for a further pass, which
 counts them and watches the border that they open, until none is left.  The
 result is exact whatever the sample holds.
 
-The border is far larger than what is frequent in it, so each task only reports
-what a border phrase has beyond an allowance of some occurrences.  All
-allowances together stay below the limit, so no frequent phrase can hide in
-them.  With more tasks than that the allowance is nothing, and all of the
-border is summed up.
+The border is far larger than what is frequent in it, and most of it occurs once
+in a task.  While the tasks are fewer than the limit, each keeps one occurrence
+of a border phrase to itself: all of these together stay below the limit, so no
+frequent phrase can hide in them.  With more tasks the whole border is summed up.
 
 Proposals reach the tasks as a bit field of fixed size.  Phrases that share a
 bit with a proposed one are counted as well, which changes no result.
@@ -44,8 +43,8 @@ SAMPLE = 0.25
 SAMPLED_PARTS = 4
 SAMPLED_BYTES = 32 << 20
 FILTER_BITS = 1 << 25
-# The part of the limit that all allowances together make up.  A larger one
-# lets tasks report less, and takes more phrases for frequent that are not.
+# The part of the limit that all allowances together make up at most.  More
+# would take more phrases for frequent that are not.
 ALLOWED = 0.6
 # Distinct phrases that a task holds before it hands them on.
 HELD_PHRASES = 2_000_000
@@ -289,7 +288,7 @@ def frequent_phrases(docs: DataFrame, lang: Column, text: Column, least: int = 1
     sample = texts.sample(SAMPLE, seed=1).coalesce(-(-parts // SAMPLED_PARTS))
     known = _with(np.zeros(FILTER_BITS // 8, dtype=np.uint8), _sums(sample, _propose).filter(F.col("n") >= lowered))
 
-    found, before, allowance = [], None, int(ALLOWED * (least - 1)) // parts
+    found, before, allowance = [], None, int(parts <= ALLOWED * (least - 1))
     while True:
         sent = context.broadcast(known.tobytes())
         sums = materialize(_sums(texts, _count(sent, before, allowance, least)).filter(
