@@ -101,9 +101,14 @@ def in_buffers(texts: Sequence[bytes]) -> Iterator[tuple[int, int]]:
         yield begin, len(texts)
 
 
-def range_hasher(data: np.ndarray):
-    """A function that gives the hash of each of many byte ranges of ``data``.
-    Equal bytes have equal hashes, wherever they stand."""
-    up, down = _power_tables(len(data) + 1)
-    total = np.r_[np.uint64(0), np.cumsum(_BYTE_VALUES[data] * up[:-1])]
+def sequence_hasher(values: np.ndarray):
+    """A function that gives the hash of each of many ranges of the 64-bit
+    ``values``.  Equal ranges have equal hashes, wherever they stand."""
+    up, down = _power_tables(len(values) + 1)
+    total = np.r_[np.uint64(0), np.cumsum(values * up[:-1])]
     return lambda starts, ends: mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
+def range_hasher(data: np.ndarray):
+    """The same for ranges of bytes."""
+    return sequence_hasher(_BYTE_VALUES[data])

@@ -64,12 +64,17 @@ def test_search_skips_no_result():
 
 def test_passages_are_removed_wherever_they_stand():
     passage = ". ".join(f"made up words number {i} stand here" for i in range(12)) + ". "
-    chunk = {passage[a:b] for a, b in line_dedup.chunks(passage)}
+    def cut(text):
+        found = next(line_dedup.chunks([text.encode()]))
+        return found, [text[a:b] for a, b in zip(found.begin, found.end)]
+
     shifted = "Another beginning. " + passage
-    assert len(chunk & {shifted[a:b] for a, b in line_dedup.chunks(shifted)}) >= len(chunk) - 2
-    assert "".join(shifted[a:b] for a, b in line_dedup.chunks(shifted)) == shifted
-    assert line_dedup.remove_passages("one two. three.", [(0, 9)]) == "one two. three."
-    assert line_dedup.remove_passages("a" + passage + "b", [(1, 1 + len(passage))]) == "ab"
+    (found, parts), (moved, moved_parts) = cut(passage), cut(shifted)
+    assert len(set(parts) & set(moved_parts)) >= len(parts) - 2
+    assert len(set(found.hashes.tolist()) & set(moved.hashes.tolist())) >= len(parts) - 3
+    assert " ".join(moved_parts) == shifted.strip()
+    assert line_dedup.remove_passages(b"one two. three.", [(0, 9)]) == b"one two. three."
+    assert line_dedup.remove_passages(b"a" + passage.encode() + b"b", [(1, 1 + len(passage))]) == b"ab"
 
 
 def test_mathematical_letters_are_folded():
