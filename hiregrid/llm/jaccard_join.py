@@ -12,7 +12,10 @@ and only pairs that may still be similar are compared shingle by shingle.
 
 Groups of near copies would make a pair of every two members.  So a first pass
 compares the rows of a large tile with a few leading ones only, and joins what
-is similar; a second pass then compares rows of different groups alone.
+is similar.  In the next passes each row meets the one of another group that
+seems nearest, and groups grow together.  The last pass compares all rows that
+are still in different groups, so no link is lost.  Small tiles are compared
+whole in the first pass, and no pair is compared twice.
 
 Equal sets are one set throughout.  A text without words, or null, has an
 empty set and is linked with nothing.
@@ -44,6 +47,8 @@ TILE_ROWS = 4096
 FREQUENT_ONE_IN = 1000
 COUNTED_SHINGLES = 1 << 22
 SMALL_TILE = 8
+# Passes in which groups grow together, at most; they end when none does.
+MERGING_PASSES = 3
 NAMED_SETS = 1_000_000
 # So many more leading shingles are looked at, and must be shared: one in this
 # many of the set.
@@ -175,9 +180,10 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (shingle, owner, early)], batch.schema.names)
 
 
-def _pairs(percent: int, across: bool):
-    """Pairs of a tile's rows that may be similar.  ``across``: all those of
-    different groups; else, in large tiles, each row with its best leader."""
+def _pairs(percent: int, choice: str):
+    """Pairs of a tile's rows of different groups that may be similar.  In
+    large tiles ``choice`` says which: ``all``, each row with the ``nearest``
+    before it, or each with the nearest of some ``leaders``."""
 
     def similar(n: np.ndarray, m: np.ndarray, differ: np.ndarray) -> np.ndarray:
         return (100 + percent) * (n + m - differ.astype(np.int64)) >= 2 * percent * (n + m)
@@ -185,15 +191,15 @@ def _pairs(percent: int, across: bool):
     def in_tile(n, bits, group, part) -> tuple[np.ndarray, np.ndarray]:
         left, right = [], []
         leaders: list[int] = []
-        for i in range(1 if across else 0, len(n)):
-            others = np.arange(i) if across else np.array(leaders, dtype=np.int64)
-            if across:
+        for i in range(len(n)):
+            others = np.array(leaders, dtype=np.int64) if choice == "leaders" else np.arange(i)
+            if choice != "leaders":
                 others = others[(group[others] != group[i]) & (100 * n[others] >= percent * n[i])]
                 if part[0]:  # rows of two different parts of a large tile
                     others = others[part[1][others] != part[1][i]]
             differ = np.bitwise_count(bits[others] ^ bits[i]).sum(1, dtype=np.int64)
             fits = np.flatnonzero(similar(n[others], n[i], differ))
-            if not across:
+            if choice != "all":
                 if not len(fits):
                     leaders.append(i)
                     continue
@@ -245,17 +251,17 @@ def _pairs(percent: int, across: bool):
     return tiles
 
 
-def _similar_pairs(tiles: DataFrame, bitmaps: DataFrame, across: bool, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) from the tiles.  A large tile is cut into parts:
-    for groups, every part also gets the tile's first row, so that near copies
-    meet in it; across groups, every two parts meet."""
+def _similar_pairs(tiles: DataFrame, bitmaps: DataFrame, choice: str, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) from the tiles.  A very large tile is cut into
+    parts.  If all pairs are asked for, every two parts meet; else every part
+    also gets the tile's first row, so that near copies meet in it."""
     key = ["band", "shingle"]
     facts = tiles.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("parts"),
                                    F.min(F.struct("n", "set_id")).alias("first"),
                                    (F.min("group") != F.max("group")).alias("mixed")).filter("mixed").drop("mixed")
     rows = tiles.join(facts, key).withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
     every = F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)
-    if across:
+    if choice == "all":
         meets = F.transform(every, lambda x: F.struct(F.least(x, "part").alias("x"), F.greatest(x, "part").alias("y")))
     else:
         own = F.array(F.struct(F.col("part").alias("x"), F.col("part").alias("y")))
@@ -265,7 +271,7 @@ def _similar_pairs(tiles: DataFrame, bitmaps: DataFrame, across: bool, percent:
             .select("band", F.xxhash64("band", "shingle", "meet").alias("tile"), "set_id", "n", "group", "part",
                     (F.col("meet.x") != F.col("meet.y")).alias("crossed")).join(bitmaps, "set_id"))
     return (rows.repartition("band", "tile").sortWithinPartitions("band", "tile", "n", "set_id")
-            .mapInPandas(_pairs(percent, across), "a bigint, b bigint").distinct())
+            .mapInPandas(_pairs(percent, choice), "a bigint, b bigint").distinct())
 
 
 def _overlap(left: str, right: str) -> Column:
@@ -281,7 +287,6 @@ def _overlap(left: str, right: str) -> Column:
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar, by exact comparison."""
-    pairs = materialize(pairs)
     # Few sets are in a pair; while their ids are few enough to send to every
     # task, no other set has to be shuffled.
     named = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), NAMED_SETS)
@@ -322,13 +327,25 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         below = F.col("n") * percent <= 100 * (F.expr("shiftleft(1L, length(bin(n)) - 1)") - 1)
         tiles = (shared.filter("early").select("shingle", "set_id").join(marked.select("set_id", "n"), "set_id")
                  .withColumn("band", F.explode(F.when(below, F.array(digits, digits - 1)).otherwise(F.array(digits)))))
-        single = tiles.withColumn("group", F.col("set_id"))
-        near = _linked(_similar_pairs(single, bitmaps, False, percent), sets, percent)
-        groups = component_labels(near, "a", "b").withColumnsRenamed({"node": "set_id", "label": "_group"})
-        grouped = (tiles.join(groups, "set_id", "left")
-                   .withColumn("group", F.coalesce("_group", "set_id")).drop("_group"))
-        rest = _linked(_similar_pairs(grouped, bitmaps, True, percent), sets, percent)
-        labels = component_labels(near.union(rest), "a", "b").withColumnsRenamed({"node": "set_id", "label": "_label"})
+        pairs = materialize(_similar_pairs(tiles.withColumn("group", F.col("set_id")), bitmaps, "leaders", percent))
+        compared, links = pairs, _linked(pairs, sets, percent)
+        labels = component_labels(links, "a", "b")
+        key = ["band", "shingle"]
+        large = materialize(tiles.join(tiles.groupBy(key).count().filter(F.col("count") > SMALL_TILE).select(key), key))
+        merging = True
+        for choice in ["nearest"] * MERGING_PASSES + ["all"]:
+            if choice == "nearest" and not merging:
+                continue
+            grouped = (large.join(labels.select(F.col("node").alias("set_id"), "label"), "set_id", "left")
+                       .withColumn("group", F.coalesce("label", "set_id")).drop("label"))
+            pairs = materialize(_similar_pairs(grouped, bitmaps, choice, percent).join(compared, ["a", "b"], "left_anti"))
+            found = _linked(pairs, sets, percent)
+            compared = compared.union(pairs)
+            merging = not found.isEmpty()
+            if merging:
+                links = links.union(found)
+                labels = component_labels(links, "a", "b")
+        labels = labels.withColumnsRenamed({"node": "set_id", "label": "_label"})
         found = materialize(all_sets.select("doc_id", "n", "set_id").join(labels, "set_id", "left")
                             .withColumn("_label", F.coalesce("_label", "set_id")))
     least = found.filter("_label is not null").groupBy("_label").agg(F.min("doc_id").alias("_least"))

@@ -162,3 +162,27 @@ def test_entropy_equals_a_plain_count(spark):
 
     for text, found in rows.select("text", secret_scan.highest_entropy(F.col("text"))).collect():
         assert abs(found - plain(text)) < 1e-9
+
+
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
+    """Made-up documents in chains: each a copy of an earlier one with a few words changed, so that
+    similarities lie on both sides of the limit.  Small tiles and parts let every pass run."""
+    monkeypatch.setattr(jaccard_join, "SMALL_TILE", 2)
+    monkeypatch.setattr(jaccard_join, "TILE_ROWS", 16)
+    draw = random.Random(5)
+    texts = [[f"t{k}w{i}" for i in range(draw.randrange(20, 120))] for k in range(8)]
+    while len(texts) < 240:
+        copy = list(draw.choice(texts))
+        for _ in range(draw.randrange(1, 4)):
+            copy[draw.randrange(len(copy))] = f"x{draw.randrange(10 ** 6)}"
+        texts.append(copy)
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    least = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and least[a] != least[b]:
+                low, high = sorted((least[a], least[b]))
+                least = [low if x == high else x for x in least]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(rows).collect()}
+    assert found == dict(enumerate(least)) and 8 < len(set(least)) < 200
