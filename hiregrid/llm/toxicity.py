@@ -35,7 +35,6 @@ TERM_CHARS = range(3, 11)
 LEAST_TOXIC_DOCS = 3
 # A term must be so much likelier in toxic documents than in others.
 LEAST_LOG_ODDS = 3.0
-MOST_TERMS = 5_000
 
 # Letters of other scripts and signs, each above the plain letter it resembles.
 LOOKALIKES = str.maketrans(
@@ -171,8 +170,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Lexicon:
     found = (sample.mapInPandas(_count_terms, "term string, toxic bigint, other bigint")
              .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
              .filter(F.col("toxic") >= LEAST_TOXIC_DOCS).withColumn("weight", odds)
-             .filter(F.col("weight") >= LEAST_LOG_ODDS)
-             .orderBy(F.desc("weight"), "term").limit(MOST_TERMS).collect())
+             .filter(F.col("weight") >= LEAST_LOG_ODDS).orderBy("term").collect())
+    # The sample bounds the number of terms and phrases, so all are kept.
     lexicon = Lexicon(_shortest({r.term: r.weight for r in found}))
     if not lexicon.weights:
         return lexicon
@@ -191,7 +190,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Lexicon:
 
     phrases = (sample.mapInPandas(around_hits, "phrase string, toxic bigint").groupBy("phrase")
                .agg(F.count_if(F.expr("toxic = 0")).alias("other"), F.sum("toxic").alias("toxic"))
-               .filter("other >= 2 and toxic = 0").orderBy(F.desc("other"), "phrase").limit(MOST_TERMS).collect())
+               .filter("other >= 2 and toxic = 0").orderBy("phrase").collect())
     lexicon.exceptions = [r.phrase for r in phrases if r.phrase not in lexicon.weights]
 
     points = sample.select("toxic", evidence(F.col("text"), lexicon).alias("x")).limit(SAMPLE_ROWS).toPandas()
