@@ -59,9 +59,12 @@ def _batch_runs(manifest: DataFrame) -> list[str]:
 def load_runs(store: PostingStore, landed: DataFrame, manifest: DataFrame,
               entries: list[SkillEntry], order: list[str] = PULLED_ORDER,
               archive: bool = True, seen_ids: DataFrame | None = None,
-              write_log: bool = True) -> LoadResult:
+              write_log: bool = True, gather: bool = True) -> LoadResult:
     """Apply the runs of ``manifest`` to ``store`` as one batch (see module doc).
 
+    ``gather=False`` says that ``landed`` is read from files of one run each, so
+    that the records need not be shuffled to bring each run together.
+
     ``seen_ids`` (a posting_id column) lists ids that count as stored
     although the store does not hold them, such as the ids of runs applied
     to another copy of the store.  The run log marks a run as done, so it is
@@ -69,6 +72,9 @@ def load_runs(store: PostingStore, landed: DataFrame, manifest: DataFrame,
     ``result.run_log`` itself after its own steps."""
     run_ids = _batch_runs(manifest)
     arrivals = A.scan_landed_records(landed, manifest)
+    if gather:
+        # Before the parse, which holds most of a record's text a second time.
+        arrivals = arrivals.hint("rebalance", "run_id")
     flagged = A.with_posting_fields(A.with_validity(arrivals))
     # Each record is parsed once, into the store's typed arrivals table
     # (which keeps the raw text for the archive); every later step reads that
@@ -76,7 +82,7 @@ def load_runs(store: PostingStore, landed: DataFrame, manifest: DataFrame,
     store.clear_runs(run_ids)
     batch = store.write_arrivals(flagged, run_ids)
     if archive:
-        sinks.write_archive(batch, store.archive_path, run_ids)
+        sinks.write_archive(batch, store.archive_path, run_ids, gather=False)
     stored = store.postings(exclude_loads=run_ids).select("posting_id")
     if seen_ids is not None:
         stored = stored.unionByName(seen_ids.select("posting_id"))
@@ -121,7 +127,7 @@ def rebuild_from_archive(store: PostingStore, archive: DataFrame, manifest: Data
     The old ones stay in place until the new ones are complete."""
     landed = archive.select("run_id", "combo_idx", "page", "pos", "record")
     rebuilt = store.with_new("postings", "pairs")
-    result = load_runs(rebuilt, landed, manifest, entries, archive=False, write_log=False)
+    result = load_runs(rebuilt, landed, manifest, entries, archive=False, write_log=False, gather=False)
     rebuilt.adopt()
     store.write_run_log(result.run_log)
     return result

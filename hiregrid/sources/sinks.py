@@ -78,9 +78,12 @@ CSV_READ_OPTIONS = {
 }
 
 
-def _dynamic(df: DataFrame, *cols: str):
-    return (df.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*cols))
+def _dynamic(df: DataFrame, *cols: str, gather: bool = True):
+    """A writer that replaces the partitions in ``df``.  ``gather`` first brings
+    the rows of each together, so that not every task writes a file for each;
+    rows read from a table with the same partitions are together already."""
+    rows = df.hint("rebalance", *cols) if gather else df
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols)
 
 
 def _folder_value(value: str) -> str:
@@ -99,15 +102,16 @@ def clear_partitions(spark: SparkSession, path: str, column: str, values: list[s
              .format("parquet" if parquet else "text").save(folder))
 
 
-def write_archive(arrivals: DataFrame, path: str, run_ids: list[str] | None = None) -> None:
-    """Write arrivals as JSON Lines partitioned by run_id; re-archiving a run
-    replaces its partition.  Text is written as UTF-8, non-ASCII kept.
+def write_archive(arrivals: DataFrame, path: str, run_ids: list[str] | None = None, gather: bool = True) -> None:
+    """Write arrivals as gzipped JSON Lines partitioned by run_id; re-archiving a
+    run replaces its partition.  Text is written as UTF-8, non-ASCII kept.
     ``run_ids`` names the archived runs, so that one without any arrival
-    loses its earlier copy too."""
+    loses its earlier copy too.  Pass ``gather=False`` for arrivals read from a
+    table partitioned by run."""
     clear_partitions(arrivals.sparkSession, path, "run_id", run_ids or [], parquet=False)
     cols = [f.name for f in ARCHIVE_SCHEMA.fields]
-    _dynamic(arrivals.select(*cols), "run_id").option("timestampFormat", ISO_MICROS).option(
-        "ignoreNullFields", "false").json(path)
+    _dynamic(arrivals.select(*cols), "run_id", gather=gather).option("timestampFormat", ISO_MICROS).option(
+        "ignoreNullFields", "false").json(path, compression="gzip")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -5,7 +5,7 @@ Layout under ``root``:
 * ``postings/load_id=<run>/``       postings each run added
 * ``posting_skills/load_id=<run>/`` skill pairs each run added
 * ``run_log/run_id=<run>/``         the run's log row (CSV with header)
-* ``archive/run_id=<run>/``         every fetched record (JSON Lines)
+* ``archive/run_id=<run>/``         every fetched record (gzipped JSON Lines)
 * ``quarantine/run_id=<run>/``      rejected records
 * ``arrivals/run_id=<run>/``        every arrival of the run, parsed: slot, query
                                     tags, malformed flag, posting columns, raw text
@@ -181,9 +181,10 @@ class PostingStore:
 
     def write_arrivals(self, rows: DataFrame, run_ids: list[str]) -> DataFrame:
         """Replace the typed arrivals of the runs in ``rows`` and return
-        them read back (the batch every later step of a load reads)."""
+        them read back (the batch every later step of a load reads).  Rows of
+        a run should come together, or every task writes a file for each run."""
         cols = [f.name for f in ARRIVALS_SCHEMA.fields]
-        (rows.select(*cols).hint("rebalance", "run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(self.arrivals_path))
         return self.arrivals().filter(F.col("run_id").isin(run_ids))
 

@@ -1,6 +1,7 @@
 """Sinks round-trip their values."""
 
 import glob
+import os
 import tempfile
 from datetime import datetime
 
@@ -112,3 +113,13 @@ def test_document_archive_replays_to_the_same_postings(spark):
     assert sorted(map(tuple, replayed.postings().select(*cols).collect())) == \
         sorted(map(tuple, direct.postings().select(*cols).collect()))
     assert sorted(map(tuple, replayed.pairs().collect())) == sorted(map(tuple, direct.pairs().collect()))
+
+
+def test_archive_takes_less_room_than_its_text(spark):
+    record = '{"id": "1", "title": "Analyst", "description": "' + "made-up text " * 2000 + '"}'
+    df = spark.createDataFrame([(None, 0, "data analyst", "Brinmoor", 1, 0, record, "r1")], sinks.ARCHIVE_SCHEMA)
+    path = tempfile.mkdtemp(prefix="archive-") + "/a"
+    sinks.write_archive(df, path)
+    files = glob.glob(path + "/run_id=r1/part-*")
+    assert files and sum(os.path.getsize(f) for f in files) < len(record) / 5
+    assert sinks.read_archive(spark, path).first()["record"] == record
