@@ -37,6 +37,22 @@ def not_stored(rows: DataFrame, stored: DataFrame, key: tuple[str, ...] = (ID,))
     return rows.join(F.broadcast(found), key, "left_anti")
 
 
+def at_slots(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    """The arrivals in ``rows`` whose slot is in ``slots``.
+
+    The slots are sent to the rows as bit masks, one for up to 64 positions of a
+    page, so that the rows' text is not shuffled; only when even the masks are
+    too many to broadcast (counted exactly) does the ordinary join take over."""
+    block, bit = F.shiftright("pos", 6), F.expr("shiftleft(1L, pos & 63)")
+    page = [c for c in SLOT_KEY if c != "pos"]
+    masks = slots.groupBy(*page, block.alias("_block")).agg(F.bit_or(bit).alias("_mask"))
+    sent = broadcast_if_small(masks)
+    if sent is masks:
+        return rows.join(slots.select(*SLOT_KEY), SLOT_KEY, "left_semi")
+    found = rows.withColumn("_block", block).join(sent, [*page, "_block"])
+    return found.filter(F.col("_mask").bitwiseAND(bit) != 0).select(*rows.columns)
+
+
 def first_by(rows: DataFrame, order: list[str], payload: list[str], key: str = ID) -> DataFrame:
     """For each ``key``, the row first in ``order`` (whole row intact).
 

@@ -93,7 +93,7 @@ def load_runs(store: PostingStore, landed: DataFrame, manifest: DataFrame,
     labelled = D.classify_arrivals(flags, stored, order).select(*A.SLOT_KEY, "posting_id", "status")
     with staged(labelled, "statuses") as statuses:
         new_slots = statuses.filter(F.col("status") == "new").select(*A.SLOT_KEY)
-        store.write_postings(batch.join(new_slots, A.SLOT_KEY, "left_semi")
+        store.write_postings(D.at_slots(batch, new_slots)
                              .select(*A.POSTING_COLUMNS, F.col("run_id").alias("load_id")))
         runs = materialize(M.run_metrics(M.combo_metrics(manifest, statuses)))
 

@@ -125,6 +125,26 @@ def test_small_load_does_not_shuffle_the_store(spark, monkeypatch):
     assert sorted(str(r.posting_id) for r in dedup.not_stored(batch, stored).collect()) == ["None", "x", "x"]
 
 
+def test_added_arrivals_are_found_without_shuffling_the_others(spark, monkeypatch):
+    ddl = "run_id string, combo_idx bigint, page int, pos int"
+    places = [(run, combo, page, pos) for run in ("a", "b") for combo in (0, 1) for page in (1, 2) for pos in (0, 1, 63, 64, 65, 200)]
+    wanted = [("a", 0, 1, 0), ("a", 0, 1, 63), ("a", 1, 2, 64), ("b", 1, 1, 200), ("c", 0, 1, 0)]
+    rows = spark.createDataFrame([(*p, "text") for p in places + places[:1]], ddl + ", description string")
+    slots = spark.createDataFrame(wanted, ddl)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = dedup.at_slots(rows, slots)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        expected = sorted(wanted[:4] + wanted[:1])
+        assert sorted(tuple(r)[:4] for r in found.collect()) == expected
+        monkeypatch.setattr(dedup, "broadcast_if_small", lambda masks: masks)
+        assert sorted(tuple(r)[:4] for r in dedup.at_slots(rows, slots).collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_premium_without_a_rest(spark):
     """Sums whose difference is not zero in floating point."""
     rows = [posting(str(i), high=x) for i, x in enumerate([0.1, 0.2, 0.3, 0.7, 0.0])]
