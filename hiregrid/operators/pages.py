@@ -8,7 +8,7 @@ a page that counts cannot be read, the combination is left out of that run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import records as R
@@ -25,17 +25,18 @@ def read_pages(pages: DataFrame, max_pages: int = MAX_PAGES, page_size: int = PA
     A document is readable if it is one JSON object whose ``results`` are a list,
     null or missing.  A missing or odd ``count`` is 0."""
     v = F.col("_page")
-    parsed = pages.withColumn("_page", R.parse_record("document"))
     results = R.json_type(v, "$.results")
     readable = R.is_object(v, F.col("document")) & F.coalesce(results.startswith("ARRAY") | (results == "VOID"), F.lit(True))
     hits = F.coalesce(F.try_variant_get(v, "$.count", "bigint"), F.lit(0))
-    parsed = parsed.withColumns({"readable": F.coalesce(readable, F.lit(False)), "hits": hits})
-    # Page 1 says how many pages count; a page landed twice changes no maximum.
-    first = parsed.groupBy(*SEARCH).agg(F.max(F.when(F.col("page") == 1, F.col("hits"))).alias("total"))
-    counting = parsed.drop("hits").join(first, SEARCH).filter(
+    parsed = pages.withColumn("_page", R.parse_record("document")).withColumns(
+        {"readable": F.coalesce(readable, F.lit(False)), "hits": hits}).drop("_page")
+    # The few pages of a search are brought together once; a page landed twice changes no maximum.
+    search = Window.partitionBy(*SEARCH)
+    total = F.max(F.when(F.col("page") == 1, F.col("hits"))).over(search)
+    counting = parsed.withColumn("total", total).filter(
         (F.col("page") == 1) | F.col("page").between(2, max_pages) & (F.col("total") > (F.col("page") - 1) * page_size))
-    whole = counting.groupBy(*SEARCH).agg((F.bool_and("readable") & F.bool_or(F.col("page") == 1)).alias("complete"))
-    return counting.drop("total").join(whole, SEARCH)
+    complete = F.bool_and("readable").over(search) & F.bool_or(F.col("page") == 1).over(search)
+    return counting.drop("hits", "total").withColumn("complete", complete).withColumn("_page", R.parse_record("document"))
 
 
 def page_arrivals(read: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from builders import PAIRS_DDL, POSTINGS_DDL, empty_pairs, empty_postings, record
 from hiregrid.functions.skills import R_IN_CONTEXT, SkillEntry
 from hiregrid.operators import dedup, lifecycle, reports
+from hiregrid.operators import pages as response_pages
 from hiregrid.plans import jobs
 from hiregrid.sources import sinks
 from hiregrid.sources.store import PostingStore
@@ -145,6 +146,26 @@ def test_added_arrivals_are_found_without_shuffling_the_others(spark, monkeypatc
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_documents_are_shuffled_once(spark):
+    frame = spark.createDataFrame([("1", T0, 1, "data analyst", "Ashford", 1, "{}")], "run_id string, pulled_at timestamp, "
+                                  "combo_idx bigint, title_bucket string, city_query string, page int, document string")
+    plan = response_pages.read_pages(frame).drop("_page")._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Scan") == 1 and "Join" not in plan
+
+
+def test_page_landed_in_two_versions(spark):
+    def page(run, *ids):
+        return (run, T0 + timedelta(days=int(run)), 1, "data analyst", "Ashford", 1,
+                '{"results": [' + ", ".join(record(i, f"{i} in {run}") for i in ids) + "]}")
+
+    store = store_of(spark, [posting("old")])
+    frame = spark.createDataFrame([page("1", "x", "y"), page("1", "old", "z"), page("2", "y", "x", "w")], "run_id string, "
+                                  "pulled_at timestamp, combo_idx bigint, title_bucket string, city_query string, page int, document string")
+    added, _ = jobs.ingest_response_pages(store, frame)
+    assert sorted((r.posting_id, r.title) for r in added.collect()) == [
+        ("w", "w in 2"), ("x", "x in 1"), ("y", "y in 1"), ("z", "z in 1")]
+
+
 def test_premium_without_a_rest(spark):
     """Sums whose difference is not zero in floating point."""
     rows = [posting(str(i), high=x) for i, x in enumerate([0.1, 0.2, 0.3, 0.7, 0.0])]
