@@ -32,13 +32,18 @@ from ..operators import quality as QC
 from ..operators import reports as RP
 from ..operators import tagging as T
 from ..sources import sinks
-from ..session import materialize, staged
+from ..session import OPEN_PARTITIONS, materialize, staged
 from ..sources.store import PostingStore
 
 PULLED_ORDER = A.ARRIVAL_ORDER
 LANDING_ORDER = ["landed_at", "pulled_at", "combo_idx", "page", "pos", "run_id"]
 
 
+# From this many searches on, of up to a hundred records each, a load has enough
+# records to keep all cores busy where they are read.
+LARGE_LOAD = 2000
+
+
 class ValidationFailed(RuntimeError):
     """Raised by :func:`validate_store` when asked to signal a failed verdict."""
 
@@ -56,6 +61,13 @@ def _batch_runs(manifest: DataFrame) -> list[str]:
     return sorted(r["run_id"] for r in manifest.select("run_id").distinct().collect())
 
 
+def _to_gather(manifest: DataFrame, run_ids: list[str]) -> bool:
+    """Whether to shuffle the records of a load to bring each run together.  It
+    spreads a small load over the cores, and spares a load of many runs a file
+    for each run and task.  A large load of few runs is written where it is read."""
+    return len(run_ids) > OPEN_PARTITIONS or manifest.count() < LARGE_LOAD
+
+
 def load_runs(store: PostingStore, landed: DataFrame, manifest: DataFrame,
               entries: list[SkillEntry], order: list[str] = PULLED_ORDER,
               archive: bool = True, seen_ids: DataFrame | None = None,
@@ -72,7 +84,7 @@ def load_runs(store: PostingStore, landed: DataFrame, manifest: DataFrame,
     ``result.run_log`` itself after its own steps."""
     run_ids = _batch_runs(manifest)
     arrivals = A.scan_landed_records(landed, manifest)
-    if gather:
+    if gather and _to_gather(manifest, run_ids):
         # Before the parse, which holds most of a record's text a second time.
         arrivals = arrivals.hint("rebalance", "run_id")
     flagged = A.with_posting_fields(A.with_validity(arrivals))
@@ -94,7 +106,7 @@ def load_runs(store: PostingStore, landed: DataFrame, manifest: DataFrame,
     with staged(labelled, "statuses") as statuses:
         new_slots = statuses.filter(F.col("status") == "new").select(*A.SLOT_KEY)
         store.write_postings(D.at_slots(batch, new_slots)
-                             .select(*A.POSTING_COLUMNS, F.col("run_id").alias("load_id")))
+                             .select(*A.POSTING_COLUMNS, F.col("run_id").alias("load_id")), gather=False)
         runs = materialize(M.run_metrics(M.combo_metrics(manifest, statuses)))
 
     (batch.filter(F.col("malformed")).select(*A.SLOT_KEY, "pulled_at", "record")
@@ -102,8 +114,9 @@ def load_runs(store: PostingStore, landed: DataFrame, manifest: DataFrame,
      .partitionBy("run_id").parquet(store.quarantine_path))
 
     added = store.postings_of(run_ids, with_load=True)
-    tagged = T.row_skill_pairs(added, entries, ["load_id"])
-    store.write_pairs(D.not_stored(tagged, store.pairs(exclude_loads=run_ids), ("posting_id", "skill")))
+    # Written once: the pairs are read more than once to find the stored ones.
+    with staged(T.row_skill_pairs(added, entries, ["load_id"]), "tagged") as tagged:
+        store.write_pairs(D.not_stored(tagged, store.pairs(exclude_loads=run_ids), ("posting_id", "skill")))
 
     if write_log:
         store.write_run_log(runs)

@@ -16,12 +16,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A task keeps the files of this many partitions open at once.  It sorts rows by
+# partition, which takes disk space once they outgrow memory, only beyond that.
+OPEN_PARTITIONS = 32
+
 RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_PARTITIONS),
 }
 
 
@@ -94,7 +99,7 @@ def staged(df: DataFrame, label: str) -> Iterator[DataFrame]:
     the columns they need.  Whatever is built on it must be materialised
     inside the block."""
     path = new_scratch_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     try:
         yield df.sparkSession.read.schema(df.schema).parquet(path)
     finally:

@@ -78,7 +78,7 @@ CSV_READ_OPTIONS = {
 }
 
 
-def _dynamic(df: DataFrame, *cols: str, gather: bool = True):
+def partitioned(df: DataFrame, *cols: str, gather: bool = True):
     """A writer that replaces the partitions in ``df``.  ``gather`` first brings
     the rows of each together, so that not every task writes a file for each;
     rows read from a table with the same partitions are together already."""
@@ -110,7 +110,7 @@ def write_archive(arrivals: DataFrame, path: str, run_ids: list[str] | None = No
     table partitioned by run."""
     clear_partitions(arrivals.sparkSession, path, "run_id", run_ids or [], parquet=False)
     cols = [f.name for f in ARCHIVE_SCHEMA.fields]
-    _dynamic(arrivals.select(*cols), "run_id", gather=gather).option("timestampFormat", ISO_MICROS).option(
+    partitioned(arrivals.select(*cols), "run_id", gather=gather).option("timestampFormat", ISO_MICROS).option(
         "ignoreNullFields", "false").json(path, compression="gzip")
 
 
@@ -200,7 +200,7 @@ def write_run_log(rows: DataFrame, path: str) -> None:
     """Write each run's eight logged counters as CSV with a header, one
     partition per run; a rerun replaces its row."""
     cols = [f.name for f in RUN_LOG_SCHEMA.fields]
-    _dynamic(rows.select(*cols), "run_id").options(**CSV_OPTIONS).csv(path)
+    partitioned(rows.select(*cols), "run_id").options(**CSV_OPTIONS).csv(path)
 
 
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:
@@ -220,4 +220,4 @@ def read_text_blocks(spark: SparkSession, path: str) -> DataFrame:
 
 __all__ = ["ARCHIVE_SCHEMA", "RUN_LOG_SCHEMA", "write_archive", "read_archive", "write_csv",
            "read_csv", "write_run_log", "read_run_log", "append_text_block", "read_text_blocks",
-           "read_document_archive"]
+           "read_document_archive", "partitioned"]

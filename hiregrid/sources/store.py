@@ -159,11 +159,11 @@ class PostingStore:
         return (self._read(self.pairs_path, PAIRS_SCHEMA)
                 .filter(F.col("load_id").isin(load_ids)).select("posting_id", "skill"))
 
-    def write_postings(self, rows: DataFrame) -> None:
-        """Replace the postings partitions of the runs in ``rows`` (load_id)."""
-        (rows.select(*POSTING_COLUMNS, "load_id").hint("rebalance", "load_id").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("load_id")
-         .parquet(self.postings_path))
+    def write_postings(self, rows: DataFrame, gather: bool = True) -> None:
+        """Replace the postings partitions of the runs in ``rows`` (load_id).
+        Pass ``gather=False`` for rows read from a table partitioned by run."""
+        (sinks.partitioned(rows.select(*POSTING_COLUMNS, "load_id"), "load_id", gather=gather)
+         .parquet(self.postings_path, compression="zstd"))
 
     def write_pairs(self, rows: DataFrame) -> None:
         """Replace the pair partitions of the loads in ``rows`` (load_id)."""
@@ -184,8 +184,7 @@ class PostingStore:
         them read back (the batch every later step of a load reads).  Rows of
         a run should come together, or every task writes a file for each run."""
         cols = [f.name for f in ARRIVALS_SCHEMA.fields]
-        (rows.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(self.arrivals_path))
+        sinks.partitioned(rows.select(*cols), "run_id", gather=False).parquet(self.arrivals_path, compression="zstd")
         return self.arrivals().filter(F.col("run_id").isin(run_ids))
 
     def arrivals(self) -> DataFrame:

@@ -139,3 +139,23 @@ def test_batch_failing_midway_is_redone_after_restart(spark, monkeypatch):
     assert sorted(map(tuple, store.pairs().collect())) == sorted(map(tuple, clean.pairs().collect()))
     assert sorted(r["run_id"] for r in store.run_log().collect()) == ["w1", "w2", "w3"]
     assert sorted(r["posting_id"] for r in load.feed().collect()) == ["1", "2", "3", "4", "5"]
+
+
+def test_large_load_of_few_runs_is_written_where_it_is_read(spark, monkeypatch):
+    landed, manifest = _land().frames(spark)
+    entries = load_dictionary(dictionary(spark, SKILLS))
+    small = PostingStore.scratch(spark, "small-load", empty_postings(spark), empty_pairs(spark))
+    jobs.load_runs(small, landed, manifest, entries)
+    plans = []
+    for name in ("write_arrivals", "write_postings"):
+        def noted(self, rows, *args, _write=getattr(PostingStore, name), **options):
+            plans.append((rows._jdf.queryExecution().optimizedPlan().toString(), options))
+            return _write(self, rows, *args, **options)
+        monkeypatch.setattr(PostingStore, name, noted)
+    monkeypatch.setattr(jobs, "LARGE_LOAD", 0, raising=False)
+    large = PostingStore.scratch(spark, "large-load", empty_postings(spark), empty_pairs(spark))
+    jobs.load_runs(large, landed, manifest, entries)
+    assert "RebalancePartitions" not in plans[0][0]
+    assert plans[1][1] == {"gather": False}
+    for table in (PostingStore.postings, PostingStore.pairs, PostingStore.arrivals, PostingStore.run_log):
+        assert sorted(map(str, table(large).collect())) == sorted(map(str, table(small).collect()))
