@@ -31,8 +31,11 @@ from pyspark.sql import functions as F
 
 Ranks = dict[bytes, int]
 
-BUFFER_CHARS = 1 << 20
-CACHED_PIECES = 1 << 20
+# What a task holds at once: characters, pieces whose tokens it remembers (some
+# 250 bytes each), and rows of its input and output.
+BUFFER_CHARS = 1 << 18
+CACHED_PIECES = 1 << 17
+BATCH_ROWS = 1000
 SCAN_WIDTH = 256
 SHORT_PIECE = 200
 
@@ -239,6 +242,12 @@ def _groups(texts: list[str]) -> Iterator[list[str]]:
         yield group
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The batches in parts, so that few rows' tokens are held at once."""
+    for batch in batches:
+        yield from (batch.slice(begin, BATCH_ROWS) for begin in range(0, len(batch), BATCH_ROWS))
+
+
 def encoded(text: Column, ranks: Ranks) -> Column:
     """A struct of ``ids`` and ``ends``: the packed token ids of a text and
     the end of each token in its UTF-8 bytes."""
@@ -249,9 +258,9 @@ def encoded(text: Column, ranks: Ranks) -> Column:
         sizes = np.zeros(max(ranks.values()) + 1, dtype=np.uint32)
         for token, rank in ranks.items():
             sizes[rank] = len(token)
-        for batch in batches:
+        for rows in _slices(batches):
             ids, ends = [], []
-            for group in _groups([t or "" for t in batch.to_pylist()]):
+            for group in _groups([t or "" for t in rows.to_pylist()]):
                 for tokens in encoder.encode(group):
                     ids.append(tokens.tobytes())
                     ends.append(np.cumsum(sizes[tokens], dtype="<u4").tobytes())

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from hiregrid.llm import chat, jaccard_join, line_dedup, mixing, pii, quality, search, secret_scan, spans, toxicity
+from hiregrid.llm import bpe, chat, jaccard_join, line_dedup, mixing, pii, quality, search, secret_scan, spans, toxicity
 
 LONG = " ".join(f"word{i}" for i in range(60))
 # Made-up rows; the password, the addresses and the numbers belong to nobody.
@@ -186,3 +186,10 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
     found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(rows).collect()}
     assert found == dict(enumerate(least)) and 8 < len(set(least)) < 200
+
+
+def test_many_rows_keep_their_own_tokens(spark):
+    ranks = {bytes([b]): b for b in range(256)}
+    docs = spark.range(0, 2500, 1, 1).selectExpr("id", "if(id % 7 = 0, null, string(id)) as text")
+    for row in bpe.decode(bpe.encode(docs, ranks), ranks).collect():
+        assert bytes(row.decoded) == (row.text or "").encode()

@@ -29,6 +29,14 @@ def test_tokens_equal_those_of_tiktoken():
         assert ids.tolist() == reference.encode_ordinary(text), text
 
 
+def test_an_encoder_remembers_a_bounded_number_of_pieces():
+    encoder = bpe.Encoder({bytes([b]): b for b in range(256)})
+    for part in range(25):
+        text = " ".join(f"{n:x}".translate(str.maketrans("0123456789", "ghijklmnop")) for n in range(part * 20_000, (part + 1) * 20_000))
+        assert next(encoder.encode([text])).tobytes()[::4] == text.encode()
+        assert len(encoder.slots) < 400_000
+
+
 def test_counts_equal_plain_ones():
     texts = made_up_texts([*"ab#  \n\tÉ"], 500, 60)
     for text, counts in zip(texts, quality.count_texts([t.encode() for t in texts]).tolist()):
