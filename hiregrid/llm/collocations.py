@@ -13,6 +13,8 @@ The border is far larger than what is frequent in it, and most of it occurs once
 in a task.  While the tasks are fewer than the limit, each keeps one occurrence
 of a border phrase to itself: all of these together stay below the limit, so no
 frequent phrase can hide in them.  With more tasks the whole border is summed up.
+Nearly every task knows the same phrases, so their counts are shuffled packed:
+sorted, and compressed in slices of phrases that begin alike.
 
 Proposals reach the tasks as a bit field of fixed size.  Phrases that share a
 bit with a proposed one are counted as well, which changes no result.
@@ -29,6 +31,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,6 +60,8 @@ _SPACED = bytes(32 if c in b" \t" + _CUTS else c + 32 if 65 <= c <= 90 else c fo
 _KIND = bytes(2 if c in _CUTS else int(c in b" \t") for c in range(256))
 _CUT = re.compile(b"[" + _CUTS + b"]")
 _NAMED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("hash", pa.int64()), ("n", pa.int64())])
+SLICES = 256
+_COMPRESSED = pa.ipc.IpcWriteOptions(compression="zstd")
 
 
 def _in_parts(text: bytes) -> Iterator[bytes]:
@@ -179,10 +184,52 @@ class Sums:
         return self.hashes, self.counts
 
 
+def _packed(counts: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Counts in slices by their hash, each sorted and compressed."""
+    part = pc.bit_wise_and(pc.fill_null(counts["hash"], 0), SLICES - 1)
+    # A name needs its hash no longer, and compresses better without.
+    counts = counts.set_column(2, "hash", pc.if_else(pc.is_valid(counts["phrase"]), 0, counts["hash"]))
+    counts = counts.append_column("slice", part).sort_by([("slice", "ascending"), ("phrase", "ascending"), ("hash", "ascending")])
+    part = counts["slice"].to_numpy()
+    edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]) if len(part) else np.zeros(1, int)
+    packed = []
+    for begin, end in zip(edges, edges[1:]):
+        with pa.ipc.new_stream(sink := pa.BufferOutputStream(), _NAMED, options=_COMPRESSED) as stream:
+            stream.write_table(counts.slice(begin, end - begin).select(_NAMED.names).combine_chunks())
+        packed.append(sink.getvalue().to_pybytes())
+    yield pa.record_batch([pa.array(part[edges[:-1]], pa.int64()), pa.array(packed, pa.binary())], ["slice", "packed"])
+
+
 def _rows(hashes: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Counts of phrases that are known by their hash alone."""
     none = pa.nulls(len(hashes), pa.string())
-    yield from pa.table([none, none, hashes.view(np.int64), counts], schema=_NAMED).to_batches(100_000)
+    yield from _packed(pa.table([none, none, hashes.view(np.int64), counts], schema=_NAMED))
+
+
+def _add_up(least: int, enough: int):
+    """The sums of packed counts, sorted by slice: of phrases that come to
+    ``least`` or, known by their hash alone, to ``enough``, and of what is no phrase."""
+    def summed(tables: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+        if tables:
+            sums = _merged(tables)
+            needed = pc.if_else(pc.is_null(sums["phrase"]), enough, least)
+            other = pc.or_(pc.is_null(sums["hash"]), pc.fill_null(pc.equal(sums["phrase"], ""), False))
+            yield from sums.filter(pc.or_(other, pc.greater_equal(sums["n"], needed))).to_batches(100_000)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, tables, rows = None, [], 0
+        for batch in batches:
+            for part, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                if part != current:
+                    yield from summed(tables)
+                    current, tables, rows = part, [], 0
+                tables.append(pa.ipc.open_stream(packed).read_all())
+                rows += tables[-1].num_rows
+                if rows > HELD_PHRASES // 4 and rows > 2 * tables[0].num_rows:
+                    tables = [_merged(tables)]
+                    rows = tables[0].num_rows
+        yield from summed(tables)
+    return add
 
 
 def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +264,7 @@ def _merged(tables: list[pa.Table]) -> pa.Table:
 
 
 def _count(known, before, allowance: int, least: int):
-    """Counts the proposed phrases by name.  Border phrases come as hashes with
+    """Counts the proposed phrases by name, with the hash of their first words.  Border phrases come as hashes with
     what they have beyond the allowance, which comes as one row without a hash.
     Bursts come with the full limit, to be proposed for the next pass."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,36 +279,36 @@ def _count(known, before, allowance: int, least: int):
                 for size, at, hashes, proposed, more in _due(words, bits, old, MOST_WORDS, max(4, least // 4)):
                     border.add(hashes[~proposed])
                     bursts.append(np.unique(more))
-                    found, first, n = np.unique(hashes[proposed], return_index=True, return_counts=True)
+                    _, first, n = np.unique(hashes[proposed], return_index=True, return_counts=True)
                     at = at[proposed][first]
                     langs, place = np.unique(words.langs[at], return_inverse=True)
                     langs = pa.array([names[x] for x in langs.tolist()], pa.string()).take(pa.array(place))
-                    named.append(pa.table([langs, words.strings(at, size), found.view(np.int64), n], schema=_NAMED))
+                    start = words.hashes(at, min(size, 2)).view(np.int64)
+                    named.append(pa.table([langs, words.strings(at, size), start, n], schema=_NAMED))
                     rows += len(at)
                 if rows > HELD_PHRASES // 4:
                     named = [_merged(named)]
                     rows = named[0].num_rows
                     if rows > HELD_PHRASES // 8:
-                        yield from named.pop().to_batches(100_000)
+                        yield from _packed(named.pop())
                         rows = 0
                 if len(border.hashes) > HELD_PHRASES:
                     yield from _rows(*border.total())
                     border = Sums()
         if named:
-            yield from _merged(named).to_batches(100_000)
+            yield from _packed(_merged(named))
         hashes, counts = border.total()
         yield from _rows(hashes[counts > allowance], counts[counts > allowance] - allowance)
         bursts = np.unique(np.concatenate(bursts))
         yield from _rows(bursts, np.full(len(bursts), least))
-        yield pa.record_batch([[None], [None], [None], [allowance]], schema=_NAMED)
+        yield from _packed(pa.table([[None], [None], [None], [allowance]], schema=_NAMED))
     return count
 
 
-def _sums(texts: DataFrame, function) -> DataFrame:
-    """What the tasks report, added up.  They have added up their own phrases
-    already, so Spark need not before the shuffle."""
-    return (texts.mapInArrow(function, "lang string, phrase string, hash bigint, n bigint").repartition("hash")
-            .groupBy("hash", "lang", "phrase").agg(F.sum("n").alias("n")))
+def _sums(texts: DataFrame, function, least: int, enough: int) -> DataFrame:
+    """What the tasks report, added up (see ``_add_up``)."""
+    return (texts.mapInArrow(function, "slice bigint, packed binary").repartition("slice").sortWithinPartitions("slice")
+            .mapInArrow(_add_up(least, enough), "lang string, phrase string, hash bigint, n bigint"))
 
 
 def _with(known: np.ndarray, hashes: DataFrame) -> np.ndarray:
@@ -286,14 +333,12 @@ def frequent_phrases(docs: DataFrame, lang: Column, text: Column, least: int = 1
     expected = SAMPLE * least
     lowered = max(2, round(expected - 3 * expected ** 0.5))
     sample = texts.sample(SAMPLE, seed=1).coalesce(-(-parts // SAMPLED_PARTS))
-    known = _with(np.zeros(FILTER_BITS // 8, dtype=np.uint8), _sums(sample, _propose).filter(F.col("n") >= lowered))
+    known = _with(np.zeros(FILTER_BITS // 8, dtype=np.uint8), _sums(sample, _propose, lowered, lowered))
 
     found, before, allowance = [], None, int(parts <= ALLOWED * (least - 1))
     while True:
         sent = context.broadcast(known.tobytes())
-        sums = materialize(_sums(texts, _count(sent, before, allowance, least)).filter(
-            (F.col("n") >= least) | (F.col("phrase") == "") | F.col("phrase").isNull() & (
-                F.col("hash").isNull() | (F.col("n") >= least - allowance * parts))))
+        sums = materialize(_sums(texts, _count(sent, before, allowance, least), least, least - allowance * parts))
         unseen = sums.filter("hash is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
         if unseen > allowance * parts:  # the texts came in more parts than planned
             allowance = 0

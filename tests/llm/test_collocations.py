@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter, defaultdict
+from zlib import crc32
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +66,17 @@ def test_long_texts_are_cut_between_pieces(monkeypatch):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     assert collocations.collocations(docs, F.col("lang"), F.col("text")).count() == 0
+
+
+def test_counts_are_shuffled_packed():
+    """A corpus has very many phrases, and each task reports most of them."""
+    words = "alpha beta gamma delta epsilon zeta eta theta iota kappa".split()
+    phrases = [f"{a} {b} {c} {d}" for a in words for b in words for c in words for d in words]
+    counts = pa.table([["en"] * len(phrases), phrases, [crc32(p[:9].encode()) for p in phrases], [2] * len(phrases)],
+                      schema=collocations._NAMED)
+    reported = list(collocations._packed(counts))
+    assert sum(b.num_rows for b in reported) <= collocations.SLICES and sum(b.nbytes for b in reported) < counts.nbytes / 2
+    twice = pa.Table.from_batches(reported * 2).sort_by("slice").to_batches(7)
+    found = pa.Table.from_batches(collocations._add_up(4, 4)(iter(twice)))
+    assert sorted(found["phrase"].to_pylist()) == sorted(phrases) and set(found["n"].to_pylist()) == {4}
+    assert not sum(b.num_rows for b in collocations._add_up(5, 5)(iter(twice)))
