@@ -35,7 +35,7 @@ KEEP_GOOD = 0.998
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 EXTRA = ["n_upper"]
 SYMBOLS = b"#*$%&|<>"
-STATISTICS = f"struct<{', '.join(f'{c}: bigint' for c in COUNTS + EXTRA)}>"
+STATISTICS = f"struct<{', '.join(f'{c}: bigint' for c in COUNTS + EXTRA)}, path: double>"
 
 
 def _byte_table(members: bytes) -> np.ndarray:
@@ -73,14 +73,17 @@ def count_texts(texts: list[bytes]) -> np.ndarray:
     return np.concatenate(rows) if rows else np.zeros((0, len(COUNTS + EXTRA)), dtype=np.int64)
 
 
-def statistics(text: Column) -> Column:
-    """COUNTS and EXTRA of a text column as a struct."""
+def statistics(text: Column, forest: Forest | None = None) -> Column:
+    """COUNTS and EXTRA of a text column as a struct, with ``path``: the mean
+    path length in the forest, null without one."""
 
     @F.arrow_udf(STATISTICS)
     def count_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             counts = count_texts([(t or "").encode() for t in batch.to_pylist()])
-            yield pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in counts.T], COUNTS + EXTRA)
+            paths = forest.paths(features(counts)) if forest and len(counts) else [None] * len(counts)
+            yield pa.StructArray.from_arrays([*(pa.array(c, pa.int64()) for c in counts.T), pa.array(paths, pa.float64())],
+                                             [*COUNTS, *EXTRA, "path"])
 
     return count_batch(text)
 
@@ -181,7 +184,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Forest | None:
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(SAMPLE_ROWS))
     rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
             .select("quality", statistics(F.col("text")).alias("_counts")).filter(~failed())
-            .select("quality", "_counts.*").limit(SAMPLE_ROWS).toPandas())
+            .select("quality", *(f"_counts.{c}" for c in COUNTS + EXTRA)).limit(SAMPLE_ROWS).toPandas())
     if rows.empty:
         return None
     rows = rows.sort_values(list(rows.columns))  # the same forest whatever the order of arrival
@@ -197,14 +200,9 @@ def judge(docs: DataFrame, forest: Forest | None) -> DataFrame:
     (the mean path length) and ``kept``; columns of these names are replaced.
     Without a forest the fixed rules decide alone."""
 
-    @F.arrow_udf("double")
-    def path_batch(batch: pa.Array) -> pa.Array:
-        counts = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.flatten()])
-        return pa.array(forest.paths(features(counts)) if len(counts) else [], pa.float64())
-
-    path = path_batch("_counts") if forest else F.lit(None).cast("double")
+    # One function for the counts and the path, as each would need a Python worker of its own.
     least = forest.least if forest else 0.0
-    return (docs.withColumn("_counts", statistics(F.col("text")))
-            .withColumns({c: F.col(f"_counts.{c}") for c in COUNTS} | {"base_failed": failed(), "path": path})
+    return (docs.withColumn("_counts", statistics(F.col("text"), forest))
+            .withColumns({c: F.col(f"_counts.{c}") for c in COUNTS} | {"base_failed": failed(), "path": F.col("_counts.path")})
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("path") >= least, F.lit(True)))
             .drop("_counts"))

@@ -82,6 +82,15 @@ def test_quality_and_toxicity_without_labels(spark, docs):
     assert toxicity.score(docs, toxicity.train(docs, none)).filter("score < 0.5").count() == len(ROWS)
 
 
+def test_quality_takes_one_python_step(docs, capsys):
+    """Every further step keeps a Python worker of its own in memory."""
+    labels = docs.filter("doc_id is not null").select("doc_id", F.lit(1).alias("quality"))
+    judged = quality.judge(docs, quality.train(docs, labels))
+    judged.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert judged.filter("path is not null").count() == len(ROWS)
+
+
 def test_vectors(spark):
     rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [1.0, 0.0]), (3, None), (4, [None, 1.0]), (5, [float("nan"), 1.0]),
             (6, [-1.0, 0.0]), (6, [-1.0, 0.0])]
