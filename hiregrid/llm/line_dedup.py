@@ -33,7 +33,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize, staged
+from ..session import materialize, passing_shuffles, staged
 from .words import in_buffers, mix, sequence_hasher, split_words
 
 LEAST_LINES = 2
@@ -159,10 +159,11 @@ def _fill_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def seen_twice(texts: DataFrame) -> np.ndarray:
     """The filter: a bit for the leading ``FILTER_BITS`` of each chunk's hash,
     set for all chunks that occur several times and, by chance, a few others."""
-    slices = (texts.select("text").mapInArrow(_send_to_slices, "slice int, places binary")
-              .repartition("slice").sortWithinPartitions("slice").mapInArrow(_fill_slices, "slice int, bits binary"))
+    with passing_shuffles(texts.sparkSession):
+        slices = (texts.select("text").mapInArrow(_send_to_slices, "slice int, places binary").repartition("slice")
+                  .sortWithinPartitions("slice").mapInArrow(_fill_slices, "slice int, bits binary").collect())
     bits = np.zeros((1 << SLICE_BITS, (1 << FILTER_BITS - SLICE_BITS) // 8), np.uint8)
-    for row in slices.collect():
+    for row in slices:
         bits[row.slice] = np.frombuffer(row.bits, np.uint8)
     return bits.reshape(-1)
 
@@ -192,7 +193,13 @@ def _list_chunks(repeated: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], I
 def _list_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of each chunk that occurs several times, with the text before
     it (read backwards) and after it.  Next to another repeat there is none."""
+    last = None
     for batch in batches:
+        # Of equal rows, which follow one another, the first one is enough.
+        rows = batch.column(0).to_numpy()
+        new = np.r_[rows[:1] != last, rows[1:] != rows[:-1]]
+        last = rows[-1] if len(rows) else last
+        batch = batch.filter(pa.array(new[:len(rows)]))
         texts, found = _encoded(batch.column(1)), batch.column(2)
         owner = np.repeat(np.arange(len(texts)), found.value_lengths().to_numpy())
         begin, end, low, high, chunk, times, is_first = (c.to_numpy(zero_copy_only=False) for c in found.flatten().flatten())
@@ -282,11 +289,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             is_first = (F.col("row") == F.col("first_row")) & (F.col("begin") == F.col("first_begin"))
             chunk = F.struct("begin", "end", "low", "high", "chunk", "times", is_first.alias("is_first"))
             found = listed.drop("doc_id").join(firsts, "chunk").groupBy("row").agg(F.collect_list(chunk).alias("found"))
-            parts = texts.join(found, "row").select("row", "text", "found").mapInArrow(_list_parts, _PARTS)
+            # A merge join, as it leaves equal rows next to one another.
+            parts = texts.join(found.hint("merge"), "row").select("row", "text", "found").mapInArrow(_list_parts, _PARTS)
             repeated = later.enter_context(staged(parts, "repeated-chunks"))
         # The first copy of a very common chunk goes to several tasks, each with a share of the others.
         shares = F.floor(F.col("times") / COMPARED_ROWS)
-        kept = (repeated.filter("is_first").dropDuplicates(["chunk"])
+        kept = (repeated.filter("is_first")
                 .select("chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), shares)).alias("share"),
                         *(F.col(c).alias(f"first_{c}") for c in ("part", "before", "after"))))
         others = (repeated.filter("not is_first").withColumn("share", F.pmod(F.xxhash64("row", "begin"), shares + 1))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 # A task keeps the files of this many partitions open at once.  It sorts rows by
 # partition, which takes disk space once they outgrow memory, only beyond that.
 OPEN_PARTITIONS = 32
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -78,12 +79,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@contextmanager
+def passing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """What is built and run inside the block deletes its shuffle files as soon
+    as it ends, rather than when the driver next collects garbage.  Only for
+    DataFrames that run once: a second run would have to shuffle again."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and return a DataFrame
     reading it back: later steps reuse the result instead of recomputing it
     (and its lineage is cut, so a lost executor costs no recomputation)."""
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with passing_shuffles(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)
 
 
 def new_scratch_dir(spark: SparkSession, label: str) -> str:
@@ -99,7 +117,8 @@ def staged(df: DataFrame, label: str) -> Iterator[DataFrame]:
     the columns they need.  Whatever is built on it must be materialised
     inside the block."""
     path = new_scratch_dir(df.sparkSession, label)
-    df.write.parquet(path, compression="zstd")
+    with passing_shuffles(df.sparkSession):
+        df.write.parquet(path, compression="zstd")
     try:
         yield df.sparkSession.read.schema(df.schema).parquet(path)
     finally:

@@ -52,6 +52,15 @@ def test_repeated_passages(spark, docs):
     assert line_dedup.remove_repeated_passages(docs).count() == len(ROWS)
 
 
+def test_repeated_rows_count_once(spark):
+    """Made-up rows that come several times, with a passage that two documents share."""
+    passage = ". ".join(f"these made up words are number {i}" for i in range(12)) + ". "
+    rows = [(1, "First. " + passage + "End."), (2, "Second one. " + passage + "Other end.")] * 5
+    out = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
+    assert sorted((r.doc_id, r.text.split()) for r in out.collect()) == (
+        [(1, rows[0][1].split())] * 5 + [(2, "Second one. Other end.".split())] * 5)
+
+
 def test_short_passages_go_whole(spark):
     """Passages of made-up words, cut in the middle of a clause at both ends."""
     def words(name, n):
