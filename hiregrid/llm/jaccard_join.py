@@ -24,6 +24,7 @@ empty set and is linked with nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pandas as pd
@@ -290,13 +291,13 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     # Few sets are in a pair; while their ids are few enough to send to every
     # task, no other set has to be shuffled.
     named = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), NAMED_SETS)
-    chosen = materialize(sets.select("set_id", "n", "shingles").join(named, "set_id", "left_semi")
-                         .dropDuplicates(["set_id"]))
-    left, right = (chosen.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"s_{x}"))
-                   for x in "ab")
-    common = pairs.join(left, "a").join(right, "b").withColumn("common", _overlap("s_a", "s_b"))
-    return materialize(common.filter((100 + percent) * F.col("common") >= percent * (F.col("n_a") + F.col("n_b")))
-                       .select("a", "b"))
+    named = sets.select("set_id", "n", "shingles").join(named, "set_id", "left_semi").dropDuplicates(["set_id"])
+    with staged(named, "compared-sets") as chosen:
+        left, right = (chosen.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"),
+                                     F.col("shingles").alias(f"s_{x}")) for x in "ab")
+        common = pairs.join(left, "a").join(right, "b").withColumn("common", _overlap("s_a", "s_b"))
+        return materialize(common.filter((100 + percent) * F.col("common") >= percent * (F.col("n_a") + F.col("n_b")))
+                           .select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -304,29 +305,33 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     text): the size of its shingle set, and the least doc_id that a chain of
     links leads to.  Two documents are linked if their sets' intersection has
     at least ``percent`` hundredths of the union's size."""
-    with staged(docs.select("doc_id", "text").mapInArrow(
-            _read_sets, "doc_id bigint, n bigint, set_id bigint, shingles binary, bits binary"), "sets") as all_sets:
+    with ExitStack() as scratch:
+        all_sets = scratch.enter_context(staged(docs.select("doc_id", "text").mapInArrow(
+            _read_sets, "doc_id bigint, n bigint, set_id bigint, shingles binary, bits binary"), "sets"))
         sets = all_sets.filter("shingles is not null")
         total = sets.count()
         frequent = (sets.select("shingles").mapInPandas(_count_frequent, "shingle bigint, times bigint")
                     .groupBy("shingle").agg(F.sum("times").alias("times"))
                     .filter(F.col("times") * FREQUENT_ONE_IN > total).select("shingle").toPandas())
         frequent = np.sort(frequent["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
-        shared = materialize(sets.select("set_id", "shingles")
-                             .mapInArrow(_leading(frequent, percent), "shingle bigint, set_id bigint, early boolean")
-                             .repartition("shingle").sortWithinPartitions("shingle", "set_id")
-                             .mapInArrow(_shared, "shingle bigint, set_id bigint, early boolean"))
-        needed = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / MORE_ONE_IN))
-        marked = materialize(sets.select("set_id", "n", "bits")
-                             .join(shared.groupBy("set_id").agg(F.count("*").alias("common")), "set_id")
-                             .filter(F.col("common") >= needed).select("set_id", "n", "bits").dropDuplicates(["set_id"]))
-        bitmaps = marked.select("set_id", "bits")
-        # A band holds the sets whose size has that many binary digits, and of
-        # the next larger ones those that may be similar to one of them.
-        digits = F.length(F.bin("n"))
-        below = F.col("n") * percent <= 100 * (F.expr("shiftleft(1L, length(bin(n)) - 1)") - 1)
-        tiles = (shared.filter("early").select("shingle", "set_id").join(marked.select("set_id", "n"), "set_id")
-                 .withColumn("band", F.explode(F.when(below, F.array(digits, digits - 1)).otherwise(F.array(digits)))))
+        leading = (sets.select("set_id", "shingles")
+                   .mapInArrow(_leading(frequent, percent), "shingle bigint, set_id bigint, early boolean")
+                   .repartition("shingle").sortWithinPartitions("shingle", "set_id")
+                   .mapInArrow(_shared, "shingle bigint, set_id bigint, early boolean"))
+        with staged(leading, "shared-shingles") as shared:
+            needed = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / MORE_ONE_IN))
+            marked = materialize(sets.select("set_id", "n", "bits")
+                                 .join(shared.groupBy("set_id").agg(F.count("*").alias("common")), "set_id")
+                                 .filter(F.col("common") >= needed).select("set_id", "n", "bits").dropDuplicates(["set_id"]))
+            bitmaps = marked.select("set_id", "bits")
+            # A band holds the sets whose size has that many binary digits, and of
+            # the next larger ones those that may be similar to one of them.
+            digits = F.length(F.bin("n"))
+            below = F.col("n") * percent <= 100 * (F.expr("shiftleft(1L, length(bin(n)) - 1)") - 1)
+            sizes = broadcast_if_small(marked.select("set_id", "n"), NAMED_SETS)
+            banded = (shared.filter("early").select("shingle", "set_id").join(sizes, "set_id")
+                      .withColumn("band", F.explode(F.when(below, F.array(digits, digits - 1)).otherwise(F.array(digits)))))
+            tiles = scratch.enter_context(staged(banded, "tiles"))
         pairs = materialize(_similar_pairs(tiles.withColumn("group", F.col("set_id")), bitmaps, "leaders", percent))
         compared, links = pairs, _linked(pairs, sets, percent)
         labels = component_labels(links, "a", "b")

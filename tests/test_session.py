@@ -8,6 +8,7 @@ from contextlib import nullcontext
 import pytest
 from pyspark.sql import functions as F
 
+from hiregrid.llm import jaccard_join
 from hiregrid.session import SHUFFLE_CLEANUP, materialize, staged
 
 
@@ -35,3 +36,12 @@ def test_stored_results_free_their_shuffles(spark, store):
         assert stored.count() == 50_000
     assert _left(spark, before, 10_000) <= 10_000
     assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
+
+
+def test_near_duplicates_free_their_shuffles(spark):
+    """Made-up texts whose shingles take far more room than the few links between them."""
+    rows = [(i, " ".join(f"w{i // 2}x{k}" for k in range(300))) for i in range(400)]
+    before = _shuffled(spark)
+    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert _left(spark, before, 100_000) <= 100_000
+    assert {r.component_id for r in found.collect()} == set(range(0, 400, 2))
